@@ -232,21 +232,28 @@ def refresh_marts_run(
 # -- bulk loads from history -------------------------------------------------------
 
 
-def final_bronze(spark: SparkSession, landing_dir: str, feed: specs.FeedSpec, ts: str) -> DataFrame:
-    """A feed's bronze table after all delivered months, computed in one pass."""
-    return layers.landing_to_bronze_state(feed, read_feed(spark, landing_dir, feed.name), ts)
+def final_bronze(
+    spark: SparkSession, landing_dir: str, feed: specs.FeedSpec, ts: str, as_of: str | None = None
+) -> DataFrame:
+    """A feed's bronze table after all delivered months (or those up to ``as_of``), in one pass."""
+    landing = read_feed(spark, landing_dir, feed.name)
+    if as_of is not None:
+        landing = landing.where(F.col(specs.PERIOD_COL) <= F.lit(as_of))
+    return layers.landing_to_bronze_state(feed, landing, ts)
 
 
-def final_silver(spark: SparkSession, landing_dir: str, utility: UtilitySpec, ts: str) -> dict[str, DataFrame]:
-    """A utility's silver circuits and resources after all delivered months, as DataFrames."""
-    installed = final_bronze(spark, landing_dir, utility.installed, ts)
-    planned = final_bronze(spark, landing_dir, utility.planned, ts)
+def final_silver(
+    spark: SparkSession, landing_dir: str, utility: UtilitySpec, ts: str, as_of: str | None = None
+) -> dict[str, DataFrame]:
+    """A utility's silver circuits and resources after all delivered months (or up to ``as_of``)."""
+    installed = final_bronze(spark, landing_dir, utility.installed, ts, as_of)
+    planned = final_bronze(spark, landing_dir, utility.planned, ts, as_of)
     if utility.name == "utility1":
-        segments = final_bronze(spark, landing_dir, utility.circuits, ts)
+        segments = final_bronze(spark, landing_dir, utility.circuits, ts, as_of)
         circuits = layers.silver_u1_circuits_state(segments, ts)
         der = layers.silver_u1_der(installed, planned, ts)
     else:
-        circuits = layers.silver_u2_circuits(final_bronze(spark, landing_dir, utility.circuits, ts))
+        circuits = layers.silver_u2_circuits(final_bronze(spark, landing_dir, utility.circuits, ts, as_of))
         der = layers.silver_u2_der(installed, planned)
     return {"circuits": circuits, "der": der}
 

@@ -27,20 +27,21 @@ def read_feed_csv(
     folder: str,
     schema: T.StructType,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
-) -> tuple[DataFrame, DataFrame]:
+    set_aside: bool = False,
+):
     """Reads delivered CSV files with a header and a declared schema, never inferring types.
 
     Quoted fields keep their spaces, case and non-ASCII text; an empty unquoted
-    field is NULL and ``""`` is an empty string.  Returns ``(good, malformed)``:
-    lines whose field count or values do not fit the schema are set aside in
-    ``malformed`` (with the raw line in ``_corrupt_record``) instead of being dropped silently.
+    field is NULL and ``""`` is an empty string.  A line whose field count or
+    values do not fit the schema is never dropped silently: by default the
+    read fails on it; with ``set_aside=True`` the result is ``(good,
+    malformed)`` and such lines go to ``malformed`` with the raw text in
+    ``_corrupt_record`` (count them with ``count_malformed``).
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COL, T.StringType(), True)])
-    df = (
-        spark.read.schema(with_corrupt)
+    fields = schema.fields + ([T.StructField(CORRUPT_COL, T.StringType(), True)] if set_aside else [])
+    reader = (
+        spark.read.schema(T.StructType(fields))
         .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_COL)
         .option("enforceSchema", False)
         .option("multiLine", True)
         .option("encoding", "UTF-8")
@@ -51,9 +52,21 @@ def read_feed_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", timestamp_format)
-        .csv(folder)
+        .option("recursiveFileLookup", True)
     )
+    if not set_aside:
+        return reader.option("mode", "FAILFAST").csv(folder)
+    df = reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COL).csv(folder)
     bad = F.col(CORRUPT_COL).isNotNull()
-    good = df.where(~bad).drop(CORRUPT_COL)
-    malformed = df.where(bad)
-    return good, malformed
+    return df.where(~bad).drop(CORRUPT_COL), df.where(bad)
+
+
+def count_malformed(malformed: DataFrame) -> int:
+    """Number of lines set aside by ``read_feed_csv``.
+
+    Spark refuses scans that read only the corrupt-record column, so the count
+    also touches the first data column.
+    """
+    first = next(c for c in malformed.columns if c != CORRUPT_COL)
+    row = malformed.agg(F.count(F.lit(1)).alias("n"), F.count(first).alias("_")).first()
+    return row["n"]

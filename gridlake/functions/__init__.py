@@ -5,6 +5,8 @@ from gridlake.functions.columns import (
     circuit_reference,
     composite_circuit_id,
     default_status,
+    exact_avg,
+    exact_sum,
     first_nonzero_label,
     first_nonzero_value,
     is_plain_decimal,
@@ -22,6 +24,8 @@ __all__ = [
     "circuit_reference",
     "composite_circuit_id",
     "default_status",
+    "exact_avg",
+    "exact_sum",
     "first_nonzero_label",
     "first_nonzero_value",
     "is_plain_decimal",

@@ -110,3 +110,21 @@ def circuit_reference(c: str | Column, cut_at_underscore: bool) -> Column:
     if cut_at_underscore:
         text = F.substring_index(text, "_", 1)
     return text
+
+
+# Scale of the exact decimal sums below: values are summed with 9 decimals.
+EXACT_SUM_TYPE = "decimal(38,9)"
+
+
+def exact_sum(c: str | Column) -> Column:
+    """Sum of a double column computed over exact decimals, as double.
+
+    Floating-point sums depend on the order rows are added, which changes with
+    partitioning; summing decimals makes a rerun give bit-identical results.
+    """
+    return F.sum(_col(c).try_cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_avg(c: str | Column) -> Column:
+    """Mean of the non-NULL values, from ``exact_sum`` and the count (NULL over no value)."""
+    return exact_sum(c) / F.count(_col(c))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions import circuit_reference, first_nonzero_label, parse_decimal, period_index
+from gridlake.functions import circuit_reference, exact_sum, exact_avg, first_nonzero_label, parse_decimal, period_index
 from gridlake.operators.conform import rename_columns, stack
 from gridlake.operators.dedup import first_per_key, smallest_per_key
 from gridlake.plans import jobs
@@ -203,7 +203,7 @@ def hybrid_projects_report(spark: SparkSession, landing_dir: str, ts: str = DEFA
     )
     return scored.groupBy("der_type").agg(
         F.count_if("hybrid").alias("hybrid_projects"),
-        F.sum(F.when(F.col("hybrid"), F.col("secondary"))).alias("secondary_total"),
+        exact_sum(F.when(F.col("hybrid"), F.col("secondary"))).alias("secondary_total"),
     )
 
 
@@ -257,9 +257,9 @@ def circuit_der_headroom(spark: SparkSession, landing_dir: str, ts: str = DEFAUL
     installed = F.col("der_status") == "Installed"
     per_ref = resources_of(silver).groupBy("utility_name", "reference").agg(
         F.count_if(installed).alias("installed_count"),
-        F.sum(F.when(installed, F.col("rating"))).alias("installed_kw"),
+        exact_sum(F.when(installed, F.col("rating"))).alias("installed_kw"),
         F.count_if(~F.coalesce(installed, F.lit(False))).alias("queued_count"),
-        F.sum(F.when(~F.coalesce(installed, F.lit(False)), F.col("rating"))).alias("queued_kw"),
+        exact_sum(F.when(~F.coalesce(installed, F.lit(False)), F.col("rating"))).alias("queued_kw"),
     )
     circuits = circuits_of(silver)
     joined = circuits.join(
@@ -294,7 +294,7 @@ def top_queue_locations(spark: SparkSession, landing_dir: str, n: int = 20, ts:
     per = (
         queued.where(loc.isNotNull() & (loc != ""))
         .groupBy(loc.alias("location"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.coalesce(F.sum("der_nameplate_rating"), F.lit(0.0)).alias("queued_kw"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.coalesce(exact_sum("der_nameplate_rating"), F.lit(0.0)).alias("queued_kw"))
     )
     top = per.orderBy(F.col("queued_kw").desc(), F.col("location").asc()).limit(n)
     return top.select(
@@ -321,7 +321,7 @@ def queue_capacity_allocation(spark: SparkSession, landing_dir: str, ts: str = D
     loc = F.trim("der_interconnection_location")
     is_installed = F.coalesce(F.col("der_status") == "Installed", F.lit(False))
     installed_kw = der.where(is_installed).groupBy(loc.alias("circuit_id")).agg(
-        F.sum("der_nameplate_rating").alias("installed_kw")
+        exact_sum("der_nameplate_rating").alias("installed_kw")
     )
     capacity = (
         circuits.where(F.col("circuit_id").isNotNull())
@@ -505,8 +505,8 @@ def hosting_capacity_by_voltage(spark: SparkSession, landing_dir: str, ts: str =
     gold = jobs.final_gold_network(spark, landing_dir, ts)
     return gold.groupBy("utility_name", "feeder_voltage").agg(
         F.count(F.lit(1)).alias("circuits"),
-        F.avg("feeder_max_hc").alias("mean_max_hc"),
-        F.avg("feeder_min_hc").alias("mean_min_hc"),
-        F.sum("shape_length").alias("total_length"),
+        exact_avg("feeder_max_hc").alias("mean_max_hc"),
+        exact_avg("feeder_min_hc").alias("mean_min_hc"),
+        exact_sum("shape_length").alias("total_length"),
     )
 

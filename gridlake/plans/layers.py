@@ -15,6 +15,8 @@ from gridlake import schemas
 from gridlake.functions import (
     composite_circuit_id,
     default_status,
+    exact_avg,
+    exact_sum,
     first_nonzero_label,
     first_nonzero_value,
     parse_date_prefix,
@@ -88,15 +90,16 @@ def segment_groups(bronze_circuits: DataFrame, by: tuple[str, ...] = ()) -> Data
     """Utility 1 segments per circuit, section and map colour (NULL is a group value).
 
     Means of the feeder voltage and hosting capacities skip NULLs, the
-    analysis date is the latest, lengths add up.  ``by`` adds grouping columns
+    analysis date is the latest, lengths add up.  Sums run over exact
+    decimals so results do not depend on partitioning.  ``by`` adds grouping columns
     (such as the delivery period) in front.
     """
     return bronze_circuits.groupBy(*by, *SEGMENT_GROUP).agg(
-        F.avg("nyhcpv_csv_fvoltage").alias("feeder_voltage"),
-        F.avg("nyhcpv_csv_fmaxhc").alias("feeder_max_hc"),
-        F.avg("nyhcpv_csv_fminhc").alias("feeder_min_hc"),
+        exact_avg("nyhcpv_csv_fvoltage").alias("feeder_voltage"),
+        exact_avg("nyhcpv_csv_fmaxhc").alias("feeder_max_hc"),
+        exact_avg("nyhcpv_csv_fminhc").alias("feeder_min_hc"),
         F.max("nyhcpv_csv_fhcadate").alias("hca_refresh_date"),
-        F.sum("shape_length").alias("shape_length"),
+        exact_sum("shape_length").alias("shape_length"),
         F.count(F.lit(1)).alias("n_segments"),
     )
 
@@ -236,17 +239,17 @@ def der_summary(utility: str, silver_der: DataFrame) -> DataFrame:
     """
     if utility == "utility1":
         agg = silver_der.groupBy("der_type", F.col("project_status").alias("der_status")).agg(
-            F.sum("der_count").alias("total_count"),
-            F.sum("total_charge_cesir").alias("_cesir"),
-            F.sum("total_charges_construction").alias("_construction"),
-            F.avg("name_plate_rating").alias("avg_nameplate_rating"),
+            exact_sum("der_count").alias("total_count"),
+            exact_sum("total_charge_cesir").alias("_cesir"),
+            exact_sum("total_charges_construction").alias("_construction"),
+            exact_avg("name_plate_rating").alias("avg_nameplate_rating"),
         )
         agg = agg.withColumn("total_charges", total_charges("_cesir", "_construction"))
     else:
         agg = silver_der.groupBy("der_type", "der_status").agg(
             F.count(F.lit(1)).cast("double").alias("total_count"),
-            F.sum("interconnection_cost").alias("total_charges"),
-            F.avg("der_nameplate_rating").alias("avg_nameplate_rating"),
+            exact_sum("interconnection_cost").alias("total_charges"),
+            exact_avg("der_nameplate_rating").alias("avg_nameplate_rating"),
         )
     return agg.withColumn("utility_name", F.lit(utility))
 

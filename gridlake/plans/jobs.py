@@ -140,8 +140,8 @@ def load_silver(lake: Lake, utility: UtilitySpec, period: str, ts: str) -> list[
         )
         der_keys = U2_DER_KEYS
     return [
-        lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"]),
-        lake.upsert(ns, utility.silver_der_table, der, der_keys),
+        lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
+        lake.upsert(ns, utility.silver_der_table, der, der_keys, check_unique=False),
     ]
 
 
@@ -192,13 +192,13 @@ def table_counts(spark: SparkSession, lake: Lake, namespace_tables: list[tuple[s
 def refresh_gold_network(lake: Lake, utilities: list[str]) -> LoadReport:
     """Stacks the utilities' silver circuits and upserts them by (utility, circuit)."""
     silver = {u: lake.read(u, UTILITIES[u].silver_circuits_table) for u in utilities}
-    return lake.upsert("gold", GOLD_NETWORK_TABLE, layers.gold_network_rows(silver), GOLD_NETWORK_KEYS)
+    return lake.upsert("gold", GOLD_NETWORK_TABLE, layers.gold_network_rows(silver), GOLD_NETWORK_KEYS, check_unique=False)
 
 
 def refresh_gold_der(lake: Lake, utilities: list[str], ts: str) -> LoadReport:
     """Summarises each utility's silver resources and upserts by (utility, type, status)."""
     summaries = [layers.der_summary(u, lake.read(u, UTILITIES[u].silver_der_table)) for u in utilities]
-    return lake.upsert("gold", GOLD_DER_TABLE, layers.gold_der_rows(summaries, ts), GOLD_DER_KEYS)
+    return lake.upsert("gold", GOLD_DER_TABLE, layers.gold_der_rows(summaries, ts), GOLD_DER_KEYS, check_unique=False)
 
 
 def publish_platinum(lake: Lake) -> list[LoadReport]:
@@ -259,16 +259,23 @@ def final_silver(
 
 
 def build_silver_from_history(
-    spark: SparkSession, lake: Lake, landing_dir: str, utilities: list[str], ts: str
+    spark: SparkSession, lake: Lake, landing_dir: str, utilities: list[str], ts: str,
+    tables: tuple[str, ...] = ("circuits", "der"),
 ) -> list[LoadReport]:
-    """Writes each utility's final silver tables straight from its landing history."""
+    """Writes each utility's final silver tables (``circuits``, ``der``) straight from its landing history.
+
+    Keys are unique by construction (one row per key is kept), so the
+    duplicate check of a monthly load is skipped.
+    """
     reports = []
     for name in utilities:
         utility = UTILITIES[name]
         silver = final_silver(spark, landing_dir, utility, ts)
         der_keys = ["project_id"] if name == "utility1" else U2_DER_KEYS
-        reports.append(lake.upsert(name, utility.silver_circuits_table, silver["circuits"], ["circuit_id"]))
-        reports.append(lake.upsert(name, utility.silver_der_table, silver["der"], der_keys))
+        if "circuits" in tables:
+            reports.append(lake.upsert(name, utility.silver_circuits_table, silver["circuits"], ["circuit_id"], check_unique=False))
+        if "der" in tables:
+            reports.append(lake.upsert(name, utility.silver_der_table, silver["der"], der_keys, check_unique=False))
     return reports
 
 

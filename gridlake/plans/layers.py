@@ -104,11 +104,13 @@ def segment_groups(bronze_circuits: DataFrame, by: tuple[str, ...] = ()) -> Data
     )
 
 
-SECTION_TIE_ORDER = (
-    F.col("hca_refresh_date").desc_nulls_last(),
-    F.col("shape_length").desc_nulls_last(),
-    F.col("color").asc_nulls_last(),
-)
+def section_tie_order() -> list:
+    """Latest analysis date, then longest, then first colour by name; NULLs last in each."""
+    return [
+        F.col("hca_refresh_date").desc_nulls_last(),
+        F.col("shape_length").desc_nulls_last(),
+        F.col("color").asc_nulls_last(),
+    ]
 
 
 def section_rows(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -128,7 +130,7 @@ def section_rows(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         "hca_refresh_date",
         "shape_length",
     )
-    return first_per_key(rows, [*by, "circuit_id"], SECTION_TIE_ORDER)
+    return first_per_key(rows, [*by, "circuit_id"], section_tie_order())
 
 
 def silver_u1_circuits(bronze_circuits: DataFrame, ts: str) -> DataFrame:

@@ -210,7 +210,8 @@ def silver_utility1_circuits(spark: SparkSession, landing_dir: str, ts: str = DE
     landing = read_feed(spark, landing_dir, feed.name)
     for period in feed_periods(landing):
         segments = layers.bronze_batch(feed, layers.raw_batch(landing, period, ts))
-        lake.upsert("utility1", UTILITY1.silver_circuits_table, layers.silver_u1_circuits(segments, ts), ["circuit_id"])
+        lake.upsert("utility1", UTILITY1.silver_circuits_table, layers.silver_u1_circuits(segments, ts), ["circuit_id"],
+                    check_unique=False)
     return lake.read("utility1", UTILITY1.silver_circuits_table)
 
 
@@ -256,11 +257,12 @@ def silver_utility2_der(spark: SparkSession, landing_dir: str, ts: str = DEFAULT
 # -- gold and platinum ---------------------------------------------------------------------------
 
 
-def build_marts_inputs(spark: SparkSession, landing_dir: str, selected, ts: str, lake: Lake) -> list[str]:
+def build_marts_inputs(spark: SparkSession, landing_dir: str, selected, ts: str, lake: Lake,
+                       tables: tuple[str, ...] = ("circuits", "der")) -> list[str]:
     """Registry plus each active utility's final silver tables, written from history."""
     jobs.load_registry(spark, lake, landing_dir)
     names = jobs.active_utilities(lake.read("registry", REGISTRY_TABLE), selected)
-    jobs.build_silver_from_history(spark, lake, landing_dir, names, ts)
+    jobs.build_silver_from_history(spark, lake, landing_dir, names, ts, tables)
     return names
 
 
@@ -268,7 +270,7 @@ def gold_network_details(spark: SparkSession, landing_dir: str, selected: list[s
                          ts: str = DEFAULT_TS, lake: Lake | None = None) -> DataFrame:
     """All selected utilities' circuits in one table, upserted by (utility, circuit)."""
     lake = _lake(spark, lake)
-    names = build_marts_inputs(spark, landing_dir, selected, ts, lake)
+    names = build_marts_inputs(spark, landing_dir, selected, ts, lake, ("circuits",))
     jobs.refresh_gold_network(lake, names)
     return lake.read("gold", GOLD_NETWORK_TABLE)
 
@@ -277,7 +279,7 @@ def gold_der_details(spark: SparkSession, landing_dir: str, selected: list[str]
                      ts: str = DEFAULT_TS, lake: Lake | None = None) -> DataFrame:
     """Resource count, charges and mean rating per utility, type and status."""
     lake = _lake(spark, lake)
-    names = build_marts_inputs(spark, landing_dir, selected, ts, lake)
+    names = build_marts_inputs(spark, landing_dir, selected, ts, lake, ("der",))
     jobs.refresh_gold_der(lake, names, ts)
     return lake.read("gold", GOLD_DER_TABLE)
 

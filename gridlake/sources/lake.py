@@ -215,18 +215,22 @@ class Lake:
     ) -> LoadReport:
         """Upserts ``batch`` by ``keys`` (NULL-safe); rejects a batch repeating a key.
 
-        The new state is written as a new version and the table's view is then
+        ``check_unique=False`` skips the duplicate check for batches whose keys
+        are unique by construction (a group-by or a one-row-per-key filter);
+        ``rows_in`` is then reported only for a first load.  The new state is written as a new version and the table's view is then
         repointed, so a failure at any point leaves the previous state readable.
         """
-        stats = (
-            batch.select(*keys).groupBy(*keys).count()
-            .agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
-            .first()
-        )
-        rows_in = stats["rows"] or 0
-        if check_unique and (stats["most"] or 0) > 1:
-            raise DuplicateKeyError(f"batch for {table} repeats a key, {stats['most']} times at most")
-        obs_after = Observation()
+        obs_in, obs_after = Observation(), Observation()
+        rows_in = -1
+        if check_unique:
+            stats = (
+                batch.select(*keys).groupBy(*keys).count()
+                .agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
+                .first()
+            )
+            rows_in = stats["rows"] or 0
+            if (stats["most"] or 0) > 1:
+                raise DuplicateKeyError(f"batch for {table} repeats a key, {stats['most']} times at most")
         if self.exists(namespace, table):
             target = self.read(namespace, table)
             before = target.count()
@@ -235,7 +239,10 @@ class Lake:
             before = 0
             new = batch
         self._write_version(namespace, table, new.observe(obs_after, F.count(F.lit(1)).alias("n")))
-        return LoadReport(table, rows_in, before, obs_after.get["n"])
+        after = obs_after.get["n"]
+        if rows_in < 0 and before == 0:
+            rows_in = after
+        return LoadReport(table, rows_in, before, after)
 
     def publish(self, namespace: str, table: str, df: DataFrame) -> LoadReport:
         """Replaces a whole table; readers see the old or the new copy, never a half-written one."""

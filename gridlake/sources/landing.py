@@ -10,6 +10,9 @@ from gridlake.schemas import landing_schema
 from gridlake.specs import PERIOD_COL
 
 CORRUPT_COL = "_corrupt_record"
+# The CSV parser hands this text back for an empty unquoted field, and Spark
+# turns it into NULL; a quoted empty field ("") stays an empty string.
+NULL_MARK = "\u0000"
 
 
 def read_feed(spark: SparkSession, landing_dir: str, feed_name: str) -> DataFrame:
@@ -47,7 +50,7 @@ def read_feed_csv(
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("nullValue", "")
+        .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

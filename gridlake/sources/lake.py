@@ -59,7 +59,7 @@ def storage_root(spark: SparkSession) -> str:
 
 @dataclass
 class LoadReport:
-    """What one write did: rows in the batch, in the table before and after."""
+    """What one write did: rows in the batch, in the table (or month) before and after; -1 if not counted."""
 
     table: str
     rows_in: int
@@ -167,9 +167,6 @@ class Lake:
                 f"CREATE TABLE {name} ({to_ddl(schema)}) USING parquet "
                 f"PARTITIONED BY ({', '.join(PARTITION_COLS)})"
             )
-            before = 0
-        else:
-            before = self.read_period(namespace, table, year, month).count()
         spec = f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"
         if check["rows"] == 0:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
@@ -183,7 +180,7 @@ class Lake:
                 )
             finally:
                 self.spark.catalog.dropTempView(view)
-        return LoadReport(f"{table}/{year}-{month}", check["rows"], before, check["rows"])
+        return LoadReport(f"{table}/{year}-{month}", check["rows"], -1, check["rows"])
 
     def drop_period(self, namespace: str, table: str, year: str, month: str) -> None:
         spec = f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"

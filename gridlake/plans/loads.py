@@ -143,7 +143,7 @@ def load_feed_bronze(spark: SparkSession, lake: Lake, landing_dir: str, feed: Fe
             reports.append(lake.upsert(feed.utility, feed.bronze_table, batch, [feed.bronze_key]))
         else:
             year, month = jobs.period_parts(period)
-            reports.append(lake.replace_period(feed.utility, feed.bronze_table, batch, year, month))
+            reports.append(lake.replace_period(feed.utility, feed.bronze_table, batch, year, month, validate=False))
     return reports
 
 

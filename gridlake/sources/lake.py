@@ -141,24 +141,31 @@ class Lake:
         year: str,
         month: str,
         period_col: str = PERIOD_COL,
+        validate: bool = True,
     ) -> LoadReport:
         """Replaces one month of a partitioned table with ``batch``; other months stay.
 
         Every row's ``period_col`` must name that month, else nothing is written.
         An empty batch leaves the month empty.  The first load creates the table.
+        ``validate=False`` skips the month check (and the row count) for batches
+        selected by their month already; the static overwrite still empties the
+        month when the batch is empty.
         """
         year, month = str(year), str(month)
-        same = (year_from_period(period_col) == F.lit(year)) & (
-            month_from_period(period_col) == F.lit(month)
-        )
-        check = batch.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(~F.coalesce(same, F.lit(False))).alias("foreign"),
-        ).first()
-        if check["foreign"]:
-            raise PeriodMismatchError(
-                f"{check['foreign']} rows of the batch for {year}-{month} belong to another month"
+        rows = -1
+        if validate:
+            same = (year_from_period(period_col) == F.lit(year)) & (
+                month_from_period(period_col) == F.lit(month)
             )
+            check = batch.agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(~F.coalesce(same, F.lit(False))).alias("foreign"),
+            ).first()
+            if check["foreign"]:
+                raise PeriodMismatchError(
+                    f"{check['foreign']} rows of the batch for {year}-{month} belong to another month"
+                )
+            rows = check["rows"]
         data_cols = [c for c in batch.columns if c not in PARTITION_COLS]
         name = self.name(namespace, table)
         if not self.exists(namespace, table):
@@ -168,7 +175,7 @@ class Lake:
                 f"PARTITIONED BY ({', '.join(PARTITION_COLS)})"
             )
         spec = f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"
-        if check["rows"] == 0:
+        if rows == 0:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
         else:
             view = f"gridlake_batch_{uuid.uuid4().hex}"
@@ -180,7 +187,7 @@ class Lake:
                 )
             finally:
                 self.spark.catalog.dropTempView(view)
-        return LoadReport(f"{table}/{year}-{month}", check["rows"], -1, check["rows"])
+        return LoadReport(f"{table}/{year}-{month}", rows, -1, rows)
 
     def drop_period(self, namespace: str, table: str, year: str, month: str) -> None:
         spec = f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"

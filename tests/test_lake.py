@@ -74,3 +74,14 @@ def test_publish_switches_readers_to_new_copy(spark):
     lake.publish("p", "serving", spark.range(3).withColumn("x", F.lit(1)))
     lake.publish("p", "serving", spark.range(5).withColumn("x", F.lit(2)))
     assert lake.read("p", "serving").count() == 5
+
+
+def test_unvalidated_empty_batch_still_empties_the_month(spark):
+    lake = Lake.fresh(spark, "t")
+    m1 = spark.createDataFrame([(1, "a", "2025-01")], SCHEMA)
+    m2 = spark.createDataFrame([(2, "b", "2025-02")], SCHEMA)
+    lake.replace_period("u", "raw", stamp_batch(m1, "2025", "1", "t"), "2025", "1", validate=False)
+    lake.replace_period("u", "raw", stamp_batch(m2, "2025", "2", "t"), "2025", "2", validate=False)
+    empty = spark.createDataFrame([], SCHEMA)
+    lake.replace_period("u", "raw", stamp_batch(empty, "2025", "2", "t"), "2025", "2", validate=False)
+    assert _rows(lake.read("u", "raw").select("k", "month_of_data")) == [(1, "1")]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import specs
-from gridlake.operators.quality import check_landing_schema
+from gridlake.operators.quality import check_landing_schema, observed_metrics
 from gridlake.plans import layers
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake, LoadReport
@@ -106,42 +106,70 @@ def load_raw(
     return [load_raw_feed(spark, lake, landing_dir, feed, period, ts) for feed in utility.feeds]
 
 
+def load_bronze_batch(lake: Lake, feed: specs.FeedSpec, raw: DataFrame, period: str) -> LoadReport:
+    """One month of a feed into bronze: a month partition of distinct rows, or a key upsert.
+
+    The report counts the raw rows and those removed as repeats (``removed``).
+    """
+    observations: list = []
+    batch = layers.bronze_batch(feed, raw, observations)
+    if feed.bronze_mode == "upsert":
+        report = lake.upsert(feed.utility, feed.bronze_table, batch, [feed.bronze_key])
+    else:
+        year, month = period_parts(period)
+        report = lake.replace_period(feed.utility, feed.bronze_table, batch, year, month, validate=False)
+    metrics = observed_metrics(observations)
+    report.metrics.update(metrics)
+    if "raw.rows" in metrics and report.rows_in >= 0:
+        report.metrics["removed"] = metrics["raw.rows"] - report.rows_in
+    return report
+
+
 def load_bronze(lake: Lake, utility: UtilitySpec, period: str) -> list[LoadReport]:
     """Bronze loads of one month from the raw tables: monthly partitions or key upserts."""
     year, month = period_parts(period)
-    reports = []
-    for feed in utility.feeds:
-        raw = lake.read_period(utility.name, feed.raw_table, year, month)
-        batch = layers.bronze_batch(feed, raw)
-        if feed.bronze_mode == "upsert":
-            reports.append(lake.upsert(utility.name, feed.bronze_table, batch, [feed.bronze_key]))
-        else:
-            report = lake.replace_period(utility.name, feed.bronze_table, batch, year, month)
-            report.removed = raw.count() - report.rows_in
-            reports.append(report)
-    return reports
+    return [
+        load_bronze_batch(lake, feed, lake.read_period(utility.name, feed.raw_table, year, month), period)
+        for feed in utility.feeds
+    ]
+
+
+def load_silver_u1_circuits(lake: Lake, segments: DataFrame, ts: str) -> LoadReport:
+    """Upserts utility 1 sections from a batch of bronze segments; counts ids dropped for a second colour."""
+    observations: list = []
+    circuits = layers.silver_u1_circuits(segments, ts, observations)
+    report = lake.upsert("utility1", UTILITIES["utility1"].silver_circuits_table, circuits, ["circuit_id"],
+                         check_unique=False)
+    metrics = observed_metrics(observations)
+    report.metrics.update(metrics)
+    if "groups.rows" in metrics and report.rows_in >= 0:
+        report.metrics["sections_dropped"] = metrics["groups.rows"] - report.rows_in
+    return report
+
+
+def load_silver_u1_der(lake: Lake, installed: DataFrame, planned: DataFrame, ts: str) -> LoadReport:
+    """Upserts utility 1 resources; counts text values that failed to convert to numbers."""
+    observations: list = []
+    der = layers.silver_u1_der(installed, planned, ts, observations)
+    report = lake.upsert("utility1", UTILITIES["utility1"].silver_der_table, der, ["project_id"], check_unique=False)
+    report.metrics.update(observed_metrics(observations))
+    return report
 
 
 def load_silver(lake: Lake, utility: UtilitySpec, period: str, ts: str) -> list[LoadReport]:
     """Silver circuits, then silver resources, upserted from the utility's bronze tables."""
     ns = utility.name
     year, month = period_parts(period)
+    installed = lake.read(ns, utility.installed.bronze_table)
+    planned = lake.read(ns, utility.planned.bronze_table)
     if utility.name == "utility1":
         segments = lake.read_period(ns, utility.circuits.bronze_table, year, month)
-        circuits = layers.silver_u1_circuits(segments, ts)
-        der = layers.silver_u1_der(
-            lake.read(ns, utility.installed.bronze_table), lake.read(ns, utility.planned.bronze_table), ts
-        )
-        der_keys = ["project_id"]
-    else:
-        circuits = layers.silver_u2_circuits(lake.read(ns, utility.circuits.bronze_table))
-        der = layers.silver_u2_der(
-            lake.read(ns, utility.installed.bronze_table), lake.read(ns, utility.planned.bronze_table)
-        )
-        der_keys = U2_DER_KEYS
+        return [load_silver_u1_circuits(lake, segments, ts), load_silver_u1_der(lake, installed, planned, ts)]
+    circuits = layers.silver_u2_circuits(lake.read(ns, utility.circuits.bronze_table))
+    der = layers.silver_u2_der(installed, planned)
     return [
         lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
-        lake.upsert(ns, utility.silver_der_table, der, der_keys, check_unique=False),
+        lake.upsert(ns, utility.silver_der_table, der, U2_DER_KEYS, check_unique=False),
     ]
 
 
@@ -161,9 +189,12 @@ def refresh_utility_period(
         raise InactiveUtilityError(f"{utility_name} is not an active utility")
     utility = UTILITIES[utility_name]
     with _utility_lock(lake, utility_name):
-        reports = load_raw(spark, lake, landing_dir, utility, period, ts)
-        reports += load_bronze(lake, utility, period)
-        reports += load_silver(lake, utility, period, ts)
+        try:
+            reports = load_raw(spark, lake, landing_dir, utility, period, ts)
+            reports += load_bronze(lake, utility, period)
+            reports += load_silver(lake, utility, period, ts)
+        finally:
+            lake.flush_log(f"refresh_utility {utility_name} {period}")
     return reports
 
 
@@ -198,7 +229,9 @@ def refresh_gold_network(lake: Lake, utilities: list[str]) -> LoadReport:
 def refresh_gold_der(lake: Lake, utilities: list[str], ts: str) -> LoadReport:
     """Summarises each utility's silver resources and upserts by (utility, type, status)."""
     summaries = [layers.der_summary(u, lake.read(u, UTILITIES[u].silver_der_table)) for u in utilities]
-    return lake.upsert("gold", GOLD_DER_TABLE, layers.gold_der_rows(summaries, ts), GOLD_DER_KEYS, check_unique=False)
+    report = lake.upsert("gold", GOLD_DER_TABLE, layers.gold_der_rows(summaries, ts), GOLD_DER_KEYS, check_unique=False)
+    report.metrics["groups"] = report.rows_in
+    return report
 
 
 def publish_platinum(lake: Lake) -> list[LoadReport]:
@@ -221,11 +254,14 @@ def refresh_marts_run(
     """
     utilities = active_utilities(_registry(spark, lake, landing_dir), selected)
     run = MartsRun(utilities)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        network = pool.submit(refresh_gold_network, lake, utilities)
-        der = pool.submit(refresh_gold_der, lake, utilities, ts)
-        run.reports += [network.result(), der.result()]
-    run.reports += publish_platinum(lake)
+    try:
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            network = pool.submit(refresh_gold_network, lake, utilities)
+            der = pool.submit(refresh_gold_der, lake, utilities, ts)
+            run.reports += [network.result(), der.result()]
+        run.reports += publish_platinum(lake)
+    finally:
+        lake.flush_log("refresh_marts")
     return run
 
 

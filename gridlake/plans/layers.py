@@ -25,6 +25,7 @@ from gridlake.functions import (
 )
 from gridlake.operators.conform import conform_schema, rename_columns, stack, stamp_batch, stamp_from_period
 from gridlake.operators.dedup import current_state, dedup_rows, first_per_key, smallest_per_key
+from gridlake.operators.quality import counted
 from gridlake.specs import MONTH_COL, PERIOD_COL, TECHNOLOGY_COLUMNS, TS_COL, YEAR_COL, FeedSpec
 
 # -- raw ---------------------------------------------------------------------
@@ -61,9 +62,13 @@ def bronze_rows(feed: FeedSpec, raw: DataFrame) -> DataFrame:
     return df
 
 
-def bronze_batch(feed: FeedSpec, raw: DataFrame) -> DataFrame:
-    """One month's bronze batch: renamed, then one row per key (or per distinct row)."""
-    df = bronze_rows(feed, raw)
+def bronze_batch(feed: FeedSpec, raw: DataFrame, observations: list | None = None) -> DataFrame:
+    """One month's bronze batch: renamed, then one row per key (or per distinct row).
+
+    With ``observations``, the raw rows are counted (label ``raw``) so that a
+    load can report how many rows de-duplication removed.
+    """
+    df = bronze_rows(feed, counted(raw, observations, "raw"))
     if feed.bronze_mode == "upsert":
         return smallest_per_key(df, [feed.bronze_key])
     return dedup_rows(df)
@@ -133,9 +138,14 @@ def section_rows(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return first_per_key(rows, [*by, "circuit_id"], section_tie_order())
 
 
-def silver_u1_circuits(bronze_circuits: DataFrame, ts: str) -> DataFrame:
-    """Silver rows of utility 1 from one batch of bronze segments (or all months together)."""
-    rows = section_rows(segment_groups(bronze_circuits)).withColumn(TS_COL, F.lit(ts))
+def silver_u1_circuits(bronze_circuits: DataFrame, ts: str, observations: list | None = None) -> DataFrame:
+    """Silver rows of utility 1 from one batch of bronze segments (or all months together).
+
+    With ``observations``, segment groups are counted (label ``groups``): the
+    groups minus the rows written are section ids dropped for a second colour.
+    """
+    groups = counted(segment_groups(bronze_circuits), observations, "groups")
+    rows = section_rows(groups).withColumn(TS_COL, F.lit(ts))
     return conform_schema(rows, schemas.ddl_schema(schemas.SILVER_CIRCUITS_DDL))
 
 
@@ -168,13 +178,25 @@ def classify_technology(df: DataFrame) -> DataFrame:
     )
 
 
-def silver_u1_der(bronze_installed: DataFrame, bronze_planned: DataFrame, ts: str) -> DataFrame:
+def _failed(c: str):
+    return F.col(c).isNotNull() & parse_decimal(c).isNull()
+
+
+def silver_u1_der(
+    bronze_installed: DataFrame, bronze_planned: DataFrame, ts: str, observations: list | None = None
+) -> DataFrame:
     """Utility 1 projects, classified by main technology, with typed amounts.
 
     Installed rows are marked 'Installed'; planned rows keep their status with
     NULL becoming 'Planned' and carry no amounts.  A project in both feeds keeps
-    only its installed row.
+    only its installed row.  With ``observations``, text values that fail to
+    convert to numbers are counted per column (labels ``installed``, ``planned``).
     """
+    bronze_installed = counted(
+        bronze_installed, observations, "installed",
+        **{f"failed_{c}": _failed(c) for c in ("name_plate_rating", *U1_AMOUNTS)},
+    )
+    bronze_planned = counted(bronze_planned, observations, "planned", failed_name_plate_rating=_failed("name_plate_rating"))
     installed = classify_technology(bronze_installed).withColumns(
         {
             "name_plate_rating": parse_decimal("name_plate_rating"),

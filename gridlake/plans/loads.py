@@ -49,7 +49,10 @@ def raw_columns(df: DataFrame) -> DataFrame:
 def load_feed_raw(spark: SparkSession, lake: Lake, landing_dir: str, feed: FeedSpec, ts: str) -> list[LoadReport]:
     """Every delivered month of one feed into its raw table, in ascending order."""
     periods = feed_periods(read_feed(spark, landing_dir, feed.name))
-    return [jobs.load_raw_feed(spark, lake, landing_dir, feed, p, ts) for p in periods]
+    try:
+        return [jobs.load_raw_feed(spark, lake, landing_dir, feed, p, ts) for p in periods]
+    finally:
+        lake.flush_log(f"raw {feed.name}")
 
 
 def raw_ingest(spark: SparkSession, landing_dir: str, utility: str, ts: str = DEFAULT_TS, lake: Lake | None = None):
@@ -136,14 +139,11 @@ def load_feed_bronze(spark: SparkSession, lake: Lake, landing_dir: str, feed: Fe
     """Loads a feed's bronze table month by month from its stamped landing rows."""
     landing = read_feed(spark, landing_dir, feed.name)
     reports = []
-    for period in periods or feed_periods(landing):
-        raw = layers.raw_batch(landing, period, ts)
-        batch = layers.bronze_batch(feed, raw)
-        if feed.bronze_mode == "upsert":
-            reports.append(lake.upsert(feed.utility, feed.bronze_table, batch, [feed.bronze_key]))
-        else:
-            year, month = jobs.period_parts(period)
-            reports.append(lake.replace_period(feed.utility, feed.bronze_table, batch, year, month, validate=False))
+    try:
+        for period in periods or feed_periods(landing):
+            reports.append(jobs.load_bronze_batch(lake, feed, layers.raw_batch(landing, period, ts), period))
+    finally:
+        lake.flush_log(f"bronze {feed.name}")
     return reports
 
 
@@ -210,8 +210,8 @@ def silver_utility1_circuits(spark: SparkSession, landing_dir: str, ts: str = DE
     landing = read_feed(spark, landing_dir, feed.name)
     for period in feed_periods(landing):
         segments = layers.bronze_batch(feed, layers.raw_batch(landing, period, ts))
-        lake.upsert("utility1", UTILITY1.silver_circuits_table, layers.silver_u1_circuits(segments, ts), ["circuit_id"],
-                    check_unique=False)
+        jobs.load_silver_u1_circuits(lake, segments, ts)
+    lake.flush_log("silver utility1 circuits")
     return lake.read("utility1", UTILITY1.silver_circuits_table)
 
 
@@ -223,20 +223,25 @@ def silver_utility1_circuits_all_months(
     feed = UTILITY1.circuits
     load_feed_bronze(spark, lake, landing_dir, feed, ts)
     segments = lake.read("utility1", feed.bronze_table)
-    lake.upsert("utility1", UTILITY1.silver_circuits_table, layers.silver_u1_circuits(segments, ts), ["circuit_id"])
+    jobs.load_silver_u1_circuits(lake, segments, ts)
+    lake.flush_log("silver utility1 circuits, all months")
     return lake.read("utility1", UTILITY1.silver_circuits_table)
 
 
 def _silver(spark, landing_dir, utility: str, table: str, ts, lake) -> DataFrame:
     lake = _lake(spark, lake)
     spec = UTILITIES[utility]
-    silver = jobs.final_silver(spark, landing_dir, spec, ts)
-    if table == "der":
-        keys = ["project_id"] if utility == "utility1" else jobs.U2_DER_KEYS
-        lake.upsert(utility, spec.silver_der_table, silver["der"], keys)
-        return lake.read(utility, spec.silver_der_table)
-    lake.upsert(utility, spec.silver_circuits_table, silver["circuits"], ["circuit_id"])
-    return lake.read(utility, spec.silver_circuits_table)
+    if table == "der" and utility == "utility1":
+        jobs.load_silver_u1_der(lake, jobs.final_bronze(spark, landing_dir, spec.installed, ts),
+                                jobs.final_bronze(spark, landing_dir, spec.planned, ts), ts)
+    elif table == "der":
+        lake.upsert(utility, spec.silver_der_table, jobs.final_silver(spark, landing_dir, spec, ts)["der"],
+                    jobs.U2_DER_KEYS, check_unique=False)
+    else:
+        lake.upsert(utility, spec.silver_circuits_table, jobs.final_silver(spark, landing_dir, spec, ts)["circuits"],
+                    ["circuit_id"], check_unique=False)
+    lake.flush_log(f"silver {utility} {table}")
+    return lake.read(utility, spec.silver_der_table if table == "der" else spec.silver_circuits_table)
 
 
 def silver_utility1_der(spark: SparkSession, landing_dir: str, ts: str = DEFAULT_TS, lake: Lake | None = None) -> DataFrame:
@@ -272,6 +277,7 @@ def gold_network_details(spark: SparkSession, landing_dir: str, selected: list[s
     lake = _lake(spark, lake)
     names = build_marts_inputs(spark, landing_dir, selected, ts, lake, ("circuits",))
     jobs.refresh_gold_network(lake, names)
+    lake.flush_log("gold network")
     return lake.read("gold", GOLD_NETWORK_TABLE)
 
 
@@ -281,6 +287,7 @@ def gold_der_details(spark: SparkSession, landing_dir: str, selected: list[str]
     lake = _lake(spark, lake)
     names = build_marts_inputs(spark, landing_dir, selected, ts, lake, ("der",))
     jobs.refresh_gold_der(lake, names, ts)
+    lake.flush_log("gold der")
     return lake.read("gold", GOLD_DER_TABLE)
 
 

@@ -19,15 +19,17 @@ the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions import month_from_period, year_from_period
+from gridlake.operators.quality import observation_values
 from gridlake.operators.upsert import DuplicateKeyError, merge_by_key
 from gridlake.schemas import to_ddl
 from gridlake.specs import MONTH_COL, PARTITION_COLS, PERIOD_COL, YEAR_COL
@@ -59,16 +61,27 @@ def storage_root(spark: SparkSession) -> str:
 
 @dataclass
 class LoadReport:
-    """What one write did: rows in the batch, in the table (or month) before and after; -1 if not counted."""
+    """What one write did: rows in the batch, in the table (or month) before and after; -1 if not counted.
+
+    ``metrics`` holds counts particular to a load, such as rows removed as
+    repeats or values that failed to convert.
+    """
 
     table: str
     rows_in: int
     rows_before: int
     rows_after: int
-    removed: int = 0
+    metrics: dict[str, int] = field(default_factory=dict)
 
     def as_row(self) -> tuple:
-        return (self.table, self.rows_in, self.rows_before, self.rows_after, self.removed)
+        return (self.table, self.rows_in, self.rows_before, self.rows_after, json.dumps(self.metrics, sort_keys=True))
+
+
+LOAD_LOG_TABLE = "load_log"
+LOAD_LOG_DDL = (
+    "job string, table_name string, rows_in bigint, rows_before bigint, rows_after bigint, "
+    "metrics string, logged_at timestamp"
+)
 
 
 class Lake:
@@ -77,6 +90,7 @@ class Lake:
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._databases: set[str] = set()
+        self.pending: list[LoadReport] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "gridlake") -> Lake:
@@ -178,8 +192,9 @@ class Lake:
         if rows == 0:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
         else:
+            written = Observation()
             view = f"gridlake_batch_{uuid.uuid4().hex}"
-            batch.select(*data_cols).createOrReplaceTempView(view)
+            batch.select(*data_cols).observe(written, F.count(F.lit(1)).alias("n")).createOrReplaceTempView(view)
             try:
                 self.spark.sql(
                     f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
@@ -187,7 +202,8 @@ class Lake:
                 )
             finally:
                 self.spark.catalog.dropTempView(view)
-        return LoadReport(f"{table}/{year}-{month}", rows, -1, rows)
+            rows = observation_values(written).get("n", -1)
+        return self._report(LoadReport(f"{table}/{year}-{month}", rows, -1, rows))
 
     def drop_period(self, namespace: str, table: str, year: str, month: str) -> None:
         spec = f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"
@@ -226,7 +242,9 @@ class Lake:
         """
         obs_in, obs_after = Observation(), Observation()
         rows_in = -1
-        if check_unique:
+        if not check_unique:
+            batch = batch.observe(obs_in, F.count(F.lit(1)).alias("n"))
+        else:
             stats = (
                 batch.select(*keys).groupBy(*keys).count()
                 .agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
@@ -243,15 +261,36 @@ class Lake:
             before = 0
             new = batch
         self._write_version(namespace, table, new.observe(obs_after, F.count(F.lit(1)).alias("n")))
-        after = obs_after.get["n"]
-        if rows_in < 0 and before == 0:
-            rows_in = after
-        return LoadReport(table, rows_in, before, after)
+        after = observation_values(obs_after).get("n", -1)
+        if not check_unique:
+            rows_in = observation_values(obs_in).get("n", -1)
+        return self._report(LoadReport(table, rows_in, before, after))
 
     def publish(self, namespace: str, table: str, df: DataFrame) -> LoadReport:
         """Replaces a whole table; readers see the old or the new copy, never a half-written one."""
         before = self.read(namespace, table).count() if self.exists(namespace, table) else 0
         obs = Observation()
         self._write_version(namespace, table, df.observe(obs, F.count(F.lit(1)).alias("n")))
-        n = obs.get["n"]
-        return LoadReport(table, n, before, n)
+        n = observation_values(obs).get("n", -1)
+        return self._report(LoadReport(table, n, before, n))
+
+    # -- load log -------------------------------------------------------------------
+
+    def _report(self, report: LoadReport) -> LoadReport:
+        self.pending.append(report)
+        return report
+
+    def flush_log(self, job: str) -> int:
+        """Appends the reports of writes since the last flush to the ``load_log`` table.
+
+        The reports are a handful of counters per write, built on the driver.
+        """
+        reports, self.pending = self.pending, []
+        if not reports:
+            return 0
+        rows = [(job, *r.as_row()) for r in reports]
+        df = self.spark.createDataFrame(rows, "job string, table_name string, rows_in bigint, rows_before bigint, "
+                                              "rows_after bigint, metrics string")
+        df = df.withColumn("logged_at", F.current_timestamp())
+        df.write.mode("append").format("parquet").saveAsTable(self.name("registry", LOAD_LOG_TABLE))
+        return len(rows)

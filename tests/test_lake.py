@@ -85,3 +85,22 @@ def test_unvalidated_empty_batch_still_empties_the_month(spark):
     empty = spark.createDataFrame([], SCHEMA)
     lake.replace_period("u", "raw", stamp_batch(empty, "2025", "2", "t"), "2025", "2", validate=False)
     assert _rows(lake.read("u", "raw").select("k", "month_of_data")) == [(1, "1")]
+
+
+def test_refresh_logs_load_counts(spark, data_dir):
+    import json
+    import os
+
+    from gridlake.plans import jobs
+
+    landing = os.path.join(data_dir, "odd")
+    lake = Lake.fresh(spark, "t")
+    jobs.load_registry(spark, lake, landing)
+    jobs.refresh_utility_period(spark, lake, landing, "utility1", "2024-09", "t1")
+    log = {r.table_name: json.loads(r.metrics) for r in lake.read("registry", "load_log").collect()}
+    bronze = log["bronze_utility1_circuits/2024-9"]
+    assert bronze["removed"] == bronze["raw.rows"] - lake.read("utility1", "bronze_utility1_circuits").count()
+    assert log["silver_utility1_circuits"]["sections_dropped"] >= 0
+    assert "installed.failed_name_plate_rating" in log["silver_utility1_der"]
+    with pytest.raises(jobs.InactiveUtilityError):
+        jobs.refresh_utility_period(spark, lake, landing, "utility3", "2024-09", "t1")

@@ -288,7 +288,7 @@ def unmatched_der_references(spark: SparkSession, landing_dir: str, ts: str = DE
 
 def top_queue_locations(spark: SparkSession, landing_dir: str, n: int = 20, ts: str = DEFAULT_TS) -> DataFrame:
     """The ``n`` utility 2 interconnection points with the most queued nameplate capacity."""
-    der = jobs.final_silver(spark, landing_dir, UTILITY2, ts)["der"]
+    der = jobs.final_silver(spark, landing_dir, UTILITY2, ts, tables=("der",))["der"]
     queued = der.where(~F.coalesce(F.col("der_status") == "Installed", F.lit(False)))
     loc = F.trim("der_interconnection_location")
     per = (

@@ -279,19 +279,28 @@ def final_bronze(
 
 
 def final_silver(
-    spark: SparkSession, landing_dir: str, utility: UtilitySpec, ts: str, as_of: str | None = None
+    spark: SparkSession, landing_dir: str, utility: UtilitySpec, ts: str, as_of: str | None = None,
+    tables: tuple[str, ...] = ("circuits", "der"),
 ) -> dict[str, DataFrame]:
-    """A utility's silver circuits and resources after all delivered months (or up to ``as_of``)."""
-    installed = final_bronze(spark, landing_dir, utility.installed, ts, as_of)
-    planned = final_bronze(spark, landing_dir, utility.planned, ts, as_of)
-    if utility.name == "utility1":
+    """A utility's silver circuits and resources after all delivered months (or up to ``as_of``).
+
+    Only the ``tables`` asked for are planned.
+    """
+    out = {}
+    if "der" in tables:
+        installed = final_bronze(spark, landing_dir, utility.installed, ts, as_of)
+        planned = final_bronze(spark, landing_dir, utility.planned, ts, as_of)
+        if utility.name == "utility1":
+            out["der"] = layers.silver_u1_der(installed, planned, ts)
+        else:
+            out["der"] = layers.silver_u2_der(installed, planned)
+    if "circuits" in tables:
         segments = final_bronze(spark, landing_dir, utility.circuits, ts, as_of)
-        circuits = layers.silver_u1_circuits_state(segments, ts)
-        der = layers.silver_u1_der(installed, planned, ts)
-    else:
-        circuits = layers.silver_u2_circuits(final_bronze(spark, landing_dir, utility.circuits, ts, as_of))
-        der = layers.silver_u2_der(installed, planned)
-    return {"circuits": circuits, "der": der}
+        if utility.name == "utility1":
+            out["circuits"] = layers.silver_u1_circuits_state(segments, ts)
+        else:
+            out["circuits"] = layers.silver_u2_circuits(segments)
+    return out
 
 
 def build_silver_from_history(
@@ -306,7 +315,7 @@ def build_silver_from_history(
     reports = []
     for name in utilities:
         utility = UTILITIES[name]
-        silver = final_silver(spark, landing_dir, utility, ts)
+        silver = final_silver(spark, landing_dir, utility, ts, tables=tables)
         der_keys = ["project_id"] if name == "utility1" else U2_DER_KEYS
         if "circuits" in tables:
             reports.append(lake.upsert(name, utility.silver_circuits_table, silver["circuits"], ["circuit_id"], check_unique=False))
@@ -319,7 +328,7 @@ def final_gold_network(spark: SparkSession, landing_dir: str, ts: str, selected:
     """Gold circuit rows for the selected active utilities, computed without writing."""
     names = active_utilities(read_feed(spark, landing_dir, REGISTRY_TABLE), selected)
     return layers.gold_network_rows(
-        {u: final_silver(spark, landing_dir, UTILITIES[u], ts)["circuits"] for u in names}
+        {u: final_silver(spark, landing_dir, UTILITIES[u], ts, tables=("circuits",))["circuits"] for u in names}
     )
 
 
@@ -327,7 +336,7 @@ def final_gold_der(spark: SparkSession, landing_dir: str, ts: str, selected: lis
     """Gold resource summary for the selected active utilities, computed without writing."""
     names = active_utilities(read_feed(spark, landing_dir, REGISTRY_TABLE), selected)
     summaries = [
-        layers.der_summary(u, final_silver(spark, landing_dir, UTILITIES[u], ts)["der"]) for u in names
+        layers.der_summary(u, final_silver(spark, landing_dir, UTILITIES[u], ts, tables=("der",))["der"]) for u in names
     ]
     return layers.gold_der_rows(summaries, ts)
 

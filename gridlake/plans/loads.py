@@ -235,10 +235,10 @@ def _silver(spark, landing_dir, utility: str, table: str, ts, lake) -> DataFrame
         jobs.load_silver_u1_der(lake, jobs.final_bronze(spark, landing_dir, spec.installed, ts),
                                 jobs.final_bronze(spark, landing_dir, spec.planned, ts), ts)
     elif table == "der":
-        lake.upsert(utility, spec.silver_der_table, jobs.final_silver(spark, landing_dir, spec, ts)["der"],
+        lake.upsert(utility, spec.silver_der_table, jobs.final_silver(spark, landing_dir, spec, ts, tables=("der",))["der"],
                     jobs.U2_DER_KEYS, check_unique=False)
     else:
-        lake.upsert(utility, spec.silver_circuits_table, jobs.final_silver(spark, landing_dir, spec, ts)["circuits"],
+        lake.upsert(utility, spec.silver_circuits_table, jobs.final_silver(spark, landing_dir, spec, ts, tables=("circuits",))["circuits"],
                     ["circuit_id"], check_unique=False)
     lake.flush_log(f"silver {utility} {table}")
     return lake.read(utility, spec.silver_der_table if table == "der" else spec.silver_circuits_table)

@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from gridlake.operators.conform import rename_columns, stamp_from_period
 from gridlake.operators.dedup import first_per_key
 from gridlake.operators.upsert import merge_if_newer
-from gridlake.plans import layers
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake
 from gridlake.specs import MONTH_COL, PERIOD_COL, TS_COL, U2_INSTALLED, U2_PLANNED, YEAR_COL, FeedSpec
@@ -154,6 +153,105 @@ def stream_bronze_upsert(
 
 
 SUMMARY_TABLE = "stream_der_summary"
+SUMMARY_STATE_TABLE = "stream_der_summary_state"
+GROUP = ["utility_name", "der_type", "der_status"]
+_SUM_TYPE = "decimal(38,9)"
+
+
+def _state_table(feed: FeedSpec) -> str:
+    return f"stream_{feed.bronze_table}"
+
+
+def contributions(rows: DataFrame, feed: FeedSpec, sign: int) -> DataFrame:
+    """What current resource rows add to (sign 1) or take from (sign -1) their summary group."""
+    status = F.lit("Installed") if feed is U2_INSTALLED else F.col("der_status")
+    cost = F.col("interconnection_cost") if feed is U2_INSTALLED else F.lit(None).cast("double")
+    rating = F.col("der_nameplate_rating")
+    return rows.select(
+        F.lit("utility2").alias("utility_name"),
+        F.col("der_type"),
+        status.alias("der_status"),
+        F.lit(sign).cast("bigint").alias("n"),
+        (rating.try_cast(_SUM_TYPE) * sign).alias("rating_sum"),
+        F.when(rating.isNotNull(), sign).otherwise(0).cast("bigint").alias("rating_n"),
+        (cost.try_cast(_SUM_TYPE) * sign).alias("cost_sum"),
+        F.when(cost.isNotNull(), sign).otherwise(0).cast("bigint").alias("cost_n"),
+    )
+
+
+def fold_contributions(parts: list[DataFrame]) -> DataFrame:
+    """Adds contributions per group, dropping groups left with no resource."""
+    total = parts[0]
+    for p in parts[1:]:
+        total = total.unionByName(p)
+    return total.groupBy(*GROUP).agg(
+        F.sum("n").alias("n"),
+        F.sum("rating_sum").cast(_SUM_TYPE).alias("rating_sum"),
+        F.sum("rating_n").alias("rating_n"),
+        F.sum("cost_sum").cast(_SUM_TYPE).alias("cost_sum"),
+        F.sum("cost_n").alias("cost_n"),
+    ).where(F.col("n") != 0)
+
+
+def merge_batch(lake: Lake, feed: FeedSpec, rows: DataFrame) -> list[DataFrame]:
+    """Merges a micro-batch of one feed into its current-state table.
+
+    Returns the summary contributions of the change: minus the stored rows
+    that were replaced, plus the rows replacing them.  Only keys in the batch
+    are compared; rows with a NULL key are left to ``null_key_contributions``.
+    """
+    key = feed.bronze_key
+    order = newest_first(rows.columns, key)
+    table = _state_table(feed)
+    candidates = first_per_key(rows, [key], order).withColumn("__new", F.lit(1))
+    if not lake.exists(feed.utility, table):
+        lake.publish(feed.utility, table, candidates.drop("__new"))
+        return [contributions(candidates.where(F.col(key).isNotNull()), feed, 1)]
+    stored = lake.read(feed.utility, table)
+    keys = candidates.select(F.col(key).alias("__k"))
+    touched = stored.join(keys, stored[key].eqNullSafe(keys["__k"]), "left_semi").withColumn("__new", F.lit(0))
+    winners = first_per_key(touched.unionByName(candidates), [key], order)
+    changed = winners.where(F.col("__new") == 1).drop("__new")
+    changed_keys = changed.select(F.col(key).alias("__k"))
+    replaced = touched.join(changed_keys, touched[key].eqNullSafe(changed_keys["__k"]), "left_semi").drop("__new")
+    kept = stored.join(changed_keys, stored[key].eqNullSafe(changed_keys["__k"]), "left_anti")
+    lake.publish(feed.utility, table, kept.unionByName(changed))
+    return [
+        contributions(replaced.where(F.col(key).isNotNull()), feed, -1),
+        contributions(changed.where(F.col(key).isNotNull()), feed, 1),
+    ]
+
+
+def null_key_contributions(lake: Lake) -> list[DataFrame]:
+    """Contributions of the rows whose key is NULL (at most one per feed).
+
+    A request without id shares the silver key (NULL, NULL) with an installed
+    row without id, which wins; so such a request counts only while no
+    installed row without id exists.
+    """
+    parts = []
+    inst_table, plan_table = _state_table(U2_INSTALLED), _state_table(U2_PLANNED)
+    has_inst = lake.exists("utility2", inst_table)
+    if has_inst:
+        parts.append(contributions(lake.read("utility2", inst_table).where(F.col("der_id").isNull()), U2_INSTALLED, 1))
+    shadowed = has_inst and bool(
+        lake.read("utility2", inst_table).where(F.col("der_id").isNull()).limit(1).collect()
+    )
+    if lake.exists("utility2", plan_table) and not shadowed:
+        plan = lake.read("utility2", plan_table).where(F.col("interconnection_queue_request_id").isNull())
+        parts.append(contributions(plan, U2_PLANNED, 1))
+    return parts
+
+
+def publish_summary(lake: Lake, state: DataFrame) -> None:
+    """Publishes the summary table from the group state plus NULL-key rows."""
+    totals = fold_contributions([state, *null_key_contributions(lake)])
+    lake.publish("gold", SUMMARY_TABLE, totals.select(
+        *GROUP,
+        F.col("n").cast("double").alias("total_count"),
+        F.when(F.col("cost_n") > 0, F.col("cost_sum").cast("double")).alias("total_charges"),
+        F.when(F.col("rating_n") > 0, F.col("rating_sum").cast("double") / F.col("rating_n")).alias("avg_nameplate_rating"),
+    ))
 
 
 def stream_der_summary(
@@ -163,9 +261,11 @@ def stream_der_summary(
     """Utility 2's resource summary by type and status, maintained while both feeds stream in.
 
     The two feeds are read as one stream (tagged by feed).  Each micro-batch
-    brings both current-state tables up to date, then the summary is
-    recomputed from them and republished, so groups a resource left are
-    retracted.
+    updates both current-state tables keeping the latest month per key, and
+    turns only the keys that changed into group deltas: the replaced row is
+    retracted from its old group and the new row added to its group.  Sums
+    are exact decimals, so retracting a value cancels it exactly.  The
+    summary is republished after every micro-batch.
     """
     frames = {}
     for feed, paths in ((U2_INSTALLED, installed), (U2_PLANNED, planned)):
@@ -179,30 +279,18 @@ def stream_der_summary(
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            parts = []
+            if lake.exists("gold", SUMMARY_STATE_TABLE):
+                parts.append(lake.read("gold", SUMMARY_STATE_TABLE))
             for feed in (U2_INSTALLED, U2_PLANNED):
                 rows = batch.where(F.col("__feed") == feed.name).select(*columns[feed.name])
                 rows = rows.withColumn(TS_COL, F.lit(ts) if ts else _batch_time())
-                upsert_newer(lake, feed.utility, f"stream_{feed.bronze_table}", rows, feed.bronze_key)
-            lake.publish("gold", SUMMARY_TABLE, current_summary(lake))
+                parts += merge_batch(lake, feed, rows)
+            lake.publish("gold", SUMMARY_STATE_TABLE, fold_contributions(parts))
+            publish_summary(lake, lake.read("gold", SUMMARY_STATE_TABLE))
         finally:
             batch.unpersist()
 
     writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", installed.checkpoint + "-both")
     _run(writer, available_now)
     return lake.read("gold", SUMMARY_TABLE)
-
-
-def current_summary(lake: Lake) -> DataFrame:
-    """Type/status summary of utility 2's current resources (the gold rules, without time)."""
-    current = {}
-    for feed in (U2_INSTALLED, U2_PLANNED):
-        table = f"stream_{feed.bronze_table}"
-        if lake.exists(feed.utility, table):
-            current[feed.name] = lake.read(feed.utility, table)
-        else:
-            empty = lake.spark.createDataFrame([], landing_schema(feed.name))
-            current[feed.name] = rename_columns(empty, feed.renames)
-    silver = layers.silver_u2_der(current[U2_INSTALLED.name], current[U2_PLANNED.name])
-    return layers.der_summary("utility2", silver).select(
-        "utility_name", "der_type", "der_status", "total_count", "total_charges", "avg_nameplate_rating"
-    )

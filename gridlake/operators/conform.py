@@ -58,14 +58,12 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     use ``try_cast``, so a value that does not fit becomes NULL instead of
     failing the load under ANSI mode.
     """
+    df = pad_missing_columns(df, schema)
     cols = []
     for f in schema.fields:
-        if f.name in df.columns:
-            c = F.col(f.name)
-            current = df.schema[f.name].dataType
-            cols.append((c if current == f.dataType else c.try_cast(f.dataType)).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+        c = F.col(f.name)
+        current = df.schema[f.name].dataType
+        cols.append((c if current == f.dataType else c.try_cast(f.dataType)).alias(f.name))
     return df.select(*cols)
 
 

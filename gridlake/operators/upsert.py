@@ -31,13 +31,6 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
-def assert_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "batch") -> None:
-    """Raises ``DuplicateKeyError`` when a key repeats; reads only the key columns."""
-    dup = duplicate_keys(df.select(*keys), keys).limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"{what} holds key {dup[0].asDict()} more than once")
-
-
 def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """New state after upserting ``source`` into ``target`` by ``keys``.
 

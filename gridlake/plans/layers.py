@@ -23,7 +23,15 @@ from gridlake.functions import (
     parse_decimal,
     total_charges,
 )
-from gridlake.operators.conform import conform_schema, rename_columns, stack, stamp_batch, stamp_from_period
+from gridlake.operators.conform import (
+    conform_schema,
+    drop_columns,
+    rename_columns,
+    stack,
+    stamp_batch,
+    stamp_from_period,
+    tag_constant,
+)
 from gridlake.operators.dedup import current_state, dedup_rows, first_per_key, smallest_per_key
 from gridlake.operators.quality import counted
 from gridlake.specs import MONTH_COL, PERIOD_COL, TECHNOLOGY_COLUMNS, TS_COL, YEAR_COL, FeedSpec
@@ -55,7 +63,7 @@ def bronze_rows(feed: FeedSpec, raw: DataFrame) -> DataFrame:
     for c in feed.date_prefix_columns:
         df = df.withColumn(c, parse_date_prefix(c))
     if feed.bronze_mode == "upsert":
-        df = df.drop(YEAR_COL, MONTH_COL)
+        df = drop_columns(df, (YEAR_COL, MONTH_COL))
     else:
         df = df.select(*[c for c in df.columns if c not in (YEAR_COL, MONTH_COL, TS_COL)],
                        YEAR_COL, MONTH_COL, TS_COL)
@@ -248,10 +256,7 @@ def silver_u2_der(bronze_installed: DataFrame, bronze_planned: DataFrame) -> Dat
 def gold_network_rows(silver_by_utility: dict[str, DataFrame]) -> DataFrame:
     """Silver circuits of the selected utilities, tagged with the utility and stacked by name."""
     schema = schemas.ddl_schema(schemas.GOLD_NETWORK_DDL)
-    frames = [
-        conform_schema(df.withColumn("utility_name", F.lit(u)), schema)
-        for u, df in silver_by_utility.items()
-    ]
+    frames = [conform_schema(tag_constant(df, "utility_name", u), schema) for u, df in silver_by_utility.items()]
     return stack(frames)
 
 
@@ -275,7 +280,7 @@ def der_summary(utility: str, silver_der: DataFrame) -> DataFrame:
             exact_sum("interconnection_cost").alias("total_charges"),
             exact_avg("der_nameplate_rating").alias("avg_nameplate_rating"),
         )
-    return agg.withColumn("utility_name", F.lit(utility))
+    return tag_constant(agg, "utility_name", utility)
 
 
 def gold_der_rows(summaries: list[DataFrame], ts: str) -> DataFrame:
@@ -289,6 +294,4 @@ def landing_to_bronze_state(feed: FeedSpec, landing: DataFrame, ts: str) -> Data
     return bronze_state(feed, raw_history(landing, ts))
 
 
-def tag_utility(df: DataFrame, utility: str) -> DataFrame:
-    return df.withColumn("utility_name", F.lit(utility))
 

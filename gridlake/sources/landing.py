@@ -67,9 +67,8 @@ def read_feed_csv(
 def count_malformed(malformed: DataFrame) -> int:
     """Number of lines set aside by ``read_feed_csv``.
 
-    Spark refuses scans that read only the corrupt-record column, so the count
-    also touches the first data column.
+    The count reads every column: the CSV reader parses only the columns a
+    query needs, and a line is malformed only if some parsed field fails.
     """
-    first = next(c for c in malformed.columns if c != CORRUPT_COL)
-    row = malformed.agg(F.count(F.lit(1)).alias("n"), F.count(first).alias("_")).first()
+    row = malformed.agg(F.count(F.lit(1)).alias("n"), F.max(F.hash(*malformed.columns)).alias("_")).first()
     return row["n"]

@@ -104,3 +104,17 @@ def test_refresh_logs_load_counts(spark, data_dir):
     assert "installed.failed_name_plate_rating" in log["silver_utility1_der"]
     with pytest.raises(jobs.InactiveUtilityError):
         jobs.refresh_utility_period(spark, lake, landing, "utility3", "2024-09", "t1")
+
+
+def test_csv_reader_sets_malformed_lines_aside(spark, tmp_path):
+    from gridlake.schemas import ddl_schema
+    from gridlake.sources.landing import count_malformed, read_feed_csv
+
+    # Made-up delivery with one line whose number does not parse and one with a missing field.
+    (tmp_path / "part.csv").write_text('id,name,amount\n1," a ",2.5\n2,"",x\n3,c\n4,,7\n', encoding="utf-8")
+    schema = ddl_schema("id bigint, name string, amount double")
+    good, bad = read_feed_csv(spark, str(tmp_path), schema, set_aside=True)
+    assert sorted(tuple(r) for r in good.collect()) == [(1, " a ", 2.5), (4, None, 7.0)]
+    assert count_malformed(bad) == 2
+    with pytest.raises(Exception):
+        read_feed_csv(spark, str(tmp_path), schema).collect()

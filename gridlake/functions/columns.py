@@ -26,14 +26,16 @@ def first_nonzero_label(columns: Sequence[str], default: str = "unknown") -> Col
     """Name of the first column whose value is neither 0 nor NULL, else ``default``.
 
     Negative values count as present.  A project holding several technologies
-    is labelled by the first one only.
+    is labelled by the first one only.  Built as one SQL CASE expression.
     """
-    return F.coalesce(*[F.when(F.col(c) != 0, F.lit(c)) for c in columns], F.lit(default))
+    branches = " ".join(f"WHEN `{c}` <> 0 THEN '{c}'" for c in columns)
+    return F.expr(f"CASE {branches} ELSE '{default}' END")
 
 
 def first_nonzero_value(columns: Sequence[str]) -> Column:
     """Value (as double) of the first column that is neither 0 nor NULL, else NULL."""
-    return F.coalesce(*[F.when(F.col(c) != 0, F.col(c).cast("double")) for c in columns])
+    branches = " ".join(f"WHEN `{c}` <> 0 THEN CAST(`{c}` AS DOUBLE)" for c in columns)
+    return F.expr(f"CASE {branches} END")
 
 
 def composite_circuit_id(circuit: str | Column, section: str | Column) -> Column:

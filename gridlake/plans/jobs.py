@@ -99,11 +99,24 @@ def load_raw_feed(
     return lake.replace_period(feed.utility, feed.raw_table, layers.raw_batch(landing, period, ts), year, month)
 
 
+def side_by_side(tasks) -> list:
+    """Runs independent Spark jobs from driver threads so they share the cluster; returns results in order.
+
+    The first failure is raised after all tasks have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 def load_raw(
     spark: SparkSession, lake: Lake, landing_dir: str, utility: UtilitySpec, period: str, ts: str
 ) -> list[LoadReport]:
-    """Lands the utility's three feeds for one month, unchanged, in its raw tables."""
-    return [load_raw_feed(spark, lake, landing_dir, feed, period, ts) for feed in utility.feeds]
+    """Lands the utility's three feeds for one month, unchanged, in its raw tables (side by side)."""
+    lake.database(utility.name)
+    return side_by_side(
+        [lambda f=feed: load_raw_feed(spark, lake, landing_dir, f, period, ts) for feed in utility.feeds]
+    )
 
 
 def load_bronze_batch(lake: Lake, feed: specs.FeedSpec, raw: DataFrame, period: str) -> LoadReport:
@@ -126,12 +139,13 @@ def load_bronze_batch(lake: Lake, feed: specs.FeedSpec, raw: DataFrame, period:
 
 
 def load_bronze(lake: Lake, utility: UtilitySpec, period: str) -> list[LoadReport]:
-    """Bronze loads of one month from the raw tables: monthly partitions or key upserts."""
+    """Bronze loads of one month from the raw tables (the three feeds side by side)."""
     year, month = period_parts(period)
-    return [
-        load_bronze_batch(lake, feed, lake.read_period(utility.name, feed.raw_table, year, month), period)
+    lake.database(utility.name)
+    return side_by_side([
+        lambda f=feed: load_bronze_batch(lake, f, lake.read_period(utility.name, f.raw_table, year, month), period)
         for feed in utility.feeds
-    ]
+    ])
 
 
 def load_silver_u1_circuits(lake: Lake, segments: DataFrame, ts: str) -> LoadReport:
@@ -162,15 +176,19 @@ def load_silver(lake: Lake, utility: UtilitySpec, period: str, ts: str) -> list[
     year, month = period_parts(period)
     installed = lake.read(ns, utility.installed.bronze_table)
     planned = lake.read(ns, utility.planned.bronze_table)
+    lake.database(ns)
     if utility.name == "utility1":
         segments = lake.read_period(ns, utility.circuits.bronze_table, year, month)
-        return [load_silver_u1_circuits(lake, segments, ts), load_silver_u1_der(lake, installed, planned, ts)]
+        return side_by_side([
+            lambda: load_silver_u1_circuits(lake, segments, ts),
+            lambda: load_silver_u1_der(lake, installed, planned, ts),
+        ])
     circuits = layers.silver_u2_circuits(lake.read(ns, utility.circuits.bronze_table))
     der = layers.silver_u2_der(installed, planned)
-    return [
-        lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
-        lake.upsert(ns, utility.silver_der_table, der, U2_DER_KEYS, check_unique=False),
-    ]
+    return side_by_side([
+        lambda: lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
+        lambda: lake.upsert(ns, utility.silver_der_table, der, U2_DER_KEYS, check_unique=False),
+    ])
 
 
 def refresh_utility_period(
@@ -255,10 +273,11 @@ def refresh_marts_run(
     utilities = active_utilities(_registry(spark, lake, landing_dir), selected)
     run = MartsRun(utilities)
     try:
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            network = pool.submit(refresh_gold_network, lake, utilities)
-            der = pool.submit(refresh_gold_der, lake, utilities, ts)
-            run.reports += [network.result(), der.result()]
+        lake.database("gold")
+        run.reports += side_by_side([
+            lambda: refresh_gold_network(lake, utilities),
+            lambda: refresh_gold_der(lake, utilities, ts),
+        ])
         run.reports += publish_platinum(lake)
     finally:
         lake.flush_log("refresh_marts")

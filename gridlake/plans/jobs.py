@@ -329,18 +329,22 @@ def build_silver_from_history(
     """Writes each utility's final silver tables (``circuits``, ``der``) straight from its landing history.
 
     Keys are unique by construction (one row per key is kept), so the
-    duplicate check of a monthly load is skipped.
+    duplicate check of a monthly load is skipped.  The tables are written
+    side by side.
     """
-    reports = []
+    tasks = []
     for name in utilities:
         utility = UTILITIES[name]
+        lake.database(name)
         silver = final_silver(spark, landing_dir, utility, ts, tables=tables)
         der_keys = ["project_id"] if name == "utility1" else U2_DER_KEYS
         if "circuits" in tables:
-            reports.append(lake.upsert(name, utility.silver_circuits_table, silver["circuits"], ["circuit_id"], check_unique=False))
+            tasks.append(lambda n=name, u=utility, df=silver["circuits"]: lake.upsert(
+                n, u.silver_circuits_table, df, ["circuit_id"], check_unique=False))
         if "der" in tables:
-            reports.append(lake.upsert(name, utility.silver_der_table, silver["der"], der_keys, check_unique=False))
-    return reports
+            tasks.append(lambda n=name, u=utility, df=silver["der"], k=der_keys: lake.upsert(
+                n, u.silver_der_table, df, k, check_unique=False))
+    return side_by_side(tasks)
 
 
 def final_gold_network(spark: SparkSession, landing_dir: str, ts: str, selected: list[str] | None = None) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridlake.schemas import landing_schema
 from gridlake.specs import PERIOD_COL
 
 CORRUPT_COL = "_corrupt_record"

@@ -8,7 +8,7 @@ restart neither loses nor repeats rows:
   month each row was delivered for; the sink's commit log makes it
   exactly-once.
 * ``stream_circuit_segments`` drops rows already written, keeping seen rows
-  as streaming state per month; a watermark on the month lets old months'
+  as streaming state; an optional watermark on the month lets old months'
   state expire.
 * ``stream_bronze_upsert`` merges each micro-batch into a current-state table
   keeping, per key, the row of the latest month.  That merge is idempotent
@@ -93,23 +93,29 @@ def read_partitioned_sink(spark: SparkSession, sink: str, schema: T.StructType)
 
 
 def stream_circuit_segments(
-    spark: SparkSession, paths: StreamPaths, sink: str, feed: FeedSpec, late_tolerance: str = "93 days",
+    spark: SparkSession, paths: StreamPaths, sink: str, feed: FeedSpec, late_tolerance: str | None = None,
     max_files: int = 8, available_now: bool = True,
 ) -> DataFrame:
     """Appends utility 1 segments to bronze, skipping rows equal to one already written.
 
-    Seen rows are kept as state per month; ``late_tolerance`` is how long
-    after a later month starts that rows of an earlier month may still arrive
-    before the earlier month's state expires.
+    Seen rows are kept as streaming state, keyed by all landing columns
+    (which include the month).  By default nothing expires, so every row is
+    kept whatever its delay; use a state store that spills to disk (RocksDB)
+    for large feeds.  ``late_tolerance`` (e.g. ``"93 days"``) sets a watermark
+    on the month so that old months' state expires, at the price that Spark
+    drops rows arriving later than the tolerance.
     """
     renamed = rename_columns(_read(spark, paths.source, feed.name, max_files), feed.renames)
     landing_cols = list(renamed.columns)
-    with_month = renamed.withColumn("__month_start", F.to_timestamp(F.concat(F.col(PERIOD_COL), F.lit("-01"))))
-    unique = (
-        with_month.withWatermark("__month_start", late_tolerance)
-        .dropDuplicates([*landing_cols, "__month_start"])
-        .drop("__month_start")
-    )
+    if late_tolerance is None:
+        unique = renamed.dropDuplicates(landing_cols)
+    else:
+        with_month = renamed.withColumn("__month_start", F.to_timestamp(F.concat(F.col(PERIOD_COL), F.lit("-01"))))
+        unique = (
+            with_month.withWatermark("__month_start", late_tolerance)
+            .dropDuplicates([*landing_cols, "__month_start"])
+            .drop("__month_start")
+        )
     stamped = stamp_from_period(unique, ts=None).withColumn(TS_COL, _batch_time())
     writer = (
         stamped.writeStream.format("parquet")

@@ -16,7 +16,7 @@ def _write_files(df, folder, start):
     """Writes each delivered month as one file into the watched folder (made up arrival order)."""
     periods = sorted(r[0] for r in df.select("delivery_period").distinct().collect())
     for i, p in enumerate(periods):
-        out = os.path.join(folder, "_tmp", p)
+        out = os.path.join(folder, "_tmp", f"{start + i:04d}")
         df.where(F.col("delivery_period") == p).coalesce(1).write.parquet(out)
         for name in os.listdir(out):
             if name.endswith(".parquet"):
@@ -61,3 +61,22 @@ def test_bronze_stream_ignores_late_older_months(spark, data_dir):
     got = jobs.stream_bronze_upsert(spark, paths, lake, U2_INSTALLED, max_files=3)
     expected = layers.bronze_state(U2_INSTALLED, layers.raw_history(feed, DEFAULT_TS))
     assert _rows(got, ["processed_timestamp"]) == _rows(expected, ["processed_timestamp"])
+
+
+def test_segment_stream_restart_keeps_one_row_per_distinct_row(spark, data_dir):
+    from gridlake.specs import U1_CIRCUITS
+
+    landing = os.path.join(data_dir, "odd")
+    feed = read_feed(spark, landing, U1_CIRCUITS.name)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "in")
+    os.makedirs(source)
+    paths = jobs.StreamPaths(source, os.path.join(root, "ckpt"))
+    sink = os.path.join(root, "bronze")
+    _write_files(feed.where(F.col("delivery_period") <= "2024-10"), source, 0)
+    jobs.stream_circuit_segments(spark, paths, sink, U1_CIRCUITS, max_files=1)
+    # The whole feed arrives again after the restart: months already seen add nothing.
+    _write_files(feed, source, 100)
+    got = jobs.stream_circuit_segments(spark, paths, sink, U1_CIRCUITS, max_files=2)
+    expected = layers.bronze_state(U1_CIRCUITS, layers.raw_history(feed, DEFAULT_TS))
+    assert _rows(got, ["processed_timestamp"]) == _rows(expected, ["processed_timestamp"])

@@ -374,7 +374,7 @@ def backfill(
     ts_for_period=lambda period: specs.DEFAULT_TS,
     selected: list[str] | None = None,
 ) -> list[str]:
-    """Loads every delivered month in order: each active utility, then the marts.
+    """Loads every delivered month in order: the active utilities side by side, then the marts.
 
     Progress is recorded in a ``backfill_progress`` table after each month, so
     a rerun resumes at the first month not yet finished.  Returns the months
@@ -392,8 +392,9 @@ def backfill(
         if period in done:
             continue
         ts = ts_for_period(period)
-        for name in names:
-            refresh_utility_period(spark, lake, landing_dir, name, period, ts)
+        side_by_side([
+            lambda n=name: refresh_utility_period(spark, lake, landing_dir, n, period, ts) for name in names
+        ])
         refresh_marts_run(spark, lake, landing_dir, names, ts)
         progress = spark.createDataFrame([(period,)], "period string")
         lake.upsert("registry", "backfill_progress", progress, ["period"])

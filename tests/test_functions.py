@@ -94,3 +94,18 @@ def test_section_tie_rule(spark):
     )
     rows = layers.section_rows(groups).collect()
     assert len(rows) == 1 and rows[0]["color"] == "blue" and rows[0]["circuit_id"] == "1_7"
+
+
+def test_late_rows_boundary(spark):
+    from gridlake.plans.reports import late_rows
+
+    rows = [
+        ("2024-09", dt.datetime(2024, 10, 5)),
+        ("2024-09", dt.datetime(2024, 11, 5)),   # at the next month's first receipt: not late
+        ("2024-09", dt.datetime(2024, 11, 6)),   # after it: late
+        ("2024-10", dt.datetime(2024, 11, 5)),
+        ("2024-10", dt.datetime(2024, 11, 5)),
+    ]
+    df = spark.createDataFrame(rows, "delivery_period string, received_at timestamp_ntz")
+    got = [tuple(r) for r in late_rows(df).collect()]
+    assert got == [("2024-09", 3, 1, dt.datetime(2024, 11, 6))]

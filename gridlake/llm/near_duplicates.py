@@ -6,12 +6,12 @@ mantissa bits; an empty bucket borrows from a filled one.  Runs of registers
 form bands, and documents that agree in a band are candidates.
 
 Documents with equal sets are one class from the start, so copies are never
-paired.  Within a band's bucket, candidates are compared with leading members
-instead of each other: first with the one that shares most buckets with
-others, then with twice as many each time, until all members of a bucket are in
-one component or all pairs of different components have been compared.  A pair
-goes through a similarity estimate corrected for chance collisions, and a link
-is confirmed on the full sets.
+paired.  Within a band's bucket, all members are first compared with the one
+that shares most buckets with others, which connects most groups.  In buckets
+that still hold several components, blocks of members are then compared inside
+a task, which returns only the links that connect components.  A pair goes
+through a similarity estimate corrected for chance collisions, and a link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import hashed_windows, mixed, read_table, stored, text_groups, word_hashes
@@ -34,6 +34,7 @@ BAND_ROWS = 5
 BANDS = REGISTERS // BAND_ROWS
 BORROWS = 128
 MARGIN = 0.2  # five standard errors of the estimate
+BLOCK = 256  # members of a bucket that are compared with as many others in one task
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -102,24 +103,63 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
+def estimated_similarity(mine: np.ndarray, others: np.ndarray, size: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Jaccard similarity by the share of equal registers, less what unrelated sets have in common by chance.
+
+    That chance sinks as the sizes of the sets differ.
+    """
+    chance = 0.17 / 2**MANTISSA_BITS * 4.0 * size * sizes / (size + sizes) ** 2.0
+    return ((mine == others).mean(1) - chance) / (1 - chance)
+
+
+def _registers(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, REGISTERS)
+
+
 def _estimated(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose registers leave it possible that they are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mine, other = (
-                np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb")
+            similar = estimated_similarity(
+                _registers(batch["ra"]), _registers(batch["rb"]), batch["na"].to_numpy(), batch["nb"].to_numpy()
             )
-            sizes = [batch[c].to_numpy().astype(float) for c in ("na", "nb")]
-            # Chance that two registers of unrelated sets agree, which sinks as their sizes differ.
-            chance = 0.17 / 2**MANTISSA_BITS * 4 * sizes[0] * sizes[1] / (sizes[0] + sizes[1]) ** 2
-            similar = ((mine == other).mean(1) - chance) / (1 - chance)
             yield batch.select(["a", "b"]).filter(pa.array(similar >= percent / 100 - MARGIN))
 
     a, b = (marks.select(F.col("doc_id").alias(x), F.col("registers").alias(f"r{x}"), F.col("n_shingles").alias(f"n{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "ra", "rb", "na", "nb").mapInArrow(compare, "a long, b long")
 
 
+def _links_within(rows: pa.Table, percent: int) -> pa.Table:
+    """Links that connect different components among members of one bucket.
+
+    A pair that agrees in several bands is left to the first of them.
+    """
+    ids, component, block = (rows[c].to_numpy() for c in ("doc_id", "component", "block"))
+    band, low, high = (rows[c][0].as_py() for c in ("band", "low", "high"))
+    bands = np.array(rows["bands"].to_pylist())
+    marks = _registers(rows["registers"].combine_chunks())
+    sets = rows["shingles"].to_pylist()
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    shingles, number = np.unique(np.concatenate([np.array(s, np.int64) for s in sets]), return_inverse=True)
+    group = np.unique(component, return_inverse=True)[1]
+    links = []
+    for i in range(len(ids) - 1):
+        other = np.flatnonzero((group[i + 1 :] != group[i]) & ((block[i + 1 :] != block[i]) | (low == high))) + i + 1
+        other = other[(bands[other] == bands[i]).argmax(1) == band]
+        other = other[estimated_similarity(marks[i], marks[other], sizes[i], sizes[other]) >= percent / 100 - MARGIN]
+        if len(other):
+            mine = np.zeros(len(shingles), bool)
+            mine[number[starts[i] : starts[i] + sizes[i]]] = True
+            shared = np.add.reduceat(mine[number], starts, dtype=np.int64)[other]
+            for j in other[shared * 100 >= (sizes[i] + sizes[other] - shared) * percent]:
+                if group[j] != group[i]:
+                    group[group == group[j]] = group[i]
+                    links.append((ids[i], ids[j]))
+    return pa.table({x: pa.array([link[k] for link in links], pa.int64()) for k, x in enumerate("ab")})
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for each id in ``links`` (a, b).
 
@@ -151,7 +191,7 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     members = stored(spread.join(buckets, ["band", "hash"]), "members")
     reach = stored(members.groupBy("doc_id").agg(F.sum("size").alias("reach")), "reach")
     members = stored(members.join(reach, "doc_id").select("doc_id", "band", "hash", "reach"), "members")
-    marks = stored(classes.join(reach, "doc_id", "left_semi").select("doc_id", "registers", "n_shingles"), "marks")
+    marks = stored(classes.join(reach, "doc_id", "left_semi").select("doc_id", "registers", "n_shingles", "bands"), "marks")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_groups(batches):
@@ -161,42 +201,41 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int)
     wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(reach, "doc_id", "left_semi")
     sets = stored(wanted.mapInArrow(full_sets, "doc_id long, shingles array<long>"), "shingle-sets")
 
-    links, compared, leaders = None, None, 1
-    active = members.withColumn("component", F.col("doc_id"))
-    while True:
-        rank = F.row_number().over(Window.partitionBy("band", "hash").orderBy(F.desc("reach"), "doc_id"))
-        leading = stored(
-            active.withColumn("rank", rank).where(F.col("rank") <= leaders)
-            .select("band", "hash", F.col("doc_id").alias("b"), F.col("component").alias("cb")), "leaders",
-        )
-        pairs = (
-            active.join(leading, ["band", "hash"]).where(F.col("component") != F.col("cb"))
-            .select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
-        )
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
-        compared = pairs if compared is None else compared.unionAll(pairs)
-        a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-        shared = F.size(F.array_intersect("sa", "sb"))
-        found = (
-            _estimated(pairs, marks, percent).join(a, "a").join(b, "b")
-            .select("a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb") - shared).alias("all"))
-            .where(F.col("shared") * 100 >= F.col("all") * percent)
-        )
-        links = stored(found.select("a", "b") if links is None else links.unionAll(found.select("a", "b")), "links")
-        labels = components(links)
-        # Buckets stay while they hold more than one component and more members than have led.
-        state = members.join(labels, members["doc_id"] == labels["id"], "left").select(
-            members["*"], F.coalesce("component", "doc_id").alias("component")
-        )
-        open_buckets = stored(
-            state.groupBy("band", "hash").agg(
-                F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size")
-            ).where((F.col("low") != F.col("high")) & (F.col("size") > leaders + 1)).select("band", "hash"), "open-buckets",
-        )
-        if open_buckets.isEmpty():
-            return labels
-        active = stored(state.join(open_buckets, ["band", "hash"]), "members")
-        leaders *= 2
+    leaders = stored(members.groupBy("band", "hash").agg(
+        F.max_by("doc_id", F.struct("reach", -F.col("doc_id"))).alias("leader")), "leaders")
+    pairs = stored(
+        members.join(leaders, ["band", "hash"]).where(F.col("doc_id") != F.col("leader"))
+        .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs",
+    )
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("sa", "sb"))
+    links = stored(
+        _estimated(pairs, marks, percent).join(a, "a").join(b, "b")
+        .select("a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb") - shared).alias("all"))
+        .where(F.col("shared") * 100 >= F.col("all") * percent).select("a", "b"), "links",
+    )
+    labels = components(links)
+
+    state = stored(members.join(labels, members["doc_id"] == labels["id"], "left").select(
+        members["*"], F.coalesce("component", "doc_id").alias("component")), "members")
+    mixed_buckets = stored(
+        state.groupBy("band", "hash").agg(
+            F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("size")
+        ).where((F.col("least") != F.col("most")) & (F.col("size") > 2))
+        .select("band", "hash", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "mixed-buckets",
+    )
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    halves = (
+        state.join(mixed_buckets, ["band", "hash"]).withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("doc_id", "band", "hash", "component", "block", F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"))
+    )
+    more = (
+        halves.join(marks.select("doc_id", "registers", "bands"), "doc_id").join(sets, "doc_id")
+        .groupBy("band", "hash", "low", "high").applyInArrow(lambda rows: _links_within(rows, percent), "a long, b long")
+    )
+    return components(links.unionAll(stored(more, "links")))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

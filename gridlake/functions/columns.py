@@ -123,8 +123,12 @@ def exact_sum(c: str | Column) -> Column:
 
     Floating-point sums depend on the order rows are added, which changes with
     partitioning; summing decimals makes a rerun give bit-identical results.
+    If a value, or the sum, is too large for them (or not finite), the whole
+    sum is a plain double one instead, so no value is ever left out.
     """
-    return F.sum(_col(c).try_cast(EXACT_SUM_TYPE)).cast("double")
+    value = _col(c).cast("double")
+    exact = value.try_cast(EXACT_SUM_TYPE)
+    return F.when(F.count(exact) == F.count(value), F.coalesce(F.try_sum(exact).cast("double"), F.sum(value))).otherwise(F.sum(value))
 
 
 def exact_avg(c: str | Column) -> Column:

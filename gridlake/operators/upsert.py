@@ -34,10 +34,17 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """New state after upserting ``source`` into ``target`` by ``keys``.
 
-    A stored row whose key is in the source is replaced whole, new keys are
-    inserted and stored keys absent from the source stay.  The result has the
-    target's columns, in its order, followed by any columns only the source has.
+    A stored row whose key is in the source takes the source's values, new keys
+    are inserted and stored keys absent from the source stay.  Columns that the
+    source lacks keep their stored values.  The result has the target's
+    columns, in its order, followed by any columns only the source has.
     """
+    lacking = [c for c in target.columns if c not in source.columns]
+    if lacking:
+        stored = target.select(*keys, *lacking).alias("t")
+        source = source.alias("s").join(stored, null_safe_key_match("s", "t", keys), "left").select(
+            "s.*", *(F.col(f"t.{c}") for c in lacking)
+        )
     src_keys = source.select(*keys).alias("s")
     kept = target.alias("t").join(src_keys, null_safe_key_match("t", "s", keys), "left_anti")
     columns = target.columns + [c for c in source.columns if c not in target.columns]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,13 @@ def active_utilities(registry: DataFrame, selected: list[str] | None = None) ->
     return [r.utility_name for r in rows]
 
 
+def active_utility(registry: DataFrame, name: str) -> UtilitySpec:
+    """The feeds and tables of a utility; an error if it is unknown or inactive."""
+    if name not in UTILITIES or name not in active_utilities(registry, [name]):
+        raise InactiveUtilityError(f"{name} is not an active utility")
+    return UTILITIES[name]
+
+
 def _registry(spark: SparkSession, lake: Lake, landing_dir: str) -> DataFrame:
     if lake.exists("registry", REGISTRY_TABLE):
         return lake.read("registry", REGISTRY_TABLE)
@@ -105,7 +113,7 @@ def side_by_side(tasks) -> list:
     The first failure is raised after all tasks have finished.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]
 
 
@@ -139,13 +147,13 @@ def load_bronze_batch(lake: Lake, feed: specs.FeedSpec, raw: DataFrame, period:
 
 
 def load_bronze(lake: Lake, utility: UtilitySpec, period: str) -> list[LoadReport]:
-    """Bronze loads of one month from the raw tables (the three feeds side by side)."""
+    """Bronze loads of one month from the raw tables, in turn; the first failure stops them."""
     year, month = period_parts(period)
     lake.database(utility.name)
-    return side_by_side([
-        lambda f=feed: load_bronze_batch(lake, f, lake.read_period(utility.name, f.raw_table, year, month), period)
-        for feed in utility.feeds
-    ])
+    return [
+        load_bronze_batch(lake, f, lake.read_period(utility.name, f.raw_table, year, month), period)
+        for f in utility.feeds
+    ]
 
 
 def load_silver_u1_circuits(lake: Lake, segments: DataFrame, ts: str) -> LoadReport:
@@ -179,16 +187,13 @@ def load_silver(lake: Lake, utility: UtilitySpec, period: str, ts: str) -> list[
     lake.database(ns)
     if utility.name == "utility1":
         segments = lake.read_period(ns, utility.circuits.bronze_table, year, month)
-        return side_by_side([
-            lambda: load_silver_u1_circuits(lake, segments, ts),
-            lambda: load_silver_u1_der(lake, installed, planned, ts),
-        ])
+        return [load_silver_u1_circuits(lake, segments, ts), load_silver_u1_der(lake, installed, planned, ts)]
     circuits = layers.silver_u2_circuits(lake.read(ns, utility.circuits.bronze_table))
     der = layers.silver_u2_der(installed, planned)
-    return side_by_side([
-        lambda: lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
-        lambda: lake.upsert(ns, utility.silver_der_table, der, U2_DER_KEYS, check_unique=False),
-    ])
+    return [
+        lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
+        lake.upsert(ns, utility.silver_der_table, der, U2_DER_KEYS, check_unique=False),
+    ]
 
 
 def refresh_utility_period(
@@ -201,18 +206,11 @@ def refresh_utility_period(
     leaves the same tables as one clean run, as each stage is idempotent.
     Runs for the same utility and lake wait for each other.
     """
-    if utility_name not in UTILITIES or utility_name not in active_utilities(
-        _registry(spark, lake, landing_dir), [utility_name]
-    ):
-        raise InactiveUtilityError(f"{utility_name} is not an active utility")
-    utility = UTILITIES[utility_name]
-    with _utility_lock(lake, utility_name):
-        try:
-            reports = load_raw(spark, lake, landing_dir, utility, period, ts)
-            reports += load_bronze(lake, utility, period)
-            reports += load_silver(lake, utility, period, ts)
-        finally:
-            lake.flush_log(f"refresh_utility {utility_name} {period}")
+    utility = active_utility(_registry(spark, lake, landing_dir), utility_name)
+    with _utility_lock(lake, utility_name), lake.logged(f"refresh_utility {utility_name} {period}"):
+        reports = load_raw(spark, lake, landing_dir, utility, period, ts)
+        reports += load_bronze(lake, utility, period)
+        reports += load_silver(lake, utility, period, ts)
     return reports
 
 
@@ -272,15 +270,13 @@ def refresh_marts_run(
     """
     utilities = active_utilities(_registry(spark, lake, landing_dir), selected)
     run = MartsRun(utilities)
-    try:
+    with lake.logged("refresh_marts"):
         lake.database("gold")
         run.reports += side_by_side([
             lambda: refresh_gold_network(lake, utilities),
             lambda: refresh_gold_der(lake, utilities, ts),
         ])
         run.reports += publish_platinum(lake)
-    finally:
-        lake.flush_log("refresh_marts")
     return run
 
 

@@ -307,10 +307,8 @@ def refresh_utility(spark: SparkSession, landing_dir: str, utility: str = "utili
                     ts: str = DEFAULT_TS, lake: Lake | None = None) -> DataFrame:
     """Entry point: raw, bronze and silver for one utility, month by month; row count per table."""
     lake = _lake(spark, lake)
+    spec = jobs.active_utility(read_feed(spark, landing_dir, jobs.REGISTRY_TABLE), utility)
     jobs.load_registry(spark, lake, landing_dir)
-    spec = UTILITIES.get(utility)
-    if spec is None:
-        raise jobs.InactiveUtilityError(f"{utility} is not an active utility")
     for period in jobs.utility_periods(spark, landing_dir, spec):
         jobs.refresh_utility_period(spark, lake, landing_dir, utility, period, ts)
     return jobs.table_counts(spark, lake, [(utility, t) for t in jobs.utility_tables(spec)])

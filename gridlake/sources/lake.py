@@ -22,7 +22,11 @@ from __future__ import annotations
 import json
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -77,6 +81,9 @@ class LoadReport:
         return (self.table, self.rows_in, self.rows_before, self.rows_after, json.dumps(self.metrics, sort_keys=True))
 
 
+# Reports of the run that the current thread belongs to; unset outside ``Lake.logged``.
+_RUN_REPORTS: ContextVar[list[LoadReport]] = ContextVar("run_reports")
+
 LOAD_LOG_TABLE = "load_log"
 LOAD_LOG_DDL = (
     "job string, table_name string, rows_in bigint, rows_before bigint, rows_after bigint, "
@@ -91,6 +98,8 @@ class Lake:
         self.prefix = prefix
         self._databases: set[str] = set()
         self.pending: list[LoadReport] = []
+        self._log_lock = threading.Lock()
+        self._made: list[tuple[str, str, str]] = []  # versions that this object wrote, oldest first
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "gridlake") -> Lake:
@@ -213,7 +222,7 @@ class Lake:
 
     def _versions(self, namespace: str, table: str) -> list[int]:
         db = self.database(namespace)
-        pattern = re.compile(rf"^{re.escape(table.lower())}__v(\d+)$")
+        pattern = re.compile(rf"^{re.escape(table.lower())}__v(\d+)_[0-9a-f]+$")
         found = []
         for t in self.spark.catalog.listTables(db, pattern=f"{table.lower()}__v*"):
             m = pattern.match(t.name)
@@ -221,14 +230,31 @@ class Lake:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def _write_version(self, namespace: str, table: str, df: DataFrame) -> int:
+    def _write_version(self, namespace: str, table: str, df: DataFrame) -> str:
+        """Writes a version to a folder of its own name, so that no stopped write is ever in its way."""
         versions = self._versions(namespace, table)
         version = (versions[-1] + 1) if versions else 1
         db = self.database(namespace)
-        vname = f"`{db}`.`{table}__v{version:06d}`"
+        name = f"{table}__v{version:06d}_{uuid.uuid4().hex[:8]}"
+        vname = f"`{db}`.`{name}`"
         df.write.format("parquet").saveAsTable(vname)
         self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS SELECT * FROM {vname}")
-        return version
+        self._made.append((namespace, table, name))
+        return name
+
+    def version_name(self, namespace: str, table: str) -> str:
+        """The newest version that this object wrote of a table; it can be read under this name."""
+        return next(name for ns, t, name in reversed(self._made) if (ns, t) == (namespace, table))
+
+    def expire_versions(self, namespace: str, table: str, keep: int = 1) -> int:
+        """Removes the older versions that this object wrote, but for the newest ``keep``; returns how many."""
+        if keep < 1:
+            raise ValueError("the current version must stay")
+        mine = [v for v in self._made if v[:2] == (namespace, table)][:-keep]
+        for version in mine:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(namespace, version[2])}")
+            self._made.remove(version)
+        return len(mine)
 
     def upsert(
         self, namespace: str, table: str, batch: DataFrame, keys: list[str], check_unique: bool = True
@@ -277,20 +303,39 @@ class Lake:
     # -- load log -------------------------------------------------------------------
 
     def _report(self, report: LoadReport) -> LoadReport:
-        self.pending.append(report)
+        _RUN_REPORTS.get(self.pending).append(report)
         return report
 
+    @contextmanager
+    def logged(self, job: str) -> Iterator[None]:
+        """Logs the writes made inside under ``job``, also if they end in an error.
+
+        Runs side by side each keep their own reports; threads started with a
+        copy of the context report to the run that started them.
+        """
+        token = _RUN_REPORTS.set([])
+        try:
+            yield
+        finally:
+            reports = _RUN_REPORTS.get()
+            _RUN_REPORTS.reset(token)
+            self._append_log(job, reports)
+
     def flush_log(self, job: str) -> int:
         """Appends the reports of writes since the last flush to the ``load_log`` table.
 
         The reports are a handful of counters per write, built on the driver.
         """
         reports, self.pending = self.pending, []
+        return self._append_log(job, reports)
+
+    def _append_log(self, job: str, reports: list[LoadReport]) -> int:
         if not reports:
             return 0
         rows = [(job, *r.as_row()) for r in reports]
         df = self.spark.createDataFrame(rows, "job string, table_name string, rows_in bigint, rows_before bigint, "
                                               "rows_after bigint, metrics string")
         df = df.withColumn("logged_at", F.current_timestamp())
-        df.write.mode("append").format("parquet").saveAsTable(self.name("registry", LOAD_LOG_TABLE))
+        with self._log_lock:
+            df.write.mode("append").format("parquet").saveAsTable(self.name("registry", LOAD_LOG_TABLE))
         return len(rows)

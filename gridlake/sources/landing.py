@@ -20,8 +20,14 @@ def read_feed(spark: SparkSession, landing_dir: str, feed_name: str) -> DataFram
 
 
 def feed_periods(df: DataFrame, period_col: str = PERIOD_COL) -> list[str]:
-    """Delivered periods of a feed, ascending.  Only distinct period labels reach the driver."""
-    return [r[0] for r in df.select(period_col).distinct().orderBy(period_col).collect() if r[0]]
+    """Delivered periods of a feed, ascending.  Only distinct period labels reach the driver.
+
+    A row without a period would belong to no monthly load, so it is an error.
+    """
+    periods = [r[0] for r in df.select(period_col).distinct().orderBy(period_col).collect()]
+    if not all(periods):
+        raise ValueError(f"rows with an empty or NULL {period_col} belong to no month")
+    return periods
 
 
 def read_feed_csv(

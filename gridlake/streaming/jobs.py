@@ -160,6 +160,7 @@ def stream_bronze_upsert(
 
 SUMMARY_TABLE = "stream_der_summary"
 SUMMARY_STATE_TABLE = "stream_der_summary_state"
+SUMMARY_PROGRESS_TABLE = "stream_der_summary_progress"
 GROUP = ["utility_name", "der_type", "der_status"]
 _SUM_TYPE = "decimal(38,9)"
 
@@ -179,8 +180,10 @@ def contributions(rows: DataFrame, feed: FeedSpec, sign: int) -> DataFrame:
         status.alias("der_status"),
         F.lit(sign).cast("bigint").alias("n"),
         (rating.try_cast(_SUM_TYPE) * sign).alias("rating_sum"),
+        F.when(rating.try_cast(_SUM_TYPE).isNull(), rating * sign).alias("rating_large"),
         F.when(rating.isNotNull(), sign).otherwise(0).cast("bigint").alias("rating_n"),
         (cost.try_cast(_SUM_TYPE) * sign).alias("cost_sum"),
+        F.when(cost.try_cast(_SUM_TYPE).isNull(), cost * sign).alias("cost_large"),
         F.when(cost.isNotNull(), sign).otherwise(0).cast("bigint").alias("cost_n"),
     )
 
@@ -193,14 +196,16 @@ def fold_contributions(parts: list[DataFrame]) -> DataFrame:
     return total.groupBy(*GROUP).agg(
         F.sum("n").alias("n"),
         F.sum("rating_sum").cast(_SUM_TYPE).alias("rating_sum"),
+        F.sum("rating_large").alias("rating_large"),
         F.sum("rating_n").alias("rating_n"),
         F.sum("cost_sum").cast(_SUM_TYPE).alias("cost_sum"),
+        F.sum("cost_large").alias("cost_large"),
         F.sum("cost_n").alias("cost_n"),
     ).where(F.col("n") != 0)
 
 
-def merge_batch(lake: Lake, feed: FeedSpec, rows: DataFrame) -> list[DataFrame]:
-    """Merges a micro-batch of one feed into its current-state table.
+def merge_batch(lake: Lake, feed: FeedSpec, rows: DataFrame, stored: DataFrame | None) -> list[DataFrame]:
+    """Merges a micro-batch of one feed into its current-state table, ``stored`` before it (None: empty).
 
     Returns the summary contributions of the change: minus the stored rows
     that were replaced, plus the rows replacing them.  Only keys in the batch
@@ -210,10 +215,9 @@ def merge_batch(lake: Lake, feed: FeedSpec, rows: DataFrame) -> list[DataFrame]:
     order = newest_first(rows.columns, key)
     table = _state_table(feed)
     candidates = first_per_key(rows, [key], order).withColumn("__new", F.lit(1))
-    if not lake.exists(feed.utility, table):
+    if stored is None:
         lake.publish(feed.utility, table, candidates.drop("__new"))
         return [contributions(candidates.where(F.col(key).isNotNull()), feed, 1)]
-    stored = lake.read(feed.utility, table)
     keys = candidates.select(F.col(key).alias("__k"))
     touched = stored.join(keys, stored[key].eqNullSafe(keys["__k"]), "left_semi").withColumn("__new", F.lit(0))
     winners = first_per_key(touched.unionByName(candidates), [key], order)
@@ -249,17 +253,49 @@ def null_key_contributions(lake: Lake) -> list[DataFrame]:
     return parts
 
 
+def _whole_sum(name: str) -> Column:
+    """A group's exact sum plus the values that were too large for it."""
+    return F.coalesce(F.col(f"{name}_sum").cast("double"), F.lit(0.0)) + F.coalesce(f"{name}_large", F.lit(0.0))
+
+
 def publish_summary(lake: Lake, state: DataFrame) -> None:
     """Publishes the summary table from the group state plus NULL-key rows."""
     totals = fold_contributions([state, *null_key_contributions(lake)])
     lake.publish("gold", SUMMARY_TABLE, totals.select(
         *GROUP,
         F.col("n").cast("double").alias("total_count"),
-        F.when(F.col("cost_n") > 0, F.col("cost_sum").cast("double")).alias("total_charges"),
-        F.when(F.col("rating_n") > 0, F.col("rating_sum").cast("double") / F.col("rating_n")).alias("avg_nameplate_rating"),
+        F.when(F.col("cost_n") > 0, _whole_sum("cost")).alias("total_charges"),
+        F.when(F.col("rating_n") > 0, _whole_sum("rating") / F.col("rating_n")).alias("avg_nameplate_rating"),
     ))
 
 
+class SummaryProgress:
+    """Which versions of the stream's tables hold the result of its last finished micro-batch.
+
+    The versions are recorded together, after all tables of a batch are
+    written.  A batch that was stopped in between is run again from the
+    recorded ones, so its changes are neither lost nor counted twice.
+    """
+
+    TABLES = [(f.utility, _state_table(f)) for f in (U2_INSTALLED, U2_PLANNED)] + [("gold", SUMMARY_STATE_TABLE)]
+
+    def __init__(self, lake: Lake, stream: str):
+        self.lake, self.stream, self.batch_id, self.versions = lake, stream, -1, {}
+        if lake.exists("gold", SUMMARY_PROGRESS_TABLE):
+            for r in lake.read("gold", SUMMARY_PROGRESS_TABLE).collect():  # one row per table
+                self.versions[r.table_name] = r.version
+                self.batch_id = r.batch_id if r.stream == stream else -1
+
+    def read(self, namespace: str, table: str) -> DataFrame | None:
+        version = self.versions.get(table)
+        return self.lake.read(namespace, version) if version else None
+
+    def record(self, spark: SparkSession, batch_id: int) -> None:
+        rows = [(self.stream, batch_id, t, self.lake.version_name(ns, t)) for ns, t in self.TABLES]
+        schema = "stream string, batch_id bigint, table_name string, version string"
+        self.lake.publish("gold", SUMMARY_PROGRESS_TABLE, spark.createDataFrame(rows, schema))
+
+
 def stream_der_summary(
     spark: SparkSession, installed: StreamPaths, planned: StreamPaths, lake: Lake, ts: str | None = None,
     max_files: int = 8, available_now: bool = True,
@@ -282,21 +318,26 @@ def stream_der_summary(
     )
     columns = {name: df.columns for name, df in frames.items()}
 
+    checkpoint = installed.checkpoint + "-both"
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        progress = SummaryProgress(lake, checkpoint)
+        if batch_id <= progress.batch_id:
+            return
         batch = batch.persist()
         try:
-            parts = []
-            if lake.exists("gold", SUMMARY_STATE_TABLE):
-                parts.append(lake.read("gold", SUMMARY_STATE_TABLE))
+            state = progress.read("gold", SUMMARY_STATE_TABLE)
+            parts = [] if state is None else [state]
             for feed in (U2_INSTALLED, U2_PLANNED):
                 rows = batch.where(F.col("__feed") == feed.name).select(*columns[feed.name])
                 rows = rows.withColumn(TS_COL, F.lit(ts) if ts else _batch_time())
-                parts += merge_batch(lake, feed, rows)
+                parts += merge_batch(lake, feed, rows, progress.read(feed.utility, _state_table(feed)))
             lake.publish("gold", SUMMARY_STATE_TABLE, fold_contributions(parts))
             publish_summary(lake, lake.read("gold", SUMMARY_STATE_TABLE))
+            progress.record(spark, batch_id)
         finally:
             batch.unpersist()
 
-    writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", installed.checkpoint + "-both")
+    writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     _run(writer, available_now)
     return lake.read("gold", SUMMARY_TABLE)

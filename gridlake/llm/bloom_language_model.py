@@ -125,9 +125,9 @@ def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    if not parts:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys, counts = (np.concatenate(x) for x in zip(*parts))
+    keys, counts = (np.concatenate(x) for x in zip(*parts, (np.zeros(0, np.uint64), np.zeros(0, np.uint32))))
+    if not len(keys):
+        return keys, counts.astype(np.int64)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))

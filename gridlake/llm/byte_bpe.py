@@ -107,7 +107,7 @@ class ByteBpe:
         letters = run.lstrip(" ")
         if letters.isalpha():  # one match
             return self._encode_piece(self._spelled(run.encode()))
-        if letters[-1] in ".,;:!?" and letters[:-1].isalpha():  # two matches
+        if letters[:-1].isalpha() and letters[-1] in ".,;:!?":  # two matches
             return self.pieces[self._spelled(run[:-1].encode())] + self.pieces[letters[-1]]
         matches = self.splitter.pre_tokenize_str(run)
         return tuple(chain.from_iterable(self.pieces[spelled] for spelled, _ in matches))

@@ -21,20 +21,18 @@ class LineField:
         """The best labels for the lines of one text."""
         (stay, leave), (back, remain) = self.steps
         weights = self.weights
-        content = boilerplate = 0.0
+        content, boilerplate = 0.0, sum([weights[f] for f in lines[0]]) if lines else 0.0
         came_from = []
-        for active in lines:
-            gain = sum([weights[f] for f in active])
+        for active in lines[1:]:
             to_content, to_boilerplate = content + stay < boilerplate + back, content + leave < boilerplate + remain
             came_from.append((to_content, to_boilerplate))
             content, boilerplate = (
                 boilerplate + back if to_content else content + stay,
-                (boilerplate + remain if to_boilerplate else content + leave) + gain,
+                (boilerplate + remain if to_boilerplate else content + leave) + sum([weights[f] for f in active]),
             )
-        label, labels = int(boilerplate > content), []
+        labels = [int(boilerplate > content)] if lines else []
         for before in reversed(came_from):
-            labels.append(label)
-            label = int(before[label])
+            labels.append(int(before[labels[-1]]))
         return labels[::-1]
 
 

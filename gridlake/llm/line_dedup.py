@@ -67,7 +67,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     dropped = shared_lines(docs, min_documents)
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"),
                        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"))
-    joined = rows.join(dropped, "id", "left")
+    joined = rows.join(dropped.hint("merge"), "id", "left")  # what is dropped grows with the corpus
     hashed = F.transform(lines(), lambda x: F.struct(x.alias("line"), line_hash(x).alias("hash")))
     stays = F.filter(hashed, lambda x: x["hash"].isNull() | ~F.array_contains("dropped", x["hash"]))
     kept = F.when(F.col("dropped").isNull(), lines()).otherwise(F.transform(stays, lambda x: x["line"]))

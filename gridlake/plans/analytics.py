@@ -31,6 +31,7 @@ from gridlake.specs import (
     U2_PLANNED,
     UTILITY1,
     UTILITY2,
+    FeedSpec,
 )
 
 
@@ -214,24 +215,26 @@ def _final_silver_both(spark: SparkSession, landing_dir: str, ts: str):
     return {u.name: jobs.final_silver(spark, landing_dir, u, ts) for u in (UTILITY1, UTILITY2)}
 
 
-def circuits_of(silver: dict) -> DataFrame:
+def circuits_of(silver: dict, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per utility and circuit with its largest maximum hosting capacity.
 
     Utility 1 section ids ('3001_7') are grouped under their circuit ('3001').
+    ``by`` adds grouping columns, such as the month a state belongs to.
     """
     u1 = silver["utility1"]["circuits"].select(
-        F.lit("utility1").alias("utility_name"), F.substring_index("circuit_id", "_", 1).alias("circuit"), "feeder_max_hc"
+        F.lit("utility1").alias("utility_name"), *by, F.substring_index("circuit_id", "_", 1).alias("circuit"), "feeder_max_hc"
     )
     u2 = silver["utility2"]["circuits"].select(
-        F.lit("utility2").alias("utility_name"), F.col("circuit_id").alias("circuit"), "feeder_max_hc"
+        F.lit("utility2").alias("utility_name"), *by, F.col("circuit_id").alias("circuit"), "feeder_max_hc"
     )
-    return u1.unionByName(u2).groupBy("utility_name", "circuit").agg(F.max("feeder_max_hc").alias("max_hc_mw"))
+    return u1.unionByName(u2).groupBy("utility_name", *by, "circuit").agg(F.max("feeder_max_hc").alias("max_hc_mw"))
 
 
-def resources_of(silver: dict) -> DataFrame:
+def resources_of(silver: dict, by: tuple[str, ...] = ()) -> DataFrame:
     """Current resources of both utilities with their circuit reference, status and rating."""
     u1 = silver["utility1"]["der"].select(
         F.lit("utility1").alias("utility_name"),
+        *by,
         F.col("project_id").alias("resource_id"),
         F.col("project_status").alias("der_status"),
         circuit_reference("project_circuit_id", cut_at_underscore=True).alias("reference"),
@@ -239,6 +242,7 @@ def resources_of(silver: dict) -> DataFrame:
     )
     u2 = silver["utility2"]["der"].select(
         F.lit("utility2").alias("utility_name"),
+        *by,
         F.coalesce("der_id", "interconnection_queue_request_id").alias("resource_id"),
         "der_status",
         circuit_reference("der_interconnection_location", cut_at_underscore=False).alias("reference"),
@@ -247,27 +251,23 @@ def resources_of(silver: dict) -> DataFrame:
     return u1.unionByName(u2)
 
 
-def circuit_der_headroom(spark: SparkSession, landing_dir: str, ts: str = DEFAULT_TS) -> DataFrame:
-    """Per circuit: installed and queued resource capacity against its hosting capacity.
+def headroom(silver: dict, by: tuple[str, ...] = ()) -> DataFrame:
+    """Installed and queued resource capacity against hosting capacity, per circuit (and ``by``).
 
     Resources are summed per circuit reference before the join, so a circuit
     referenced by a large share of all resources costs one row in the join.
     """
-    silver = _final_silver_both(spark, landing_dir, ts)
-    installed = F.col("der_status") == "Installed"
-    per_ref = resources_of(silver).groupBy("utility_name", "reference").agg(
+    installed = F.coalesce(F.col("der_status") == "Installed", F.lit(False))
+    per_ref = resources_of(silver, by).groupBy("utility_name", *by, F.col("reference").alias("circuit")).agg(
         F.count_if(installed).alias("installed_count"),
         exact_sum(F.when(installed, F.col("rating"))).alias("installed_kw"),
-        F.count_if(~F.coalesce(installed, F.lit(False))).alias("queued_count"),
-        exact_sum(F.when(~F.coalesce(installed, F.lit(False)), F.col("rating"))).alias("queued_kw"),
-    )
-    circuits = circuits_of(silver)
-    joined = circuits.join(
-        per_ref.withColumnRenamed("reference", "circuit"), ["utility_name", "circuit"], "left"
+        F.count_if(~installed).alias("queued_count"),
+        exact_sum(F.when(~installed, F.col("rating"))).alias("queued_kw"),
     )
+    joined = circuits_of(silver, by).join(per_ref, ["utility_name", *by, "circuit"], "left")
     zero = F.lit(0)
     out = joined.select(
-        "utility_name", "circuit", "max_hc_mw",
+        "utility_name", "circuit", *by, "max_hc_mw",
         F.coalesce("installed_count", zero).cast("bigint").alias("installed_count"),
         F.coalesce("installed_kw", zero.cast("double")).alias("installed_kw"),
         F.coalesce("queued_count", zero).cast("bigint").alias("queued_count"),
@@ -276,6 +276,35 @@ def circuit_der_headroom(spark: SparkSession, landing_dir: str, ts: str = DEFAUL
     return out.withColumn("headroom_mw", F.col("max_hc_mw") - (F.col("installed_kw") + F.col("queued_kw")) / 1000)
 
 
+def circuit_der_headroom(spark: SparkSession, landing_dir: str, ts: str = DEFAULT_TS) -> DataFrame:
+    """Per circuit: installed and queued resource capacity against its hosting capacity."""
+    return headroom(_final_silver_both(spark, landing_dir, ts))
+
+
+def charge_estimate_accuracy(spark: SparkSession, landing_dir: str, ts: str = DEFAULT_TS) -> DataFrame:
+    """Per resource type of utility 1: costs estimated for installed projects against those charged.
+
+    Study and construction are compared apart, each over the projects that
+    have both amounts.  The median ratio leaves out estimates of zero.
+    """
+    der = jobs.final_silver(spark, landing_dir, UTILITY1, ts, tables=("der",))["der"]
+    amounts = [
+        F.struct(F.lit(charge).alias("charge"), F.col(estimate).alias("estimate"), F.col(charged).alias("amount"))
+        for charge, estimate, charged in (
+            ("study", "cesir_est", "total_charge_cesir"),
+            ("construction", "system_upgrade_est", "total_charges_construction"),
+        )
+    ]
+    compared = der.where(F.col("project_status") == "Installed").select("der_type", F.inline(F.array(*amounts)))
+    return compared.where(F.col("estimate").isNotNull() & F.col("amount").isNotNull()).groupBy("der_type", "charge").agg(
+        F.count(F.lit(1)).alias("projects"),
+        exact_sum("estimate").alias("estimated"),
+        exact_sum("amount").alias("charged"),
+        F.count_if(F.col("amount") > F.col("estimate")).alias("above_estimate"),
+        F.median(F.when(F.col("estimate") > 0, F.col("amount") / F.col("estimate"))).alias("median_ratio"),
+    )
+
+
 def unmatched_der_references(spark: SparkSession, landing_dir: str, ts: str = DEFAULT_TS) -> DataFrame:
     """Current resources whose circuit reference is missing or names no circuit of their utility."""
     silver = _final_silver_both(spark, landing_dir, ts)
@@ -436,41 +465,60 @@ def label_harmonisation(spark: SparkSession, landing_dir: str) -> DataFrame:
     return counted.select("utility_name", "field", "raw_label", shared.alias("shared_label"), "rows")
 
 
+RATING_STEP = 1.1  # ratings in one band differ by less than this factor
+
+
 def request_to_installation_linkage(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Links utility 2 installed resources to earlier queue requests at the same point and of the same kind.
-
-    Requests and installations share no identifier.  Within each
-    (interconnection point, shared type) both sides are ranked by first
-    delivery, then id, and the i-th installation is matched to the i-th
-    request; a match stands only if the request was delivered no later than
-    the installation.  Matching on rank is an equi-join, so a point holding a
-    large share of all rows never produces all pairs.
+    """Links utility 2 installed resources to the earlier queue requests they may have come from.
+
+    The two share no identifier, so a link rests on evidence: the same
+    interconnection point, type and rating band, and a request last seen in
+    the queue before the installation was first delivered.  Each side is used
+    once, in order of time.  Rows without a location or a positive rating are
+    not linked.
     """
-    inst = read_feed(spark, landing_dir, U2_INSTALLED.name).where(F.col("DER_ID").isNotNull())
-    reqs = read_feed(spark, landing_dir, U2_PLANNED.name).where(F.col("INTERCONNECTION_QUEUE_REQUEST_ID").isNotNull())
-
-    def firsts(df: DataFrame, key: str) -> DataFrame:
-        latest = first_per_key(df, [key], [F.col(PERIOD_COL).desc()] + [F.col(c).asc_nulls_last() for c in df.columns if c not in (key, PERIOD_COL)])
-        first = df.groupBy(key).agg(F.min(PERIOD_COL).alias("first_period"))
-        return latest.join(first, key).select(
-            key, "first_period",
+
+    def described(feed: FeedSpec, installed: bool) -> DataFrame:
+        rows = read_feed(spark, landing_dir, feed.name).where(F.col(feed.key).isNotNull())
+        others = [F.col(c).asc_nulls_last() for c in rows.columns if c not in (feed.key, PERIOD_COL)]
+        latest = first_per_key(rows, [feed.key], [F.col(PERIOD_COL).desc(), *others])
+        seen = rows.groupBy(feed.key).agg(F.min(PERIOD_COL).alias("first_period"), F.max(PERIOD_COL).alias("last_period"))
+        return latest.join(seen, feed.key).select(
+            F.lit(installed).alias("installed"),
+            F.col(feed.key).alias("id"),
             F.trim("DER_INTERCONNECTION_LOCATION").alias("location"),
             harmonise(F.col("DER_TYPE"), TYPE_VOCABULARY).alias("shared_type"),
             F.col("DER_NAMEPLATE_RATING").alias("rating"),
-        ).where(F.col("location").isNotNull() & (F.col("location") != ""))
-
-    def ranked(df: DataFrame, key: str) -> DataFrame:
-        w = Window.partitionBy("location", "shared_type").orderBy("first_period", key)
-        return df.withColumn("rank", F.row_number().over(w))
-
-    i = ranked(firsts(inst, "DER_ID"), "DER_ID").alias("i")
-    r = ranked(firsts(reqs, "INTERCONNECTION_QUEUE_REQUEST_ID"), "INTERCONNECTION_QUEUE_REQUEST_ID").alias("r")
-    linked = i.join(r, ["location", "shared_type", "rank"]).where(F.col("r.first_period") <= F.col("i.first_period"))
-    return linked.select(
-        F.col("DER_ID").alias("der_id"),
-        F.col("INTERCONNECTION_QUEUE_REQUEST_ID").alias("interconnection_queue_request_id"),
+            "first_period", "last_period",
+            F.col("first_period" if installed else "last_period").alias("time"),
+        ).where((F.col("location") != "") & (F.col("rating") > 0))
+
+    place = ["location", "shared_type", "band"]
+    events = described(U2_INSTALLED, True).unionByName(described(U2_PLANNED, False)).withColumn(
+        "band", F.floor(F.log("rating") / F.log(F.lit(RATING_STEP)))
+    )
+    # Requests queue up and installations take the longest waiting one.  An installation finds the
+    # queue empty where the balance of the two falls below all of its earlier values.
+    in_time = Window.partitionBy(*place).orderBy("time", F.col("installed").desc(), "id")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    balance = F.sum(F.when(F.col("installed"), -1).otherwise(1)).over(so_far)
+    served = (
+        events.withColumn("balance", balance)
+        .withColumn("least", F.least(F.coalesce(F.min("balance").over(earlier), F.lit(0)), F.lit(0)))
+        .where(~F.col("installed") | (F.col("balance") >= F.col("least")))
+    )
+    turn = F.row_number().over(Window.partitionBy(*place, "installed").orderBy("time", "id"))
+    event = F.struct("id", "first_period", "last_period", "rating")
+    pairs = served.withColumn("turn", turn).groupBy(*place, "turn").agg(
+        F.max(F.when(F.col("installed"), event)).alias("i"), F.max(F.when(~F.col("installed"), event)).alias("r")
+    )
+    return pairs.where(F.col("i").isNotNull() & F.col("r").isNotNull()).select(
+        F.col("i.id").alias("der_id"),
+        F.col("r.id").alias("interconnection_queue_request_id"),
         "location", "shared_type",
         F.col("r.first_period").alias("request_period"),
+        F.col("r.last_period").alias("last_queued_period"),
         F.col("i.first_period").alias("installed_period"),
         F.col("r.rating").alias("requested_kw"),
         F.col("i.rating").alias("installed_kw"),

@@ -38,7 +38,7 @@ from gridlake.specs import (
 
 GOLD_NETWORK_KEYS = ["utility_name", "circuit_id"]
 GOLD_DER_KEYS = ["utility_name", "der_type", "der_status"]
-U2_DER_KEYS = ["der_id", "interconnection_queue_request_id"]
+U2_DER_KEYS = list(layers.U2_DER_KEYS)
 
 _utility_locks: dict[tuple[str, str], threading.Lock] = {}
 _locks_guard = threading.Lock()

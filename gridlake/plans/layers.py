@@ -190,21 +190,13 @@ def _failed(c: str):
     return F.col(c).isNotNull() & parse_decimal(c).isNull()
 
 
-def silver_u1_der(
-    bronze_installed: DataFrame, bronze_planned: DataFrame, ts: str, observations: list | None = None
-) -> DataFrame:
-    """Utility 1 projects, classified by main technology, with typed amounts.
+def u1_project_rows(bronze_installed: DataFrame, bronze_planned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Utility 1's installed and planned rows in the silver columns, classified and with typed amounts.
 
     Installed rows are marked 'Installed'; planned rows keep their status with
-    NULL becoming 'Planned' and carry no amounts.  A project in both feeds keeps
-    only its installed row.  With ``observations``, text values that fail to
-    convert to numbers are counted per column (labels ``installed``, ``planned``).
+    NULL becoming 'Planned' and carry no amounts.  ``keep`` names further text
+    columns to pass through, and ``__installed`` is 1 for installed rows.
     """
-    bronze_installed = counted(
-        bronze_installed, observations, "installed",
-        **{f"failed_{c}": _failed(c) for c in ("name_plate_rating", *U1_AMOUNTS)},
-    )
-    bronze_planned = counted(bronze_planned, observations, "planned", failed_name_plate_rating=_failed("name_plate_rating"))
     installed = classify_technology(bronze_installed).withColumns(
         {
             "name_plate_rating": parse_decimal("name_plate_rating"),
@@ -224,10 +216,40 @@ def silver_u1_der(
         }
     )
     schema = schemas.ddl_schema(schemas.SILVER_U1_DER_DDL)
-    cols = [f.name for f in schema.fields if f.name != TS_COL] + ["__installed"]
-    stacked = stack([installed.select(*cols), planned.select(*cols)])
-    one = first_per_key(stacked, ["project_id"], [F.col("__installed").desc()])
-    return conform_schema(one.withColumn(TS_COL, F.lit(ts)), schema)
+    cols = [f.name for f in schema.fields if f.name != TS_COL] + [*keep, "__installed"]
+    return stack([installed.select(*cols), planned.select(*cols)])
+
+
+def silver_u1_der(
+    bronze_installed: DataFrame, bronze_planned: DataFrame, ts: str, observations: list | None = None
+) -> DataFrame:
+    """Utility 1 projects, one row each; a project in both feeds keeps only its installed row.
+
+    With ``observations``, text values that fail to convert to numbers are
+    counted per column (labels ``installed``, ``planned``).
+    """
+    bronze_installed = counted(
+        bronze_installed, observations, "installed",
+        **{f"failed_{c}": _failed(c) for c in ("name_plate_rating", *U1_AMOUNTS)},
+    )
+    bronze_planned = counted(bronze_planned, observations, "planned", failed_name_plate_rating=_failed("name_plate_rating"))
+    one = first_per_key(u1_project_rows(bronze_installed, bronze_planned), ["project_id"], [F.col("__installed").desc()])
+    return conform_schema(one.withColumn(TS_COL, F.lit(ts)), schemas.ddl_schema(schemas.SILVER_U1_DER_DDL))
+
+
+U2_DER_KEYS = ("der_id", "interconnection_queue_request_id")
+
+
+def u2_resource_rows(bronze_installed: DataFrame, bronze_planned: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Utility 2's installed resources and queue requests in the silver columns.
+
+    ``keep`` names further text columns to pass through, and ``__installed``
+    is 1 for installed rows.
+    """
+    schema = schemas.ddl_schema(", ".join([schemas.SILVER_U2_DER_DDL, *(f"{c} string" for c in keep)]))
+    installed = conform_schema(bronze_installed.withColumn("der_status", F.lit("Installed")), schema)
+    planned = conform_schema(bronze_planned, schema)
+    return stack([installed.withColumn("__installed", F.lit(1)), planned.withColumn("__installed", F.lit(0))])
 
 
 def silver_u2_der(bronze_installed: DataFrame, bronze_planned: DataFrame) -> DataFrame:
@@ -238,16 +260,8 @@ def silver_u2_der(bronze_installed: DataFrame, bronze_planned: DataFrame) -> Dat
     to a request id gives two rows.  When both feeds give (NULL, NULL) the
     installed row is kept.
     """
-    schema = schemas.ddl_schema(schemas.SILVER_U2_DER_DDL)
-    installed = conform_schema(bronze_installed.withColumn("der_status", F.lit("Installed")), schema)
-    planned = conform_schema(bronze_planned, schema)
-    stacked = stack(
-        [installed.withColumn("__installed", F.lit(1)), planned.withColumn("__installed", F.lit(0))]
-    )
-    one = first_per_key(
-        stacked, ["der_id", "interconnection_queue_request_id"], [F.col("__installed").desc()]
-    )
-    return one.drop("__installed")
+    stacked = u2_resource_rows(bronze_installed, bronze_planned)
+    return first_per_key(stacked, U2_DER_KEYS, [F.col("__installed").desc()]).drop("__installed")
 
 
 # -- gold ----------------------------------------------------------------------
@@ -292,6 +306,3 @@ def gold_der_rows(summaries: list[DataFrame], ts: str) -> DataFrame:
 def landing_to_bronze_state(feed: FeedSpec, landing: DataFrame, ts: str) -> DataFrame:
     """Final bronze table of a feed computed straight from its landing history."""
     return bronze_state(feed, raw_history(landing, ts))
-
-
-

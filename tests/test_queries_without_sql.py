@@ -79,12 +79,28 @@ def test_heavy_locations_threshold(spark, data_dir):
             assert loc not in got
 
 
-def test_linkage_is_one_to_one_and_ordered(spark, data_dir):
+def test_linkage_rests_on_evidence(spark, data_dir):
     landing = os.path.join(data_dir, "sf0.01")
     links = analytics.request_to_installation_linkage(spark, landing).toPandas()
     assert len(links) > 0
     assert links["der_id"].is_unique and links["interconnection_queue_request_id"].is_unique
-    assert (links["request_period"] <= links["installed_period"]).all()
+    assert (links["last_queued_period"] < links["installed_period"]).all()
+    ratio = links["installed_kw"] / links["requested_kw"]
+    assert ratio.between(1 / analytics.RATING_STEP, analytics.RATING_STEP).all()
+
+
+def test_linkage_takes_the_longest_waiting_request(spark, tmp_path):
+    """Rows made up for the test: two requests, an installation before either, and two after them."""
+    installed = [(1, "2024-09"), (2, "2024-12"), (3, "2025-01"), (4, "2025-01")]
+    planned = [(11, "2024-09"), (12, "2024-10"), (13, "2025-01")]
+    for name, key, rows in (("utility_2_install_der", "DER_ID", installed),
+                            ("utility_2_planned_der", "INTERCONNECTION_QUEUE_REQUEST_ID", planned)):
+        df = spark.createDataFrame([(i, p, " A_1 ", "Solar", 100.0) for i, p in rows],
+                                   f"{key} bigint, delivery_period string, DER_INTERCONNECTION_LOCATION string, "
+                                   "DER_TYPE string, DER_NAMEPLATE_RATING double")
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    links = analytics.request_to_installation_linkage(spark, str(tmp_path)).collect()
+    assert sorted((r.der_id, r.interconnection_queue_request_id) for r in links) == [(2, 11), (3, 12)]
 
 
 def test_label_harmonisation_covers_every_row(spark, data_dir):

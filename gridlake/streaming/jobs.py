@@ -8,26 +8,31 @@ restart neither loses nor repeats rows:
   month each row was delivered for; the sink's commit log makes it
   exactly-once.
 * ``stream_circuit_segments`` drops rows already written, keeping seen rows
-  as streaming state; an optional watermark on the month lets old months'
-  state expire.
+  as streaming state, so that a row counts however late it comes.
 * ``stream_bronze_upsert`` merges each micro-batch into a current-state table
   keeping, per key, the row of the latest month.  That merge is idempotent
   and order-independent, so replayed or late batches cannot roll a key back.
 * ``stream_der_summary`` keeps both utility 2 resource tables current the same
   way and republishes the type/status summary after each micro-batch, so a
   resource whose group changes leaves its old group.
+* ``stream_queue_status_changes`` appends queue requests as they arrive and
+  works the status changes out when they are read.
+
+Each ``stream_*`` function takes up the files that are there and returns the
+table.  The ``start_*`` functions run until the returned query is stopped.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlake.operators.conform import rename_columns, stamp_from_period
-from gridlake.operators.dedup import first_per_key
+from gridlake.operators.dedup import first_per_key, smallest_per_key
 from gridlake.operators.upsert import merge_if_newer
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake
@@ -50,37 +55,80 @@ def _read(spark: SparkSession, source: str, feed_name: str, max_files: int) -> D
     )
 
 
-def _run(writer, available_now: bool):
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+def _start(writer: DataStreamWriter, keep_running: bool) -> StreamingQuery:
+    """Starts a stream that runs until it is stopped, or one that ends with the files that are there."""
+    trigger = {"processingTime": "1 minute"} if keep_running else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
 
 def _batch_time() -> Column:
     return F.current_timestamp().cast("string")
 
 
-def stream_raw_ingest(
-    spark: SparkSession, paths: StreamPaths, sink: str, feed_name: str = "utility_1_install_der",
-    max_files: int = 8, available_now: bool = True,
-) -> DataFrame:
-    """Appends each arriving row to the raw table under its own delivered month.
-
-    Returns the sink as a table (only committed files are read).
-    """
-    stamped = stamp_from_period(_read(spark, paths.source, feed_name, max_files), ts=None)
-    stamped = stamped.withColumn(TS_COL, _batch_time())
+def _append_by_month(rows: DataFrame, paths: StreamPaths, sink: str, keep_running: bool) -> StreamingQuery:
+    """Appends stamped rows to a folder partitioned by their month; the folder can be read at once."""
+    rows.sparkSession.createDataFrame([], rows.schema).write.mode("ignore").partitionBy(YEAR_COL, MONTH_COL).parquet(sink)
     writer = (
-        stamped.writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .partitionBy(YEAR_COL, MONTH_COL)
         .option("path", sink)
         .option("checkpointLocation", paths.checkpoint)
         .outputMode("append")
     )
-    _run(writer, available_now)
-    return read_partitioned_sink(spark, sink, stamped.schema)
+    return _start(writer, keep_running)
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return stamp_from_period(rows, ts=None).withColumn(TS_COL, _batch_time())
+
+
+def _stamped_schema(columns: T.StructType) -> T.StructType:
+    return T.StructType([*columns.fields, *(T.StructField(c, T.StringType()) for c in (YEAR_COL, MONTH_COL, TS_COL))])
+
+
+def start_raw_ingest(
+    spark: SparkSession, paths: StreamPaths, sink: str, feed_name: str = "utility_1_install_der",
+    max_files: int = 8, keep_running: bool = True,
+) -> StreamingQuery:
+    """Appends each arriving row to the raw table under its own delivered month."""
+    return _append_by_month(_stamped(_read(spark, paths.source, feed_name, max_files)), paths, sink, keep_running)
+
+
+def stream_raw_ingest(
+    spark: SparkSession, paths: StreamPaths, sink: str, feed_name: str = "utility_1_install_der", max_files: int = 8
+) -> DataFrame:
+    """Ingests the files that are there; returns the sink as a table (only committed files are read)."""
+    start_raw_ingest(spark, paths, sink, feed_name, max_files, keep_running=False).awaitTermination()
+    return read_partitioned_sink(spark, sink, _stamped_schema(landing_schema(feed_name)))
+
+
+def queue_status_changes(spark: SparkSession, sink: str) -> DataFrame:
+    """Status changes between consecutive deliveries of each queue request ingested into ``sink``.
+
+    They are worked out from all rows ingested so far, so a late row adds its
+    changes and takes back those that it makes untrue.
+    """
+    key = "INTERCONNECTION_QUEUE_REQUEST_ID"
+    rows = read_partitioned_sink(spark, sink, _stamped_schema(landing_schema(U2_PLANNED.name)))
+    rows = rows.drop(YEAR_COL, MONTH_COL, TS_COL).where(F.col(key).isNotNull())
+    w = Window.partitionBy(key).orderBy(PERIOD_COL)
+    steps = smallest_per_key(rows, [key, PERIOD_COL]).select(
+        F.col(key).alias(U2_PLANNED.bronze_key),
+        F.lag(PERIOD_COL).over(w).alias("from_period"),
+        F.col(PERIOD_COL).alias("to_period"),
+        F.lag("DER_STATUS").over(w).alias("from_status"),
+        F.col("DER_STATUS").alias("to_status"),
+    )
+    return steps.where(F.col("from_period").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+
+
+def stream_queue_status_changes(spark: SparkSession, paths: StreamPaths, sink: str, max_files: int = 8) -> DataFrame:
+    """Ingests the queue files that are there and lists every status change.
+
+    ``start_raw_ingest`` with the queue feed keeps the same list growing until it is stopped.
+    """
+    start_raw_ingest(spark, paths, sink, U2_PLANNED.name, max_files, keep_running=False).awaitTermination()
+    return queue_status_changes(spark, sink)
 
 
 def read_partitioned_sink(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
@@ -92,40 +140,27 @@ def read_partitioned_sink(spark: SparkSession, sink: str, schema: T.StructType)
     return df.select(*names, YEAR_COL, MONTH_COL, TS_COL)
 
 
-def stream_circuit_segments(
-    spark: SparkSession, paths: StreamPaths, sink: str, feed: FeedSpec, late_tolerance: str | None = None,
-    max_files: int = 8, available_now: bool = True,
-) -> DataFrame:
+def start_circuit_segments(
+    spark: SparkSession, paths: StreamPaths, sink: str, feed: FeedSpec, max_files: int = 8, keep_running: bool = True
+) -> StreamingQuery:
     """Appends utility 1 segments to bronze, skipping rows equal to one already written.
 
-    Seen rows are kept as streaming state, keyed by all landing columns
-    (which include the month).  By default nothing expires, so every row is
-    kept whatever its delay; use a state store that spills to disk (RocksDB)
-    for large feeds.  ``late_tolerance`` (e.g. ``"93 days"``) sets a watermark
-    on the month so that old months' state expires, at the price that Spark
-    drops rows arriving later than the tolerance.
+    Seen rows are kept as streaming state, keyed by all landing columns (which
+    include the month).  Nothing expires, so every row counts whatever its delay.
     """
     renamed = rename_columns(_read(spark, paths.source, feed.name, max_files), feed.renames)
-    landing_cols = list(renamed.columns)
-    if late_tolerance is None:
-        unique = renamed.dropDuplicates(landing_cols)
-    else:
-        with_month = renamed.withColumn("__month_start", F.to_timestamp(F.concat(F.col(PERIOD_COL), F.lit("-01"))))
-        unique = (
-            with_month.withWatermark("__month_start", late_tolerance)
-            .dropDuplicates([*landing_cols, "__month_start"])
-            .drop("__month_start")
-        )
-    stamped = stamp_from_period(unique, ts=None).withColumn(TS_COL, _batch_time())
-    writer = (
-        stamped.writeStream.format("parquet")
-        .partitionBy(YEAR_COL, MONTH_COL)
-        .option("path", sink)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-    )
-    _run(writer, available_now)
-    return read_partitioned_sink(spark, sink, stamped.schema)
+    return _append_by_month(_stamped(renamed.dropDuplicates(renamed.columns)), paths, sink, keep_running)
+
+
+def stream_circuit_segments(
+    spark: SparkSession, paths: StreamPaths, sink: str, feed: FeedSpec, max_files: int = 8
+) -> DataFrame:
+    """Takes up the segment files that are there; returns the bronze table."""
+    start_circuit_segments(spark, paths, sink, feed, max_files, keep_running=False).awaitTermination()
+    renamed = T.StructType([
+        T.StructField(feed.renames.get(f.name, f.name), f.dataType) for f in landing_schema(feed.name).fields
+    ])
+    return read_partitioned_sink(spark, sink, _stamped_schema(renamed))
 
 
 def newest_first(columns: list[str], key: str) -> list[Column]:
@@ -142,19 +177,27 @@ def upsert_newer(lake: Lake, namespace: str, table: str, batch: DataFrame, key:
     lake.publish(namespace, table, merged)
 
 
-def stream_bronze_upsert(
+def start_bronze_upsert(
     spark: SparkSession, paths: StreamPaths, lake: Lake, feed: FeedSpec = U2_INSTALLED,
-    max_files: int = 8, available_now: bool = True,
-) -> DataFrame:
+    max_files: int = 8, keep_running: bool = True,
+) -> StreamingQuery:
     """Keeps a keyed feed's bronze table current as files arrive, whatever their order."""
     renamed = rename_columns(_read(spark, paths.source, feed.name, max_files), feed.renames)
     stamped = renamed.withColumn(TS_COL, _batch_time())
+    if not lake.exists(feed.utility, feed.bronze_table):
+        lake.publish(feed.utility, feed.bronze_table, spark.createDataFrame([], stamped.schema))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_newer(lake, feed.utility, feed.bronze_table, batch, feed.bronze_key)
 
-    writer = stamped.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint)
-    _run(writer, available_now)
+    return _start(stamped.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint), keep_running)
+
+
+def stream_bronze_upsert(
+    spark: SparkSession, paths: StreamPaths, lake: Lake, feed: FeedSpec = U2_INSTALLED, max_files: int = 8
+) -> DataFrame:
+    """Merges the files that are there into the feed's bronze table and returns it."""
+    start_bronze_upsert(spark, paths, lake, feed, max_files, keep_running=False).awaitTermination()
     return lake.read(feed.utility, feed.bronze_table)
 
 
@@ -296,10 +339,10 @@ class SummaryProgress:
         self.lake.publish("gold", SUMMARY_PROGRESS_TABLE, spark.createDataFrame(rows, schema))
 
 
-def stream_der_summary(
+def start_der_summary(
     spark: SparkSession, installed: StreamPaths, planned: StreamPaths, lake: Lake, ts: str | None = None,
-    max_files: int = 8, available_now: bool = True,
-) -> DataFrame:
+    max_files: int = 8, keep_running: bool = True,
+) -> StreamingQuery:
     """Utility 2's resource summary by type and status, maintained while both feeds stream in.
 
     The two feeds are read as one stream (tagged by feed).  Each micro-batch
@@ -338,6 +381,12 @@ def stream_der_summary(
         finally:
             batch.unpersist()
 
-    writer = both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    return _start(both.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), keep_running)
+
+
+def stream_der_summary(
+    spark: SparkSession, installed: StreamPaths, planned: StreamPaths, lake: Lake, ts: str | None = None, max_files: int = 8
+) -> DataFrame:
+    """Brings the summary up to date with the files that are there and returns it."""
+    start_der_summary(spark, installed, planned, lake, ts, max_files, keep_running=False).awaitTermination()
     return lake.read("gold", SUMMARY_TABLE)

@@ -5,10 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from gridlake.plans import layers
+from gridlake.plans import analytics, layers
 from gridlake.sources.lake import Lake
 from gridlake.sources.landing import read_feed
-from gridlake.specs import DEFAULT_TS, U1_INSTALLED, U2_INSTALLED
+from gridlake.specs import DEFAULT_TS, U1_INSTALLED, U2_INSTALLED, U2_PLANNED
 from gridlake.streaming import jobs
 
 
@@ -80,3 +80,42 @@ def test_segment_stream_restart_keeps_one_row_per_distinct_row(spark, data_dir):
     got = jobs.stream_circuit_segments(spark, paths, sink, U1_CIRCUITS, max_files=2)
     expected = layers.bronze_state(U1_CIRCUITS, layers.raw_history(feed, DEFAULT_TS))
     assert _rows(got, ["processed_timestamp"]) == _rows(expected, ["processed_timestamp"])
+
+
+def test_running_stream_takes_up_new_files_until_it_is_stopped(spark, data_dir):
+    landing = os.path.join(data_dir, "odd")
+    feed = read_feed(spark, landing, U2_PLANNED.name)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source, sink = os.path.join(root, "in"), os.path.join(root, "queue")
+    os.makedirs(source)
+    paths = jobs.StreamPaths(source, os.path.join(root, "ckpt"))
+    query = jobs.start_raw_ingest(spark, paths, sink, U2_PLANNED.name)
+    try:
+        assert jobs.queue_status_changes(spark, sink).count() == 0
+        _write_files(feed.where(F.col("delivery_period") != "2024-11"), source, 0)
+        query.processAllAvailable()
+        assert jobs.queue_status_changes(spark, sink).count() > 0
+    finally:
+        query.stop()
+    # A month left out before comes late, after a restart.
+    _write_files(feed.where(F.col("delivery_period") == "2024-11"), source, 100)
+    changes = jobs.stream_queue_status_changes(spark, paths, sink)
+    got = changes.groupBy("from_status", "to_status").count()
+    expected = analytics.project_status_transitions(spark, landing).where("utility_name = 'utility2'").drop("utility_name")
+    assert _rows(got) == _rows(expected)
+
+
+def test_running_upsert_can_be_read_before_any_file_comes(spark, data_dir):
+    feed = read_feed(spark, os.path.join(data_dir, "odd"), U2_INSTALLED.name)
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    source = os.path.join(root, "in")
+    os.makedirs(source)
+    lake = Lake.fresh(spark, "t")
+    query = jobs.start_bronze_upsert(spark, jobs.StreamPaths(source, os.path.join(root, "ckpt")), lake)
+    try:
+        assert lake.read("utility2", U2_INSTALLED.bronze_table).count() == 0
+        _write_files(feed, source, 0)
+        query.processAllAvailable()
+        assert lake.read("utility2", U2_INSTALLED.bronze_table).count() == feed.select("DER_ID").distinct().count()
+    finally:
+        query.stop()

@@ -54,13 +54,20 @@ def distinct_row_count(columns: Sequence[str]) -> Column:
 
 
 def feed_key_stats(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-    """Per group: rows, distinct rows (NULLs equal), distinct non-NULL keys, NULL keys."""
-    return df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("rows"),
-        distinct_row_count(df.columns).alias("distinct_rows"),
-        F.count_distinct(key).alias("distinct_keys"),
-        F.count_if(F.col(key).isNull()).alias("null_keys"),
+    """Per group: rows, distinct rows (NULLs equal), distinct non-NULL keys, NULL keys.
+
+    Whole rows are shuffled once, after repeats are counted together; keys are
+    counted from a scan of their own column.
+    """
+    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n")).groupBy(*by).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
+    )
+    keys = df.groupBy(*by, F.col(key).alias("__key")).agg(F.count(F.lit(1)).alias("n")).groupBy(*by).agg(
+        F.count("__key").alias("distinct_keys"),
+        F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("n"))), F.lit(0)).alias("null_keys"),
     )
+    counts = ("rows", "distinct_rows", "distinct_keys", "null_keys")
+    return whole.unionByName(keys, allowMissingColumns=True).groupBy(*by).agg(*(F.max(c).alias(c) for c in counts))
 
 
 def counted(df: DataFrame, observations: list | None, label: str, **conditions: Column) -> DataFrame:

@@ -80,7 +80,7 @@ class ByteBpe:
     Each line of that file has a token in Base64 and its rank, which is its id.
     """
 
-    def __init__(self, vocabulary: bytes, remembered: int = 800_000):
+    def __init__(self, vocabulary: bytes, remembered: int = 200_000):
         pairs = (line.split() for line in vocabulary.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.characters = dict(enumerate(byte_characters()))

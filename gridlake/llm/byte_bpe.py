@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gridlake.llm.common import read_table, utf8_values
+from gridlake.llm.common import read_table, text_parts, utf8_values
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -154,15 +154,14 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
-        for batch in batches:
-            for part in (batch.slice(i, 500) for i in range(0, len(batch), 500)):
-                texts = utf8_values(part.column(1))
-                ids = [coder.encode(t.decode()) for t in texts]
-                starts = [coder.starts(t, i) for t, i in zip(texts, ids)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
-                    ["doc_id", "ids", "starts"],
-                )
+        for part in text_parts(batches):
+            texts = utf8_values(part.column(1))
+            ids = [coder.encode(t.decode()) for t in texts]
+            starts = [coder.starts(t, i) for t, i in zip(texts, ids)]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
+                ["doc_id", "ids", "starts"],
+            )
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>")
@@ -188,7 +187,7 @@ def encoding_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = _coder(shared.value)
         numerals = [str(i) for i in range(len(coder.token_bytes))]
-        for batch in batches:
+        for batch in text_parts(batches):
             texts = utf8_values(batch.column(1))
             rows = []
             for text in texts:

@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,16 +105,25 @@ def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.
     return hashes, np.flatnonzero(data[starts] == TEXT_END[0])
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], at: int = 1) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, cut where the texts in column ``at`` come to about ``GROUP_BYTES``.
+
+    Python workers outlive their tasks, so memory that is free at the end is given back.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(sizes, dtype=np.int64) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+        for first, end in zip(cuts, cuts[1:]):
+            yield batch.slice(first, end - first)
+    pa.default_memory_pool().release_unused()
+
+
 def text_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[bytes]]]:
     """First column and texts (second column) of rows, in groups of about ``GROUP_BYTES``."""
-    for batch in batches:
-        texts = utf8_values(batch.column(1))
-        first = size = 0
-        for i, text in enumerate(texts, 1):
-            size += len(text)
-            if size >= GROUP_BYTES or i == len(texts):
-                yield batch.column(0).slice(first, i - first), texts[first:i]
-                first, size = i, 0
+    for part in text_parts(batches):
+        if len(part):
+            yield part.column(0), utf8_values(part.column(1))
 
 
 def hashed_windows(hashes: np.ndarray, width: int) -> np.ndarray:

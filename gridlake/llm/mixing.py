@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.llm.common import read_table, stored, utf8_values, words
+from gridlake.llm.common import read_table, stored, text_parts, utf8_values, words
 
 WEIGHTS = (3, 1, 2)
 BUDGET = 1.5
@@ -38,7 +38,7 @@ def text_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``, the number of words of the text (0 for a null one)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, 2):
             sizes = pa.array([len(t.split()) for t in utf8_values(batch.column(2))], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sizes], ["doc_id", "source", "size"])
 

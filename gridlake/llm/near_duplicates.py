@@ -139,10 +139,10 @@ def _links_within(rows: pa.Table, percent: int) -> pa.Table:
     band, low, high = (rows[c][0].as_py() for c in ("band", "low", "high"))
     bands = np.array(rows["bands"].to_pylist())
     marks = _registers(rows["registers"].combine_chunks())
-    sets = rows["shingles"].to_pylist()
-    sizes = np.array([len(s) for s in sets])
+    sets = rows["shingles"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
     starts = np.cumsum(sizes) - sizes
-    shingles, number = np.unique(np.concatenate([np.array(s, np.int64) for s in sets]), return_inverse=True)
+    shingles, number = np.unique(sets.flatten().to_numpy(), return_inverse=True)
     group = np.unique(component, return_inverse=True)[1]
     links = []
     for i in range(len(ids) - 1):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm import boosted_trees
-from gridlake.llm.common import id_remainder, read_table, utf8_values
+from gridlake.llm.common import id_remainder, read_table, text_parts, utf8_values
 
 FOLDS = 5  # labels of fold 0 are held out
 MAX_LABELLED = 20_000  # documents that the model is fitted on at most
@@ -68,7 +68,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) ->
     labelled = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             table = pa.array(_statistics_table(utf8_values(batch.column(1))).tolist(), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), table], ["doc_id", "quality", "stats"])
 
@@ -84,7 +84,7 @@ def score(docs: DataFrame, model: boosted_trees.BoostedTrees) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches):
             scores = shared.value.probabilities(_statistics_table(utf8_values(batch.column(1))))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -97,7 +97,7 @@ def keep_good(docs: DataFrame, model: boosted_trees.BoostedTrees, keep_from: flo
     at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_parts(batches, at):
             scores = shared.value.probabilities(_statistics_table(utf8_values(batch.column(at))))
             yield batch.filter(pa.array(scores >= keep_from))
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm.common import read_table, utf8_values
+from gridlake.llm.common import read_table, text_parts, utf8_values
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 WORD_START = b" "
@@ -110,7 +110,7 @@ def piece_counts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _counter(shared.value)
-        for batch in batches:
+        for batch in text_parts(batches):
             words = (text.split() for text in utf8_values(batch.column(1)))
             counts = [(len(w), sum(map(pieces.__getitem__, w))) for w in words]
             yield pa.RecordBatch.from_arrays(

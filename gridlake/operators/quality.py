@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,37 +69,8 @@ def feed_key_stats(df: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
     return whole.unionByName(keys, allowMissingColumns=True).groupBy(*by).agg(*(F.max(c).alias(c) for c in counts))
 
 
-def counted(df: DataFrame, observations: list | None, label: str, **conditions: Column) -> DataFrame:
-    """Counts rows (and rows meeting each condition) while the frame is computed.
-
-    When ``observations`` is a list, ``(label, Observation)`` is appended to it;
-    read it after the action that computes the frame.  No extra pass is made.
-    """
-    if observations is None:
-        return df
-    obs = Observation()
-    aggs = [F.count(F.lit(1)).alias("rows")] + [F.count_if(c).alias(k) for k, c in conditions.items()]
-    observations.append((label, obs))
-    return df.observe(obs, *aggs)
-
-
-def observation_values(obs: Observation, timeout: float = 30.0) -> dict:
-    """The metrics of an observation whose action has finished, or {} if none arrive in time.
-
-    Metrics are posted when the action ends; the timeout only guards against
-    a plan that never evaluated the observed frame.
-    """
-    box: dict = {}
-    waiter = threading.Thread(target=lambda: box.update(obs.get), daemon=True)
-    waiter.start()
-    waiter.join(timeout)
-    return dict(box)
-
-
-def observed_metrics(observations: list) -> dict[str, int]:
-    """Flattens ``counted`` observations into ``{label.metric: value}``."""
-    out = {}
-    for label, obs in observations:
-        for k, v in observation_values(obs).items():
-            out[f"{label}.{k}"] = int(v) if v is not None else 0
-    return out
+def count_failures(df: DataFrame, failed: dict[str, Column]) -> dict[str, int]:
+    """Rows that meet each condition, in one pass over the columns that the conditions read."""
+    if not failed:
+        return {}
+    return df.agg(*(F.count_if(condition).alias(name) for name, condition in failed.items())).first().asDict()

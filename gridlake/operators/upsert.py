@@ -1,29 +1,28 @@
 """The relational half of an upsert: which rows the new current state holds.
 
-Parquet tables have no MERGE, so an upsert is expressed as
-``source UNION ALL (target LEFT ANTI JOIN source keys)``.  Keys match
-null-safely (``<=>``), which Spark still plans as an equi-join, so the join can
-be a sort-merge or, when adaptive execution measures the source keys as small,
-a broadcast hash join.
+Parquet tables have no MERGE, so stored and new rows are put together and
+shuffled once by their keys, with NULL as a key value like any other; of each
+key the new row stays if there is one.  The batch is computed only once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+IS_NEW = "__is_new"
+
 
 class DuplicateKeyError(ValueError):
     """A batch holds a key more than once, so an upsert would be ambiguous."""
 
 
-def null_safe_key_match(left: str, right: str, keys: Sequence[str]):
-    return reduce(
-        lambda a, b: a & b, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys]
-    )
+def null_safe_key_match(left: str, right: str, keys: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in keys])
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,6 +30,24 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
+def marked_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``merge_by_key`` with ``IS_NEW``, which tells the source's rows from stored ones."""
+    columns = target.columns + [c for c in source.columns if c not in target.columns]
+    lacking = [c for c in target.columns if c not in source.columns]
+    rows = source.withColumn(IS_NEW, F.lit(True)).unionByName(
+        target.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
+    )
+    same_key = Window.partitionBy(*keys)
+    beside = {"__any_new": F.max(IS_NEW).over(same_key)}
+    if lacking:
+        stored = F.when(~F.col(IS_NEW), F.struct(*lacking))
+        beside["__stored"] = F.first(stored, ignorenulls=True).over(same_key)
+    kept = rows.withColumns(beside).where(F.col(IS_NEW) == F.col("__any_new"))
+    return kept.withColumns(
+        {c: F.when(F.col(IS_NEW), F.col("__stored")[c]).otherwise(F.col(c)) for c in lacking}
+    ).select(*columns, IS_NEW)
+
+
 def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """New state after upserting ``source`` into ``target`` by ``keys``.
 
@@ -39,19 +56,7 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     source lacks keep their stored values.  The result has the target's
     columns, in its order, followed by any columns only the source has.
     """
-    lacking = [c for c in target.columns if c not in source.columns]
-    if lacking:
-        stored = target.select(*keys, *lacking).alias("t")
-        source = source.alias("s").join(stored, null_safe_key_match("s", "t", keys), "left").select(
-            "s.*", *(F.col(f"t.{c}") for c in lacking)
-        )
-    src_keys = source.select(*keys).alias("s")
-    kept = target.alias("t").join(src_keys, null_safe_key_match("t", "s", keys), "left_anti")
-    columns = target.columns + [c for c in source.columns if c not in target.columns]
-    return (
-        source.unionByName(kept, allowMissingColumns=True)
-        .select(*columns)
-    )
+    return marked_merge(target, source, keys).drop(IS_NEW)
 
 
 def merge_if_newer(

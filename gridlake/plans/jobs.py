@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import specs
-from gridlake.operators.quality import check_landing_schema, observed_metrics
+from gridlake.operators.quality import check_landing_schema
 from gridlake.plans import layers
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake, LoadReport
@@ -130,19 +130,17 @@ def load_raw(
 def load_bronze_batch(lake: Lake, feed: specs.FeedSpec, raw: DataFrame, period: str) -> LoadReport:
     """One month of a feed into bronze: a month partition of distinct rows, or a key upsert.
 
-    The report counts the raw rows and those removed as repeats (``removed``).
+    The report counts the raw rows, those removed as repeats (``removed``) and
+    dates that failed to convert.
     """
-    observations: list = []
-    batch = layers.bronze_batch(feed, raw, observations)
+    batch = layers.bronze_batch(feed, raw)
     if feed.bronze_mode == "upsert":
-        report = lake.upsert(feed.utility, feed.bronze_table, batch, [feed.bronze_key])
+        report = lake.upsert(feed.utility, feed.bronze_table, batch, [feed.bronze_key], check_unique=False)
     else:
         year, month = period_parts(period)
         report = lake.replace_period(feed.utility, feed.bronze_table, batch, year, month, validate=False)
-    metrics = observed_metrics(observations)
-    report.metrics.update(metrics)
-    if "raw.rows" in metrics and report.rows_in >= 0:
-        report.metrics["removed"] = metrics["raw.rows"] - report.rows_in
+    raw_rows = raw.count()
+    report.metrics.update({"raw.rows": raw_rows, "removed": raw_rows - report.rows_in, **layers.failed_dates(feed, raw)})
     return report
 
 
@@ -158,23 +156,19 @@ def load_bronze(lake: Lake, utility: UtilitySpec, period: str) -> list[LoadRepor
 
 def load_silver_u1_circuits(lake: Lake, segments: DataFrame, ts: str) -> LoadReport:
     """Upserts utility 1 sections from a batch of bronze segments; counts ids dropped for a second colour."""
-    observations: list = []
-    circuits = layers.silver_u1_circuits(segments, ts, observations)
+    circuits = layers.silver_u1_circuits(segments, ts)
     report = lake.upsert("utility1", UTILITIES["utility1"].silver_circuits_table, circuits, ["circuit_id"],
                          check_unique=False)
-    metrics = observed_metrics(observations)
-    report.metrics.update(metrics)
-    if "groups.rows" in metrics and report.rows_in >= 0:
-        report.metrics["sections_dropped"] = metrics["groups.rows"] - report.rows_in
+    groups = segments.select(*layers.SEGMENT_GROUP).distinct().count()
+    report.metrics["sections_dropped"] = groups - report.rows_in
     return report
 
 
 def load_silver_u1_der(lake: Lake, installed: DataFrame, planned: DataFrame, ts: str) -> LoadReport:
     """Upserts utility 1 resources; counts text values that failed to convert to numbers."""
-    observations: list = []
-    der = layers.silver_u1_der(installed, planned, ts, observations)
+    der = layers.silver_u1_der(installed, planned, ts)
     report = lake.upsert("utility1", UTILITIES["utility1"].silver_der_table, der, ["project_id"], check_unique=False)
-    report.metrics.update(observed_metrics(observations))
+    report.metrics.update(layers.failed_amounts(installed, planned))
     return report
 
 

@@ -33,7 +33,7 @@ from gridlake.operators.conform import (
     tag_constant,
 )
 from gridlake.operators.dedup import current_state, dedup_rows, first_per_key, smallest_per_key
-from gridlake.operators.quality import counted
+from gridlake.operators.quality import count_failures
 from gridlake.specs import MONTH_COL, PERIOD_COL, TECHNOLOGY_COLUMNS, TS_COL, YEAR_COL, FeedSpec
 
 # -- raw ---------------------------------------------------------------------
@@ -70,13 +70,16 @@ def bronze_rows(feed: FeedSpec, raw: DataFrame) -> DataFrame:
     return df
 
 
-def bronze_batch(feed: FeedSpec, raw: DataFrame, observations: list | None = None) -> DataFrame:
-    """One month's bronze batch: renamed, then one row per key (or per distinct row).
+def failed_dates(feed: FeedSpec, raw: DataFrame) -> dict[str, int]:
+    """Raw values per date column that hold no date and become NULL in bronze."""
+    return count_failures(rename_columns(raw, feed.renames), {
+        f"failed_{c}": F.col(c).isNotNull() & parse_date_prefix(c).isNull() for c in feed.date_prefix_columns
+    })
 
-    With ``observations``, the raw rows are counted (label ``raw``) so that a
-    load can report how many rows de-duplication removed.
-    """
-    df = bronze_rows(feed, counted(raw, observations, "raw"))
+
+def bronze_batch(feed: FeedSpec, raw: DataFrame) -> DataFrame:
+    """One month's bronze batch: renamed, then one row per key (or per distinct row)."""
+    df = bronze_rows(feed, raw)
     if feed.bronze_mode == "upsert":
         return smallest_per_key(df, [feed.bronze_key])
     return dedup_rows(df)
@@ -146,14 +149,9 @@ def section_rows(groups: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return first_per_key(rows, [*by, "circuit_id"], section_tie_order())
 
 
-def silver_u1_circuits(bronze_circuits: DataFrame, ts: str, observations: list | None = None) -> DataFrame:
-    """Silver rows of utility 1 from one batch of bronze segments (or all months together).
-
-    With ``observations``, segment groups are counted (label ``groups``): the
-    groups minus the rows written are section ids dropped for a second colour.
-    """
-    groups = counted(segment_groups(bronze_circuits), observations, "groups")
-    rows = section_rows(groups).withColumn(TS_COL, F.lit(ts))
+def silver_u1_circuits(bronze_circuits: DataFrame, ts: str) -> DataFrame:
+    """Silver rows of utility 1 from one batch of bronze segments (or all months together)."""
+    rows = section_rows(segment_groups(bronze_circuits)).withColumn(TS_COL, F.lit(ts))
     return conform_schema(rows, schemas.ddl_schema(schemas.SILVER_CIRCUITS_DDL))
 
 
@@ -220,19 +218,15 @@ def u1_project_rows(bronze_installed: DataFrame, bronze_planned: DataFrame, keep
     return stack([installed.select(*cols), planned.select(*cols)])
 
 
-def silver_u1_der(
-    bronze_installed: DataFrame, bronze_planned: DataFrame, ts: str, observations: list | None = None
-) -> DataFrame:
-    """Utility 1 projects, one row each; a project in both feeds keeps only its installed row.
+def failed_amounts(bronze_installed: DataFrame, bronze_planned: DataFrame) -> dict[str, int]:
+    """Utility 1 text values per feed and column that are no numbers and become NULL in silver."""
+    return count_failures(
+        bronze_installed, {f"installed.failed_{c}": _failed(c) for c in ("name_plate_rating", *U1_AMOUNTS)}
+    ) | count_failures(bronze_planned, {"planned.failed_name_plate_rating": _failed("name_plate_rating")})
 
-    With ``observations``, text values that fail to convert to numbers are
-    counted per column (labels ``installed``, ``planned``).
-    """
-    bronze_installed = counted(
-        bronze_installed, observations, "installed",
-        **{f"failed_{c}": _failed(c) for c in ("name_plate_rating", *U1_AMOUNTS)},
-    )
-    bronze_planned = counted(bronze_planned, observations, "planned", failed_name_plate_rating=_failed("name_plate_rating"))
+
+def silver_u1_der(bronze_installed: DataFrame, bronze_planned: DataFrame, ts: str) -> DataFrame:
+    """Utility 1 projects, one row each; a project in both feeds keeps only its installed row."""
     one = first_per_key(u1_project_rows(bronze_installed, bronze_planned), ["project_id"], [F.col("__installed").desc()])
     return conform_schema(one.withColumn(TS_COL, F.lit(ts)), schemas.ddl_schema(schemas.SILVER_U1_DER_DDL))
 

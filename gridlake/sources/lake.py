@@ -33,8 +33,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions import month_from_period, year_from_period
-from gridlake.operators.quality import observation_values
-from gridlake.operators.upsert import DuplicateKeyError, merge_by_key
+from gridlake.operators.upsert import IS_NEW, DuplicateKeyError, duplicate_keys, marked_merge
 from gridlake.schemas import to_ddl
 from gridlake.specs import MONTH_COL, PARTITION_COLS, PERIOD_COL, YEAR_COL
 
@@ -201,9 +200,8 @@ class Lake:
         if rows == 0:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
         else:
-            written = Observation()
             view = f"gridlake_batch_{uuid.uuid4().hex}"
-            batch.select(*data_cols).observe(written, F.count(F.lit(1)).alias("n")).createOrReplaceTempView(view)
+            batch.select(*data_cols).createOrReplaceTempView(view)
             try:
                 self.spark.sql(
                     f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
@@ -211,7 +209,7 @@ class Lake:
                 )
             finally:
                 self.spark.catalog.dropTempView(view)
-            rows = observation_values(written).get("n", -1)
+            rows = self.read_period(namespace, table, year, month).count()
         return self._report(LoadReport(f"{table}/{year}-{month}", rows, -1, rows))
 
     def drop_period(self, namespace: str, table: str, year: str, month: str) -> None:
@@ -262,42 +260,32 @@ class Lake:
         """Upserts ``batch`` by ``keys`` (NULL-safe); rejects a batch repeating a key.
 
         ``check_unique=False`` skips the duplicate check for batches whose keys
-        are unique by construction (a group-by or a one-row-per-key filter);
-        ``rows_in`` is then reported only for a first load.  The new state is written as a new version and the table's view is then
+        are unique by construction (a group-by or a one-row-per-key filter).
+        The new state is written as a new version and the table's view is then
         repointed, so a failure at any point leaves the previous state readable.
         """
-        obs_in, obs_after = Observation(), Observation()
-        rows_in = -1
-        if not check_unique:
-            batch = batch.observe(obs_in, F.count(F.lit(1)).alias("n"))
-        else:
-            stats = (
-                batch.select(*keys).groupBy(*keys).count()
-                .agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
-                .first()
-            )
-            rows_in = stats["rows"] or 0
-            if (stats["most"] or 0) > 1:
-                raise DuplicateKeyError(f"batch for {table} repeats a key, {stats['most']} times at most")
+        if check_unique:
+            most = duplicate_keys(batch, keys).agg(F.max("rows")).first()[0]
+            if most:
+                raise DuplicateKeyError(f"batch for {table} repeats a key, {most} times at most")
         if self.exists(namespace, table):
             target = self.read(namespace, table)
             before = target.count()
-            new = merge_by_key(target, batch, keys)
+            new = marked_merge(target, batch, keys)
         else:
             before = 0
-            new = batch
-        self._write_version(namespace, table, new.observe(obs_after, F.count(F.lit(1)).alias("n")))
-        after = observation_values(obs_after).get("n", -1)
-        if not check_unique:
-            rows_in = observation_values(obs_in).get("n", -1)
-        return self._report(LoadReport(table, rows_in, before, after))
+            new = batch.withColumn(IS_NEW, F.lit(True))
+        # Counted at the root of the written plan, which no optimisation leaves out.
+        counts = Observation()
+        counted = new.observe(counts, F.count(F.lit(1)).alias("after"), F.count_if(IS_NEW).alias("new"))
+        self._write_version(namespace, table, counted.drop(IS_NEW))
+        return self._report(LoadReport(table, counts.get["new"], before, counts.get["after"]))
 
     def publish(self, namespace: str, table: str, df: DataFrame) -> LoadReport:
         """Replaces a whole table; readers see the old or the new copy, never a half-written one."""
         before = self.read(namespace, table).count() if self.exists(namespace, table) else 0
-        obs = Observation()
-        self._write_version(namespace, table, df.observe(obs, F.count(F.lit(1)).alias("n")))
-        n = observation_values(obs).get("n", -1)
+        self._write_version(namespace, table, df)
+        n = self.read(namespace, table).count()
         return self._report(LoadReport(table, n, before, n))
 
     # -- load log -------------------------------------------------------------------

@@ -36,6 +36,7 @@ def read_feed_csv(
     schema: T.StructType,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss",
     set_aside: bool = False,
+    line_breaks: bool = True,
 ):
     """Reads delivered CSV files with a header and a declared schema, never inferring types.
 
@@ -45,13 +46,16 @@ def read_feed_csv(
     read fails on it; with ``set_aside=True`` the result is ``(good,
     malformed)`` and such lines go to ``malformed`` with the raw text in
     ``_corrupt_record`` (count them with ``count_malformed``).
+
+    Quoted fields may hold line breaks, so each file is read by one task.  Give
+    ``line_breaks=False`` for a feed without them: large files are then split.
     """
     fields = schema.fields + ([T.StructField(CORRUPT_COL, T.StringType(), True)] if set_aside else [])
     reader = (
         spark.read.schema(T.StructType(fields))
         .option("header", True)
         .option("enforceSchema", False)
-        .option("multiLine", True)
+        .option("multiLine", line_breaks)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')

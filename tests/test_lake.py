@@ -106,6 +106,35 @@ def test_refresh_logs_load_counts(spark, data_dir):
         jobs.refresh_utility_period(spark, lake, landing, "utility3", "2024-09", "t1")
 
 
+def test_upsert_counts_every_batch(spark):
+    lake = Lake.fresh(spark, "t")
+    counts = []
+    for keys in ([1, 2], [], [2, None, 3]):
+        batch = spark.createDataFrame([(k, "a") for k in keys], "k int, v string").distinct()
+        report = lake.upsert("u", "t", batch, ["k"], check_unique=False)
+        counts.append((report.rows_in, report.rows_before, report.rows_after))
+    assert counts == [(2, 0, 2), (0, 2, 2), (3, 2, 4)]
+
+
+def test_upsert_computes_its_batch_once(spark):
+    from gridlake.operators.upsert import merge_by_key
+
+    stored = spark.range(5).selectExpr("id AS k", "'old' AS v")
+    batch = spark.range(3, 8).groupBy("id").count().selectExpr("id AS k", "string(count) AS v")
+    plan = merge_by_key(stored, batch, ["k"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Join" not in plan
+
+
+def test_bronze_load_counts_dates_that_do_not_convert(spark):
+    from gridlake import specs
+    from gridlake.plans import layers
+
+    feed = next(f for u in specs.UTILITIES.values() for f in u.feeds if f.date_prefix_columns)
+    column = feed.date_prefix_columns[0]
+    raw = spark.createDataFrame([("2024/05/01 00:00:00",), ("soon",), (None,)], f"{column} string")
+    assert layers.failed_dates(feed, raw) == {f"failed_{column}": 1}
+
+
 def test_csv_reader_sets_malformed_lines_aside(spark, tmp_path):
     from gridlake.schemas import ddl_schema
     from gridlake.sources.landing import count_malformed, read_feed_csv
@@ -118,3 +147,20 @@ def test_csv_reader_sets_malformed_lines_aside(spark, tmp_path):
     assert count_malformed(bad) == 2
     with pytest.raises(Exception):
         read_feed_csv(spark, str(tmp_path), schema).collect()
+
+
+def test_csv_files_without_line_breaks_are_split(spark, tmp_path):
+    from gridlake.schemas import ddl_schema
+    from gridlake.sources.landing import read_feed_csv
+
+    (tmp_path / "feed.csv").write_text("k,v\n" + "".join(f"{i},row {i}\n" for i in range(20_000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        whole, split = (
+            read_feed_csv(spark, str(tmp_path), ddl_schema("k int, v string"), line_breaks=b) for b in (True, False)
+        )
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert whole.exceptAll(split).isEmpty() and split.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

@@ -3,7 +3,7 @@
 A row is set aside for the first reason that applies:
 
 - ``period``: its delivery period is no month, so no monthly load takes it;
-- ``no_key``: its feed has a key, and the row has none;
+- ``no_key``: bronze keeps one row per key of its feed, and the row has none;
 - ``conflict``: bronze keeps another row of the same key and month.
 
 Equal rows are one row with its number of ``copies``.
@@ -51,7 +51,7 @@ def rejected_rows(feed: FeedSpec, landing: DataFrame) -> DataFrame:
     """
     rows = landing.groupBy(*landing.columns).agg(F.count(F.lit(1)).alias("copies"))
     reason = F.when(~is_month(), "period")
-    if feed.key is None:
+    if feed.bronze_mode != "upsert":  # bronze keeps every distinct row
         return rows.withColumn("reason", reason).where("reason IS NOT NULL")
     reason = reason.when(F.col(feed.key).isNull(), "no_key")
     marked = rows.withColumn("reason", reason)
@@ -90,7 +90,7 @@ def quarantine_rejected_rows(spark: SparkSession, landing_dir: str) -> DataFrame
     return stack([
         table.select(
             F.lit(feed.name).alias("table_name"), PERIOD_COL, RECEIVED_COL,
-            (F.col(feed.key) if feed.key else F.lit(None)).cast("string").alias("key_text"), "reason", "copies",
+            (F.col(feed.key) if feed.bronze_mode == "upsert" else F.lit(None)).cast("string").alias("key_text"), "reason", "copies",
         )
         for feed, table in zip(FEEDS, tables)
     ])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from gridlake.plans import quarantine
 from gridlake.sources.lake import Lake
 from gridlake.sources.landing import read_feed
-from gridlake.specs import FEEDS, U2_CIRCUITS
+from gridlake.specs import FEEDS, U1_CIRCUITS, U2_CIRCUITS
 
 SCHEMA = "Master_CDF string, color string, hca_refresh_date string, delivery_period string"
 
@@ -44,7 +44,7 @@ def test_kept_and_rejected_rows_are_all_rows(spark, data_dir):
     for feed in FEEDS:
         rows = read_feed(spark, folder, feed.name)
         usable = rows.where(quarantine.is_month())
-        if feed.key:
+        if feed.name != U1_CIRCUITS.name:
             usable = usable.where(F.col(feed.key).isNotNull())
             usable = usable.join(quarantine.bronze_choice(feed, usable.distinct()).select(
                 F.struct(*rows.columns).alias("kept")), F.struct(*(F.col(c) for c in rows.columns)).eqNullSafe(F.col("kept")))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from gridlake.llm.common import hashed_windows, id_remainder, mixed, read_table, stored, text_groups, word_hashes
 
 LEVEL_BASE = 2.0  # ratio of the counts of neighbouring levels
-LEAST_PAIRS = 2  # pairs found less often are as good as unseen to the model
 LEVELS = 62
 PROBES = 4
 BITS_PER_ENTRY = 12
@@ -174,7 +173,7 @@ def _sum_slices(counted: DataFrame, slices: int) -> DataFrame:
                 held.setdefault((number, width), []).append(part)
         for number in sorted({n for n, _ in held}):
             words, pairs = (_summed(held.pop((number, width), [])) for width in (1, 2))
-            both = [np.concatenate(x) for x in zip(words, [x[pairs[1] >= LEAST_PAIRS] for x in pairs])]
+            both = [np.concatenate(x) for x in zip(words, pairs)]
             part = filter_part(*both, MAX_FILTER_BITS // slices)
             row = (number, part.tobytes(), words[0].tobytes(), words[1].tobytes(), int(words[1].sum()), len(words[0]))
             types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]

@@ -146,3 +146,11 @@ def test_language_model_accepts_odd_rows(spark, documents):
     docs = documents(ODD_ROWS)
     assert bloom_language_model.score(docs, *bloom_language_model.fit(docs)).count() == len(ODD_ROWS)
     assert bloom_language_model.score(docs, *bloom_language_model.fit(documents([]))).count() == len(ODD_ROWS)
+
+
+def test_language_model_knows_word_pairs_found_once(spark, documents):
+    texts = ["the cat sat on the mat"] * 50 + ["a cat mat a"]
+    fitted = bloom_language_model.fit(documents([(i, t, "a") for i, t in enumerate(texts)]))
+    probes = documents([(1, "new cat mat new", "a"), (2, "new mat cat new", "a")])
+    scores = {r.doc_id: r.score for r in bloom_language_model.score(probes, *fitted).collect()}
+    assert scores[1] > scores[2] + 1e-6

@@ -2,8 +2,10 @@
 
 Counts of words and word pairs are put on a logarithmic scale, and an n-gram of
 level j is entered in the filter once for each level from 1 to j.  Asking for
-level after level until one is missing gives the level back.  The filter is
-small enough to be sent to every executor, where it scores whole texts.
+level after level until one is missing gives the level back.  The filter grows
+with the n-grams, at a fixed number of bits for each entry.  It is sent to every
+executor in groups of slices of bounded size; the levels that all groups find in
+a text then score it as a whole.
 
 Counting is spread by hash: each task counts its own texts, and slices of the
 hash space are then summed and turned into their part of the filter side by
@@ -13,25 +15,37 @@ that the model can be held against.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm.common import hashed_windows, id_remainder, mixed, read_table, stored, text_groups, word_hashes
+from gridlake.llm.common import (
+    hashed_windows,
+    id_remainder,
+    mixed,
+    read_table,
+    stored,
+    text_groups,
+    text_parts,
+    utf8_values,
+    word_hashes,
+)
 
 LEVEL_BASE = 2.0  # ratio of the counts of neighbouring levels
 LEVELS = 62
 PROBES = 4
 BITS_PER_ENTRY = 12
-MAX_FILTER_BITS = 2**32  # 512 MB; a fuller filter has more false positives but loses nothing
+SENT_AT_ONCE = 2**28  # bytes of the filter, give or take a slice
 SHARES = (0.0, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.85, 0.95)  # how far pairs can be trusted
 COUNTED_AT_ONCE = 4_000_000
 FREQUENT = 2**21  # words at least this rare a share of all tokens are sent to every executor
 FOLDS, HELD_OUT = 7, 2
+Measure = Callable[[pa.Array, np.ndarray, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
@@ -54,10 +68,10 @@ def _position(a: np.ndarray, b: np.ndarray, probe: int, bits: np.ndarray | np.ui
     return (((a + b * np.uint64(probe)) >> np.uint64(32)) * bits) >> np.uint64(32)
 
 
-def filter_part(keys: np.ndarray, counts: np.ndarray, max_bits: int) -> np.ndarray:
+def filter_part(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The Bloom filter bytes for n-grams of one slice of the hash space."""
     levels = _level(counts)
-    bits = max(64, min(max_bits, BITS_PER_ENTRY * int(levels.sum())) // 8 * 8)
+    bits = max(64, BITS_PER_ENTRY * int(levels.sum()) // 8 * 8)
     flags = np.zeros(bits, bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         a, b = _seeds(keys[levels >= level], level)
@@ -67,15 +81,14 @@ def filter_part(keys: np.ndarray, counts: np.ndarray, max_bits: int) -> np.ndarr
 
 
 @dataclass
-class LanguageModel:
-    """The filter, as the parts of all slices one after the other, and what smoothing needs."""
+class FilterGroup:
+    """The filter parts of neighbouring slices, one after the other."""
 
     data: np.ndarray
     starts: np.ndarray  # first byte of each slice's part
     bits: np.ndarray
-    tokens: int
-    types: int
-    shares: np.ndarray  # by level of the word before: how far its pairs are trusted
+    first: int  # number of the first slice
+    slices: int  # of the whole filter
 
     def _held(self, a: np.ndarray, b: np.ndarray, probe: int, start: np.ndarray, bits: np.ndarray) -> np.ndarray:
         at = _position(a, b, probe, bits)
@@ -83,9 +96,10 @@ class LanguageModel:
         return (byte << (at & np.uint64(7)).astype(np.uint8)) & 128 != 0
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
-        """Levels of the counts of different n-grams, by repeated membership probes."""
+        """Levels of the counts of n-grams of these slices, by repeated membership probes."""
+        keys, inverse = np.unique(keys, return_inverse=True)
         levels = np.zeros(len(keys), np.int64)
-        part = slice_of(keys, len(self.bits))
+        part = slice_of(keys, self.slices) - self.first
         alive, start, bits, level = np.arange(len(keys)), self.starts[part], self.bits[part].astype(np.uint64), 1
         while len(alive) and level < LEVELS:
             a, b = _seeds(keys[alive], level)
@@ -95,34 +109,58 @@ class LanguageModel:
             alive, start, bits = alive[held], start[held], bits[held]
             levels[alive] = level
             level += 1
-        return levels
+        return levels[inverse]
+
+
+@dataclass
+class LanguageModel:
+    """How the filter is cut, and what smoothing needs."""
 
-    def estimates(self, tokens: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token after the first: its frequency, its share after the one before, and that one's level.
+    bits: np.ndarray  # size of each slice's part
+    groups: np.ndarray  # first slice of each group
+    tokens: int
+    types: int
+    shares: np.ndarray  # by level of the word before: how far its pairs are trusted
+
+    def estimates(self, levels: np.ndarray, own: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of whole texts: its frequency, its share after the one before, and that one's level.
 
-        ``own`` is 1 if the tokens are among those counted; each is then judged
-        by the others.
+        ``levels`` are those of ``_grams``.  ``own`` is 1 if the tokens are among
+        those counted; each is then judged by the others.
         """
-        counts = _level_counts()
-        words, pairs = (
-            np.maximum(counts[self.levels(unique)] - own, 0)[inverse]
-            for unique, inverse in (np.unique(x, return_inverse=True) for x in (tokens, hashed_windows(tokens, 2)))
-        )
-        before = np.maximum(words[:-1], pairs)
+        words, pairs = np.maximum(_level_counts()[levels] - own, 0).reshape(-1, 2).T
+        before = np.maximum(np.roll(words, 1), pairs)  # an end mark stands before the first token, as at the end
         level = np.where(before > 0, _level(np.maximum(before, 1)), 0)
-        return (words[1:] + 1) / (self.tokens + self.types + 1), pairs / np.maximum(before, 1), level
+        return (words + 1) / (self.tokens + self.types + 1), pairs / np.maximum(before, 1), level
 
-    def log10(self, tokens: np.ndarray) -> np.ndarray:
+    def log10(self, levels: np.ndarray) -> np.ndarray:
         """Log10 probability of each token after the one before it."""
-        alone, after, level = self.estimates(tokens)
+        alone, after, level = self.estimates(levels)
         share = self.shares[level]
         return np.log10(share * after + (1 - share) * alone)
 
+    def group_of(self, keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.groups, slice_of(keys, len(self.bits)), "right") - 1
+
+    def joined(self, keys: np.ndarray, found: list[list[bytes]]) -> np.ndarray:
+        """The levels of ``keys`` from those that each group found, text by text."""
+        group = self.group_of(keys)
+        levels = np.zeros(len(keys), np.uint8)
+        for number, parts in enumerate(zip(*found)):
+            levels[group == number] = np.frombuffer(b"".join(parts), np.uint8)
+        return levels
+
 
 def slice_of(keys: np.ndarray, slices: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)).astype(np.int64)
 
 
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each token and of its pair with the one before, in turns; the tokens; where each text starts and ends."""
+    tokens, ends = word_hashes(texts)
+    return np.stack((tokens[1:], hashed_windows(tokens, 2)), 1).ravel(), tokens[1:], ends
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     keys, counts = (np.concatenate(x) for x in zip(*parts, (np.zeros(0, np.uint64), np.zeros(0, np.uint32))))
     if not len(keys):
@@ -174,7 +212,7 @@ def _sum_slices(counted: DataFrame, slices: int) -> DataFrame:
         for number in sorted({n for n, _ in held}):
             words, pairs = (_summed(held.pop((number, width), [])) for width in (1, 2))
             both = [np.concatenate(x) for x in zip(words, pairs)]
-            part = filter_part(*both, MAX_FILTER_BITS // slices)
+            part = filter_part(*both)
             row = (number, part.tobytes(), words[0].tobytes(), words[1].tobytes(), int(words[1].sum()), len(words[0]))
             types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
             names = ["slice", "filter", "words", "counts", "tokens", "types"]
@@ -185,45 +223,99 @@ def _sum_slices(counted: DataFrame, slices: int) -> DataFrame:
     )
 
 
-def _trust(docs: DataFrame, model: LanguageModel) -> np.ndarray:
+def _group(filters: DataFrame, model: LanguageModel, number: int) -> FilterGroup:
+    first, end = [*model.groups.tolist(), len(model.bits)][number : number + 2]
+    bits = model.bits[first:end]
+    ends = np.cumsum(bits // 8)
+    starts, data = ends - bits // 8, np.zeros(ends[-1], np.uint8)
+    for row in filters.where(F.col("slice").between(first, end - 1)).toLocalIterator():  # about SENT_AT_ONCE
+        part = np.frombuffer(row.filter, np.uint8)
+        data[starts[row.slice - first] :][: len(part)] = part
+    return FilterGroup(data, starts, bits, first, len(model.bits))
+
+
+def _measured(docs: DataFrame, model: LanguageModel, filters: DataFrame, measure: Measure, schema: str) -> DataFrame:
+    """What ``measure`` makes of groups of texts: of their ids, tokens, ends and levels.
+
+    A filter of one group is probed where the texts are measured.  Otherwise
+    each group finds its part of the levels in a pass of its own.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    context = docs.sparkSession.sparkContext
+    if len(model.groups) == 1:
+        whole = context.broadcast(_group(filters, model, 0))
+
+        def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for ids, texts in text_groups(batches):
+                keys, tokens, ends = _grams(texts)
+                yield measure(ids, tokens, ends, whole.value.levels(keys))
+
+        return docs.mapInArrow(probe_all, schema)
+
+    def probe(number: int) -> DataFrame:
+        shared = context.broadcast(_group(filters, model, number))
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, texts in text_groups(batches):
+                keys, _, ends = _grams(texts)
+                own = np.flatnonzero(model.group_of(keys) == number)
+                levels = shared.value.levels(keys[own]).astype(np.uint8)
+                cuts = np.searchsorted(own, 2 * ends)
+                found = [levels[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+                yield pa.RecordBatch.from_arrays([rows, pa.array(found, pa.binary())], ["row", "levels"])
+
+        found = rows.select("row", "text").mapInArrow(find, "row long, levels binary")
+        found = stored(found.withColumn("group", F.lit(number)), "text-levels")
+        shared.destroy()  # room for the next group
+        return found
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in filter(len, text_parts(batches)):
+            keys, tokens, ends = _grams(utf8_values(part.column(1)))
+            yield measure(part.column(0), tokens, ends, model.joined(keys, part.column(2).to_pylist()))
+
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "probed-texts")
+    found = reduce(DataFrame.unionByName, map(probe, range(len(model.groups)))).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("group", "levels")))["levels"].alias("found")
+    )
+    return rows.join(found, "row").select("doc_id", "text", "found").mapInArrow(join, schema)
+
+
+def _trust(docs: DataFrame, model: LanguageModel, filters: DataFrame) -> np.ndarray:
     """For each level of the word before, the share that makes the counted texts likeliest.
 
     Every token is left out of the counts that judge it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((LEVELS + 1, len(SHARES)))
-        for _, texts in text_groups(batches):
-            alone, after, level = shared.value.estimates(word_hashes(texts)[0], own=1)
-            for i, share in enumerate(SHARES):
-                sums[:, i] += np.bincount(level, np.log10(share * after + (1 - share) * alone), LEVELS + 1)
-        levels = np.flatnonzero(sums.any(1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(levels, pa.int32()), pa.array(sums[levels].tolist(), pa.list_(pa.float64()))], ["level", "sums"]
+    def compare(ids: pa.Array, tokens: np.ndarray, ends: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+        alone, after, level = model.estimates(levels, own=1)
+        sums = np.stack([
+            np.bincount(level, np.log10(share * after + (1 - share) * alone), LEVELS + 1) for share in SHARES
+        ], 1)
+        found = np.flatnonzero(sums.any(1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int32()), pa.array(sums[found].tolist(), pa.list_(pa.float64()))], ["level", "sums"]
         )
 
     columns = [F.sum(F.col("sums")[i]) for i in range(len(SHARES))]
-    rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compare, "level int, sums array<double>").groupBy("level").agg(*columns)
+    rows = _measured(docs, model, filters, compare, "level int, sums array<double>").groupBy("level").agg(*columns)
     shares = np.zeros(LEVELS + 1)
     for level, *sums in rows.collect():  # one row per level
         shares[level] = SHARES[int(np.argmax(sums))] if level else 0.0
     return shares
 
 
-def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model of all texts of ``docs``, and the exact count ``n`` of each word's ``hash``."""
+def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame, DataFrame]:
+    """The model of all texts of ``docs``, its filter by slice, and the exact count ``n`` of each word's ``hash``."""
     slices = 8 * max(4, docs.rdd.getNumPartitions())
     parts = stored(_sum_slices(_count(docs, slices), slices), "language-model")
-    data, bits = [np.zeros(8, np.uint8)] * slices, np.full(slices, 64)
-    for row in parts.select("slice", "filter").toLocalIterator():  # MAX_FILTER_BITS at most
-        data[row.slice] = np.frombuffer(bytes(row.filter), np.uint8)
-        bits[row.slice] = 8 * len(data[row.slice])
+    filters, bits = parts.select("slice", "filter"), np.full(slices, 64)
+    for number, size in filters.select("slice", F.octet_length("filter")).collect():  # one row per slice
+        bits[number] = 8 * size
+    groups = np.flatnonzero(np.diff(np.cumsum(bits // 8) // SENT_AT_ONCE, prepend=-1))
     totals = parts.agg(F.sum("tokens"), F.sum("types")).first()
-    starts = np.concatenate(([0], np.cumsum(bits[:-1] // 8)))
-    model = LanguageModel(np.concatenate(data), starts, bits, totals[0] or 0, totals[1] or 0,
-                          np.zeros(LEVELS + 1))
-    model.shares = _trust(docs, model)
+    model = LanguageModel(bits, groups, totals[0] or 0, totals[1] or 0, np.zeros(LEVELS + 1))
+    model.shares = _trust(docs, model, filters)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,10 +324,10 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
                     [pa.array(np.frombuffer(x, np.int64)) for x in (words, counts)], ["hash", "n"]
                 )
 
-    return model, parts.select("words", "counts").mapInArrow(unpack, "hash long, n long")
+    return model, filters, parts.select("words", "counts").mapInArrow(unpack, "hash long, n long")
 
 
-def score(docs: DataFrame, model: LanguageModel, word_counts: DataFrame) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, filters: DataFrame, word_counts: DataFrame) -> DataFrame:
     """Scores of each row's whole text; a null text is an empty one and has an end mark only.
 
     ``score`` is the model's log10 probability of the text.  ``base_score`` is
@@ -246,31 +338,27 @@ def score(docs: DataFrame, model: LanguageModel, word_counts: DataFrame) -> Data
     frequent = word_counts.where(F.col("n") * FREQUENT >= model.tokens).toArrow()
     keys = frequent["hash"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    session = docs.sparkSession
-    shared = session.sparkContext.broadcast((model, keys[order], frequent["n"].to_numpy()[order]))
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, known, counts = shared.value
-
-        for ids, texts in text_groups(batches):
-            tokens, ends = word_hashes(texts)
-            logs, words = model.log10(tokens), tokens[1:]
-            starts, sizes = ends[:-1], np.diff(ends)
-            at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
-            found = known[at] == words if len(known) else np.zeros(len(words), bool)
-            base = np.where(found, np.log10(counts[at] + 1.0), 0.0) if len(known) else np.zeros(len(words))
-            left = np.add.reduceat(~found, starts, dtype=np.int64)
-            rare = pa.ListArray.from_arrays(
-                pa.array(np.concatenate(([0], np.cumsum(left))), pa.int32()), pa.array(words[~found].view(np.int64))
-            )
-            yield pa.RecordBatch.from_arrays([
-                ids, pa.array(sizes, pa.int64()), pa.array(sizes - left, pa.int64()),
-                pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(logs, starts)), rare,
-            ], ["doc_id", "n_tokens", "known", "base", "score", "rare"])
+    shared = docs.sparkSession.sparkContext.broadcast((keys[order], frequent["n"].to_numpy()[order]))
+
+    def measure(ids: pa.Array, words: np.ndarray, ends: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
+        known, counts = shared.value
+        starts, sizes = ends[:-1], np.diff(ends)
+        at = np.minimum(np.searchsorted(known, words), max(0, len(known) - 1))
+        found = known[at] == words if len(known) else np.zeros(len(words), bool)
+        base = np.where(found, np.log10(counts[at] + 1.0), 0.0) if len(known) else np.zeros(len(words))
+        left = np.add.reduceat(~found, starts, dtype=np.int64)
+        rare = pa.ListArray.from_arrays(
+            pa.array(np.concatenate(([0], np.cumsum(left))), pa.int32()), pa.array(words[~found].view(np.int64))
+        )
+        return pa.RecordBatch.from_arrays([
+            ids, pa.array(sizes, pa.int64()), pa.array(sizes - left, pa.int64()),
+            pa.array(np.add.reduceat(base, starts)), pa.array(np.add.reduceat(model.log10(levels), starts)), rare,
+        ], ["doc_id", "n_tokens", "known", "base", "score", "rare"])
 
     measured = stored(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            measure, "doc_id long, n_tokens long, known long, base double, score double, rare array<long>"
+        _measured(
+            docs, model, filters, measure,
+            "doc_id long, n_tokens long, known long, base double, score double, rare array<long>",
         ).withColumn("row", F.monotonically_increasing_id()),
         "text-scores",
     )

@@ -154,3 +154,21 @@ def test_language_model_knows_word_pairs_found_once(spark, documents):
     probes = documents([(1, "new cat mat new", "a"), (2, "new mat cat new", "a")])
     scores = {r.doc_id: r.score for r in bloom_language_model.score(probes, *fitted).collect()}
     assert scores[1] > scores[2] + 1e-6
+
+
+def test_language_model_scores_alike_when_its_filter_is_sent_in_groups(spark, documents, monkeypatch):
+    made = random.Random(3)
+    texts = [" ".join(f"w{int(made.paretovariate(0.7))}" for _ in range(200)) for _ in range(60)]
+    docs = documents(ODD_ROWS + [(100 + i, t, "a") for i, t in enumerate(texts)])
+    whole = sorted_rows(bloom_language_model.score(docs, *bloom_language_model.fit(docs)))
+    monkeypatch.setattr(bloom_language_model, "SENT_AT_ONCE", 1_500)
+    fitted = bloom_language_model.fit(docs)
+    assert len(fitted[0].groups) > 2
+    for one, other in zip(whole, sorted_rows(bloom_language_model.score(docs, *fitted)), strict=True):
+        assert one[:-2] == other[:-2] and np.allclose(one[-2:], other[-2:], rtol=1e-9)
+
+
+def test_language_model_filter_grows_with_its_entries():
+    keys = np.random.default_rng(5).integers(0, 2**63, 200_000).astype(np.uint64)
+    sizes = [len(bloom_language_model.filter_part(keys[:n], np.ones(n, np.int64))) for n in (2_000, 200_000)]
+    assert sizes[1] == 100 * sizes[0]

@@ -3,16 +3,15 @@
 Texts are ordered by their hash and gathered in ``BINS`` bins, so all copies of
 a text lie in one bin.  Bins are the ordered atomic groups of a minimax
 contiguous partition: a binary search finds the smallest shard capacity for
-which filling shards greedily needs no more than the wanted number, and the
-bins are cut where that filling ends each shard.  Only the size of each bin,
-a fixed number of integers, reaches the driver.
+which filling shards greedily needs no more than the wanted number.  A second
+one finds the largest size that every shard can have at least under that
+capacity, so that a large group of equal texts does not leave other shards
+empty.  Only the size of each bin, a fixed number of integers, reaches the driver.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from itertools import accumulate
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,36 +24,64 @@ CELLS = 1_024  # parts of a shard whose rows are numbered side by side
 
 
 def cut_points(sizes: list[int], parts: int) -> list[int]:
-    """Ends of ``parts`` contiguous runs of ``sizes`` whose largest sum is as small as it can be.
+    """Ends of ``parts`` contiguous runs of ``sizes``; the last end is ``len(sizes)``.
 
-    A run may be empty, and the last end is ``len(sizes)``.
+    The largest sum of a run is as small as it can be, and under that the
+    smallest is as large as it can be.  Runs are empty only where there are
+    fewer sizes above 0 than runs; these come last.
     """
-    totals = [0, *accumulate(sizes)]
+    used = min(parts, int(np.count_nonzero(sizes)))
+    totals = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
-    def filled(capacity: int) -> list[int]:
-        ends = [0]
-        for _ in range(parts):
-            ends.append(bisect_right(totals, totals[ends[-1]] + capacity) - 1)
-        return ends[1:]
+    def fits(capacity: int) -> bool:
+        end = 0
+        for _ in range(used):
+            end = np.searchsorted(totals, totals[end] + capacity, "right") - 1
+        return end == len(sizes)
 
-    low, high = max(sizes, default=0), totals[-1]
+    low, high = max(sizes, default=0), int(totals[-1])
     while low < high:
         middle = (low + high) // 2
-        if filled(middle)[-1] == len(sizes):
+        if fits(middle):
             high = middle
         else:
             low = middle + 1
-    return filled(low)
+    first = np.searchsorted(totals, totals - low)  # for each end of a run, where it can start at the earliest
+
+    def reached(least: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Where 0, 1, ... runs of at least this sum can end, and the end of the possible starts for each end."""
+        last = np.maximum(first, np.searchsorted(totals, totals - least, "right"))
+        ends = [np.arange(len(totals)) == 0]
+        for _ in range(used):
+            before = np.concatenate(([0], np.cumsum(ends[-1])))
+            ends.append(before[last] > before[first])
+        return ends, last
+
+    least, most = min(1, used), int(totals[-1]) // max(1, used)
+    while least < most:
+        middle = (least + most + 1) // 2
+        if reached(middle)[0][-1][-1]:
+            least = middle
+        else:
+            most = middle - 1
+    ends, last = reached(least)
+    cuts = [len(sizes)]
+    for left in range(used - 1, 0, -1):
+        end = cuts[-1]
+        starts = first[end] + np.flatnonzero(ends[left][first[end] : last[end]])
+        cuts.append(int(starts[np.argmin(np.abs(totals[starts] - totals[end] * left / (left + 1)))]))
+    return cuts[::-1] + [len(sizes)] * (parts - len(cuts))
 
 
 def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for each row.
 
     A null text counts as an empty one.  Shards differ in bytes by about one
-    bin: a 65,536th of the corpus, or the largest group of equal texts where
-    that is more.  Slots number each shard's rows from 0 without a gap, in an
-    order that depends on ids and texts only; rows repeated in full are
-    interchangeable.  Other columns are not read.
+    bin, a 65,536th of the corpus.  A group of equal texts larger than an even
+    share has a shard of its size, and the others share the rest about evenly.
+    Slots number each shard's rows from 0 without a gap, in an order that
+    depends on ids and texts only; rows repeated in full are interchangeable.
+    Other columns are not read.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(

@@ -44,6 +44,15 @@ def test_cut_points_are_the_best_contiguous_partition():
         assert end == 7 and max(sum(sizes[:a]), sum(sizes[a:b]), sum(sizes[b:])) == best
 
 
+def test_a_large_group_leaves_no_part_empty():
+    for before in (0, 77, 200):
+        sizes = [1] * before + [100] + [1] * (200 - before)
+        ends = sharding.cut_points(sizes, 24)
+        sums = [sum(sizes[a:b]) for a, b in zip([0, *ends], ends)]
+        assert len(sums) == 24 and sum(sums) == 300 and max(sums) == 100 and min(sums) >= 8
+    assert sharding.cut_points([0, 5, 0, 1], 4)[1:] == [4, 4, 4]
+
+
 def test_shards_number_rows_without_gaps_and_keep_copies_together(spark, documents):
     rows = ODD_ROWS + [(100 + i, f"text {i % 90}", "a") for i in range(300)]
     placed = sharding.shard(documents(rows), 5).collect()

@@ -15,7 +15,6 @@ its neighbours.
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -24,8 +23,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -74,6 +75,21 @@ def all_merges(ranks: dict[bytes, int]) -> list[tuple[bytes, bytes]]:
     ]
 
 
+def read_ranks(vocabulary: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in vocabulary.splitlines())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+@lru_cache(maxsize=2)
+def token_table(vocabulary: bytes) -> list[bytes]:
+    """The bytes of each token id."""
+    ranks = read_ranks(vocabulary)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 class ByteBpe:
     """Encodes and decodes with one vocabulary, given as the content of its rank file.
 
@@ -81,8 +97,7 @@ class ByteBpe:
     """
 
     def __init__(self, vocabulary: bytes, remembered: int = 200_000):
-        pairs = (line.split() for line in vocabulary.splitlines())
-        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        ranks = read_ranks(vocabulary)
         self.characters = dict(enumerate(byte_characters()))
         names = {token: self._spelled(token) for token in ranks}
         self.model = BPE(
@@ -90,9 +105,7 @@ class ByteBpe:
             [(names[a], names[b]) for a, b in all_merges(ranks)],
         )
         self.splitter = ByteLevel(add_prefix_space=False, use_regex=True)
-        self.token_bytes = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            self.token_bytes[rank] = token
+        self.token_bytes = token_table(vocabulary)
         self.token_lengths = np.array([len(b) for b in self.token_bytes])
         self.pieces = Remembered(self._encode_piece, remembered // 4)
         self.runs = Remembered(self._encode_run, remembered)
@@ -168,44 +181,30 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
-    """``doc_id`` and ``text`` (binary UTF-8) of rows of ``encode_texts``; null ids give an empty text."""
+    """Rows of ``encode_texts`` with their ``text`` (binary UTF-8); null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
+        tokens = token_table(shared.value)
         for batch in batches:
-            texts = [coder.decode_bytes(ids or []) for ids in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.binary())], ["doc_id", "text"])
+            ids = batch.column("ids")
+            every = ids.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)).tolist()
+            texts = [b"".join(map(tokens.__getitem__, every[a:b].tolist())) for a, b in zip([0, *ends], ends)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "text"]
+            )
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text binary")
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", BinaryType())]))
 
 
 def encoding_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Counts and SHA-256 digests of each text's ids and of the bytes decoded from them; a null text counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
-        numerals = [str(i) for i in range(len(coder.token_bytes))]
-        for batch in text_parts(batches):
-            texts = utf8_values(batch.column(1))
-            rows = []
-            for text in texts:
-                ids = coder.encode(text.decode())
-                named = " ".join(map(numerals.__getitem__, ids)).encode()
-                rows.append((
-                    len(ids), hashlib.sha256(named).hexdigest(),
-                    hashlib.sha256(coder.decode_bytes(ids)).hexdigest(),
-                ))
-            columns = list(zip(*rows)) or [[]] * 3
-            types = [pa.int64(), pa.string(), pa.string()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

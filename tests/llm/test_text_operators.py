@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import tiktoken
 from odd_rows import ODD_ROWS
+from pyspark.sql import functions as F
 
 from gridlake.llm import (
     bloom_language_model,
@@ -67,6 +68,14 @@ def test_bpe_equals_the_reference_library_and_round_trips(spark, documents):
     assert digest[1].ids_sha256 == digest[1].decoded_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_bpe_digests_are_those_of_the_decoded_rows(spark, documents, monkeypatch):
+    content = byte_bpe.read_vocabulary()
+    decode = byte_bpe.decode_ids
+    monkeypatch.setattr(byte_bpe, "decode_ids", lambda *args: decode(*args).withColumn("text", F.lit(b"other")))
+    rows = byte_bpe.encoding_digests(documents(ODD_ROWS), content).collect()
+    assert {r.decoded_sha256 for r in rows} == {hashlib.sha256(b"other").hexdigest()}
+
+
 def test_bpe_starts_point_at_characters():
     coder = byte_bpe.ByteBpe(byte_bpe.read_vocabulary())
     text = "na\xefve 漢字 end"

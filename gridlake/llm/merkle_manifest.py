@@ -50,8 +50,8 @@ def numbered(leaves: DataFrame) -> DataFrame:
     Places follow the ids, nulls first, and then the leaves.  Rows are sorted
     in parts of about equal size; only the parts' row counts are summed up.
     """
-    rows = stored(
-        leaves.repartitionByRange("tree", "id", "leaf").sortWithinPartitions("tree", "id", "leaf")
+    rows = stored(  # sorting by ranges reads its input twice, so texts are hashed and written first
+        stored(leaves, "leaf-digests").repartitionByRange("tree", "id", "leaf").sortWithinPartitions("tree", "id", "leaf")
         .withColumn("at", F.monotonically_increasing_id()).withColumn("part", F.shiftright("at", 33)),
         "leaves",
     )

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 IS_NEW = "__is_new"
+WAS_STORED = "__was_stored"
+GONE = "__gone"
 
 
 class DuplicateKeyError(ValueError):
@@ -30,22 +32,39 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
 
 
-def marked_merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``merge_by_key`` with ``IS_NEW``, which tells the source's rows from stored ones."""
+def marked_merge(
+    target: DataFrame, source: DataFrame, keys: Sequence[str],
+    order: Sequence[Column] | None = None, unless_equal_but: Sequence[str] | None = None,
+) -> DataFrame:
+    """The rows of ``merge_by_key`` with ``IS_NEW`` (it is the source's row) and ``WAS_STORED`` (its key was there).
+
+    With ``order``, the row of a key that sorts first stays, wherever it comes from.
+    With ``unless_equal_but``, a stored row stays if the new one differs in these columns only.
+    """
     columns = target.columns + [c for c in source.columns if c not in target.columns]
     lacking = [c for c in target.columns if c not in source.columns]
     rows = source.withColumn(IS_NEW, F.lit(True)).unionByName(
         target.withColumn(IS_NEW, F.lit(False)), allowMissingColumns=True
     )
     same_key = Window.partitionBy(*keys)
-    beside = {"__any_new": F.max(IS_NEW).over(same_key)}
+    beside = {"__any_new": F.max(IS_NEW).over(same_key), WAS_STORED: ~F.min(IS_NEW).over(same_key)}
     if lacking:
         stored = F.when(~F.col(IS_NEW), F.struct(*lacking))
         beside["__stored"] = F.first(stored, ignorenulls=True).over(same_key)
-    kept = rows.withColumns(beside).where(F.col(IS_NEW) == F.col("__any_new"))
+    stays = F.col(IS_NEW) == F.col("__any_new")
+    if order is not None:
+        beside["__place"] = F.row_number().over(same_key.orderBy(*order, IS_NEW))
+        stays = F.col("__place") == 1
+    elif unless_equal_but is not None:
+        compared = F.struct(*[c for c in columns if c not in unless_equal_but])
+        for side, mine in (("__new_row", F.col(IS_NEW)), ("__old_row", ~F.col(IS_NEW))):
+            beside[side] = F.first(F.when(mine, compared), ignorenulls=True).over(same_key)
+        same = F.col("__new_row").isNotNull() & F.col("__new_row").eqNullSafe(F.col("__old_row"))
+        stays = F.when(same, ~F.col(IS_NEW)).otherwise(stays)
+    kept = rows.withColumns(beside).where(stays)
     return kept.withColumns(
         {c: F.when(F.col(IS_NEW), F.col("__stored")[c]).otherwise(F.col(c)) for c in lacking}
-    ).select(*columns, IS_NEW)
+    ).select(*columns, IS_NEW, WAS_STORED)
 
 
 def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,18 +75,20 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     source lacks keep their stored values.  The result has the target's
     columns, in its order, followed by any columns only the source has.
     """
-    return marked_merge(target, source, keys).drop(IS_NEW)
+    return marked_merge(target, source, keys).drop(IS_NEW, WAS_STORED)
 
 
-def merge_if_newer(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], order: Sequence
-) -> DataFrame:
-    """Upsert that keeps, per key, the best row of target and source under ``order``.
+def changed_keys(old: DataFrame | None, new: DataFrame, keys: Sequence[str], apart_from: Sequence[str] = ()) -> DataFrame:
+    """Keys whose row differs between two states, with ``change``: insert, update or delete.
 
-    Used where batches may arrive out of order: a row replaces the stored one
-    only if it sorts first (for example a later delivery period).  Because the
-    outcome does not depend on arrival order, replaying a batch changes nothing.
+    Each state has one row per key.  NULLs are equal, and so are NaNs.  ``old`` is None for an empty state.
     """
-    from gridlake.operators.dedup import first_per_key
-
-    return first_per_key(target.unionByName(source, allowMissingColumns=True), keys, order)
+    compared = F.struct(*[c for c in new.columns if c not in apart_from])
+    after = new.select(*keys, F.lit(True).alias(IS_NEW), compared.alias("row"))
+    rows = after if old is None else after.unionAll(old.select(*keys, F.lit(False).alias(IS_NEW), compared.alias("row")))
+    sides = rows.groupBy(*keys).agg(
+        F.first(F.when(F.col(IS_NEW), F.col("row")), ignorenulls=True).alias("after"),
+        F.first(F.when(~F.col(IS_NEW), F.col("row")), ignorenulls=True).alias("before"),
+    )
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("after").isNull(), "delete").otherwise("update")
+    return sides.where(~F.col("after").eqNullSafe(F.col("before"))).select(*keys, change.alias("change"))

@@ -14,14 +14,18 @@ history in one pass and writes it as a first load.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake import specs
+from gridlake.operators.conform import stack
 from gridlake.operators.quality import check_landing_schema
 from gridlake.plans import layers
 from gridlake.schemas import landing_schema
@@ -38,7 +42,7 @@ from gridlake.specs import (
 
 GOLD_NETWORK_KEYS = ["utility_name", "circuit_id"]
 GOLD_DER_KEYS = ["utility_name", "der_type", "der_status"]
-U2_DER_KEYS = list(layers.U2_DER_KEYS)
+CIRCUIT_KEYS = ("circuit_id",)
 
 _utility_locks: dict[tuple[str, str], threading.Lock] = {}
 _locks_guard = threading.Lock()
@@ -48,7 +52,7 @@ class InactiveUtilityError(ValueError):
     """A refresh was asked for a utility that is unknown or not active."""
 
 
-def _utility_lock(lake: Lake, utility: str) -> threading.Lock:
+def utility_lock(lake: Lake, utility: str) -> threading.Lock:
     with _locks_guard:
         return _utility_locks.setdefault((lake.root, utility), threading.Lock())
 
@@ -154,40 +158,87 @@ def load_bronze(lake: Lake, utility: UtilitySpec, period: str) -> list[LoadRepor
     ]
 
 
-def load_silver_u1_circuits(lake: Lake, segments: DataFrame, ts: str) -> LoadReport:
-    """Upserts utility 1 sections from a batch of bronze segments; counts ids dropped for a second colour."""
+def load_silver_segments(lake: Lake, utility: UtilitySpec, segments: DataFrame, ts: str) -> LoadReport:
+    """Upserts circuit sections from a batch of bronze segments; counts ids dropped for a second colour."""
     circuits = layers.silver_u1_circuits(segments, ts)
-    report = lake.upsert("utility1", UTILITIES["utility1"].silver_circuits_table, circuits, ["circuit_id"],
-                         check_unique=False)
+    report = lake.upsert(utility.name, utility.silver_circuits_table, circuits, list(CIRCUIT_KEYS), check_unique=False)
     groups = segments.select(*layers.SEGMENT_GROUP).distinct().count()
     report.metrics["sections_dropped"] = groups - report.rows_in
     return report
 
 
-def load_silver_u1_der(lake: Lake, installed: DataFrame, planned: DataFrame, ts: str) -> LoadReport:
-    """Upserts utility 1 resources; counts text values that failed to convert to numbers."""
-    der = layers.silver_u1_der(installed, planned, ts)
-    report = lake.upsert("utility1", UTILITIES["utility1"].silver_der_table, der, ["project_id"], check_unique=False)
-    report.metrics.update(layers.failed_amounts(installed, planned))
+def update_silver(
+    lake: Lake, utility: UtilitySpec, table: str, feeds: list[specs.FeedSpec], keys: tuple[str, ...],
+    build: Callable[..., DataFrame],
+) -> LoadReport:
+    """Brings a silver table up to date from the keys that changed in its bronze tables.
+
+    Each silver version records the bronze versions it was made from.  The next
+    load takes up everything since then, so a load that failed is made good by the
+    next one.  Rows that come out as they are stored stay untouched, and keys that
+    bronze no longer holds are removed.  ``build`` makes silver rows from rows of
+    the bronze tables, in the order of ``feeds``.
+    """
+    ns, store = utility.name, lake.versions(utility.name)
+    stored = store.current(table)
+    sources = {f.bronze_table: store.current(f.bronze_table).number for f in feeds}
+    bronze = [lake.read(ns, f.bronze_table) for f in feeds]
+    if stored is None:
+        return lake.upsert(ns, table, build(*bronze), list(keys), check_unique=False, sources=sources)
+    if not stored.sources:  # built in another way
+        return lake.publish(ns, table, build(*bronze), sources=sources)
+    changes = [
+        lake.changed_keys(ns, f.bronze_table, [f.bronze_key], stored.sources[f.bronze_table], [specs.TS_COL]) for f in feeds
+    ]
+    if any(c is None for c in changes):  # the bronze version of the last load has expired
+        return lake.publish(ns, table, build(*bronze), sources=sources)
+    schema = lake.read(ns, table).select(*keys).schema
+
+    def silver_keys(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({k: F.lit(None).cast(schema[k].dataType) for k in keys if k not in rows.columns})
+
+    changed = stack([silver_keys(c) for c in changes]).groupBy(*keys).agg(
+        F.max(F.col("change") == "delete").alias("deleted")
+    ).persist()
+    wanted = changed.select(*(F.col(k).alias(f"__{k}") for k in keys))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys))
+    rows = build(*(silver_keys(b).join(wanted, same, "left_semi").select(*b.columns) for b in bronze))
+    gone = None
+    if not changed.where("deleted").isEmpty():
+        gone = wanted.join(rows, same, "left_anti").select(*(F.col(f"__{k}").alias(k) for k in keys))
+    try:
+        return lake.upsert(ns, table, rows, list(keys), check_unique=False, unless_equal_but=[specs.TS_COL],
+                           gone=gone, sources=sources)
+    finally:
+        changed.unpersist()
+
+
+def load_silver_der(lake: Lake, utility: UtilitySpec, ts: str) -> LoadReport:
+    """Updates a utility's silver resources from its bronze tables."""
+    model = layers.RESOURCE_MODELS[utility.resource_model]
+    failures: dict[str, int] = {}
+
+    def build(installed: DataFrame, planned: DataFrame) -> DataFrame:
+        failures.update(model.failures(installed, planned))
+        return model.rows(installed, planned, ts)
+
+    report = update_silver(lake, utility, utility.silver_der_table, [utility.installed, utility.planned], model.keys, build)
+    report.metrics.update(failures)
     return report
 
 
 def load_silver(lake: Lake, utility: UtilitySpec, period: str, ts: str) -> list[LoadReport]:
-    """Silver circuits, then silver resources, upserted from the utility's bronze tables."""
+    """Silver circuits, then silver resources, updated from the utility's bronze tables."""
     ns = utility.name
-    year, month = period_parts(period)
-    installed = lake.read(ns, utility.installed.bronze_table)
-    planned = lake.read(ns, utility.planned.bronze_table)
-    lake.database(ns)
-    if utility.name == "utility1":
-        segments = lake.read_period(ns, utility.circuits.bronze_table, year, month)
-        return [load_silver_u1_circuits(lake, segments, ts), load_silver_u1_der(lake, installed, planned, ts)]
-    circuits = layers.silver_u2_circuits(lake.read(ns, utility.circuits.bronze_table))
-    der = layers.silver_u2_der(installed, planned)
-    return [
-        lake.upsert(ns, utility.silver_circuits_table, circuits, ["circuit_id"], check_unique=False),
-        lake.upsert(ns, utility.silver_der_table, der, U2_DER_KEYS, check_unique=False),
-    ]
+    if utility.circuits.bronze_mode == "period":
+        segments = lake.read_period(ns, utility.circuits.bronze_table, *period_parts(period))
+        circuits = load_silver_segments(lake, utility, segments, ts)
+    else:
+        rule = layers.CIRCUIT_MODELS[utility.circuit_model]
+        circuits = update_silver(
+            lake, utility, utility.silver_circuits_table, [utility.circuits], CIRCUIT_KEYS, lambda rows: rule(rows, ts)
+        )
+    return [circuits, load_silver_der(lake, utility, ts)]
 
 
 def refresh_utility_period(
@@ -201,7 +252,7 @@ def refresh_utility_period(
     Runs for the same utility and lake wait for each other.
     """
     utility = active_utility(_registry(spark, lake, landing_dir), utility_name)
-    with _utility_lock(lake, utility_name), lake.logged(f"refresh_utility {utility_name} {period}"):
+    with utility_lock(lake, utility_name), lake.logged(f"refresh_utility {utility_name} {period}", period):
         reports = load_raw(spark, lake, landing_dir, utility, period, ts)
         reports += load_bronze(lake, utility, period)
         reports += load_silver(lake, utility, period, ts)
@@ -256,15 +307,16 @@ class MartsRun:
 
 
 def refresh_marts_run(
-    spark: SparkSession, lake: Lake, landing_dir: str, selected: list[str] | None, ts: str
+    spark: SparkSession, lake: Lake, landing_dir: str, selected: list[str] | None, ts: str, period: str | None = None
 ) -> MartsRun:
     """Both gold tables for the selected active utilities, side by side; then platinum.
 
-    Platinum is published only after both gold loads succeeded.
+    Platinum is published only after both gold loads succeeded.  ``period`` is the month
+    just loaded, if any; the tables' versions carry it.
     """
     utilities = active_utilities(_registry(spark, lake, landing_dir), selected)
     run = MartsRun(utilities)
-    with lake.logged("refresh_marts"):
+    with lake.logged("refresh_marts", period):
         lake.database("gold")
         run.reports += side_by_side([
             lambda: refresh_gold_network(lake, utilities),
@@ -299,16 +351,10 @@ def final_silver(
     if "der" in tables:
         installed = final_bronze(spark, landing_dir, utility.installed, ts, as_of)
         planned = final_bronze(spark, landing_dir, utility.planned, ts, as_of)
-        if utility.name == "utility1":
-            out["der"] = layers.silver_u1_der(installed, planned, ts)
-        else:
-            out["der"] = layers.silver_u2_der(installed, planned)
+        out["der"] = layers.resource_model(utility.name).rows(installed, planned, ts)
     if "circuits" in tables:
-        segments = final_bronze(spark, landing_dir, utility.circuits, ts, as_of)
-        if utility.name == "utility1":
-            out["circuits"] = layers.silver_u1_circuits_state(segments, ts)
-        else:
-            out["circuits"] = layers.silver_u2_circuits(segments)
+        circuits = final_bronze(spark, landing_dir, utility.circuits, ts, as_of)
+        out["circuits"] = layers.CIRCUIT_MODELS[utility.circuit_model](circuits, ts)
     return out
 
 
@@ -327,10 +373,10 @@ def build_silver_from_history(
         utility = UTILITIES[name]
         lake.database(name)
         silver = final_silver(spark, landing_dir, utility, ts, tables=tables)
-        der_keys = ["project_id"] if name == "utility1" else U2_DER_KEYS
+        der_keys = list(layers.resource_model(name).keys)
         if "circuits" in tables:
             tasks.append(lambda n=name, u=utility, df=silver["circuits"]: lake.upsert(
-                n, u.silver_circuits_table, df, ["circuit_id"], check_unique=False))
+                n, u.silver_circuits_table, df, list(CIRCUIT_KEYS), check_unique=False))
         if "der" in tables:
             tasks.append(lambda n=name, u=utility, df=silver["der"], k=der_keys: lake.upsert(
                 n, u.silver_der_table, df, k, check_unique=False))
@@ -385,7 +431,7 @@ def backfill(
         side_by_side([
             lambda n=name: refresh_utility_period(spark, lake, landing_dir, n, period, ts) for name in names
         ])
-        refresh_marts_run(spark, lake, landing_dir, names, ts)
+        refresh_marts_run(spark, lake, landing_dir, names, ts, period)
         progress = spark.createDataFrame([(period,)], "period string")
         lake.upsert("registry", "backfill_progress", progress, ["period"])
         loaded.append(period)

@@ -8,6 +8,9 @@ the whole history (every batch at once, in one shuffle).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,7 @@ from gridlake.operators.conform import (
 )
 from gridlake.operators.dedup import current_state, dedup_rows, first_per_key, smallest_per_key
 from gridlake.operators.quality import count_failures
-from gridlake.specs import MONTH_COL, PERIOD_COL, TECHNOLOGY_COLUMNS, TS_COL, YEAR_COL, FeedSpec
+from gridlake.specs import MONTH_COL, PERIOD_COL, TECHNOLOGY_COLUMNS, TS_COL, UTILITIES, YEAR_COL, FeedSpec
 
 # -- raw ---------------------------------------------------------------------
 
@@ -268,27 +271,68 @@ def gold_network_rows(silver_by_utility: dict[str, DataFrame]) -> DataFrame:
     return stack(frames)
 
 
-def der_summary(utility: str, silver_der: DataFrame) -> DataFrame:
-    """Per type and status (NULL a group value): total count, total charges, mean rating.
+def project_summary(silver_der: DataFrame) -> DataFrame:
+    """Sums the technology values and both charge columns of projects."""
+    agg = silver_der.groupBy("der_type", F.col("project_status").alias("der_status")).agg(
+        exact_sum("der_count").alias("total_count"),
+        exact_sum("total_charge_cesir").alias("_cesir"),
+        exact_sum("total_charges_construction").alias("_construction"),
+        exact_avg("name_plate_rating").alias("avg_nameplate_rating"),
+    )
+    return agg.withColumn("total_charges", total_charges("_cesir", "_construction"))
 
-    Utility 1 sums its technology values and both charge columns; utility 2
-    counts rows and sums the interconnection cost.
+
+def resource_summary(silver_der: DataFrame) -> DataFrame:
+    """Counts resources and sums their interconnection cost."""
+    return silver_der.groupBy("der_type", "der_status").agg(
+        F.count(F.lit(1)).cast("double").alias("total_count"),
+        exact_sum("interconnection_cost").alias("total_charges"),
+        exact_avg("der_nameplate_rating").alias("avg_nameplate_rating"),
+    )
+
+
+@dataclass(frozen=True)
+class ResourceModel:
+    """How a utility's installed and planned bronze rows become silver resources and their summary.
+
+    The bronze keys of both feeds carry the names of silver ``keys``; a row has
+    NULL in those it lacks.  ``rows`` takes the installed and planned rows and the
+    processing time, ``stacked`` gives them before one row per key is kept.
+    ``status`` is the silver column that the summary groups by beside ``der_type``.
     """
-    if utility == "utility1":
-        agg = silver_der.groupBy("der_type", F.col("project_status").alias("der_status")).agg(
-            exact_sum("der_count").alias("total_count"),
-            exact_sum("total_charge_cesir").alias("_cesir"),
-            exact_sum("total_charges_construction").alias("_construction"),
-            exact_avg("name_plate_rating").alias("avg_nameplate_rating"),
-        )
-        agg = agg.withColumn("total_charges", total_charges("_cesir", "_construction"))
-    else:
-        agg = silver_der.groupBy("der_type", "der_status").agg(
-            F.count(F.lit(1)).cast("double").alias("total_count"),
-            exact_sum("interconnection_cost").alias("total_charges"),
-            exact_avg("der_nameplate_rating").alias("avg_nameplate_rating"),
-        )
-    return tag_constant(agg, "utility_name", utility)
+
+    keys: tuple[str, ...]
+    status: str
+    rows: Callable[[DataFrame, DataFrame, str], DataFrame]
+    stacked: Callable[..., DataFrame]
+    summary: Callable[[DataFrame], DataFrame]
+    failures: Callable[[DataFrame, DataFrame], dict[str, int]]
+
+
+RESOURCE_MODELS = {
+    "projects": ResourceModel(
+        ("project_id",), "project_status", silver_u1_der, u1_project_rows, project_summary, failed_amounts
+    ),
+    "resources": ResourceModel(
+        U2_DER_KEYS, "der_status", lambda installed, planned, ts: silver_u2_der(installed, planned), u2_resource_rows,
+        resource_summary, lambda installed, planned: {},
+    ),
+}
+
+# From a utility's whole bronze circuits table and the processing time to its silver circuits.
+CIRCUIT_MODELS = {
+    "segments": silver_u1_circuits_state,
+    "circuits": lambda circuits, ts: silver_u2_circuits(circuits),
+}
+
+
+def resource_model(utility: str) -> ResourceModel:
+    return RESOURCE_MODELS[UTILITIES[utility].resource_model]
+
+
+def der_summary(utility: str, silver_der: DataFrame) -> DataFrame:
+    """Per type and status (NULL a group value): total count, total charges, mean rating, by the utility's rules."""
+    return tag_constant(resource_model(utility).summary(silver_der), "utility_name", utility)
 
 
 def gold_der_rows(summaries: list[DataFrame], ts: str) -> DataFrame:

@@ -210,7 +210,7 @@ def silver_utility1_circuits(spark: SparkSession, landing_dir: str, ts: str = DE
     landing = read_feed(spark, landing_dir, feed.name)
     for period in feed_periods(landing):
         segments = layers.bronze_batch(feed, layers.raw_batch(landing, period, ts))
-        jobs.load_silver_u1_circuits(lake, segments, ts)
+        jobs.load_silver_segments(lake, UTILITY1, segments, ts)
     lake.flush_log("silver utility1 circuits")
     return lake.read("utility1", UTILITY1.silver_circuits_table)
 
@@ -223,24 +223,16 @@ def silver_utility1_circuits_all_months(
     feed = UTILITY1.circuits
     load_feed_bronze(spark, lake, landing_dir, feed, ts)
     segments = lake.read("utility1", feed.bronze_table)
-    jobs.load_silver_u1_circuits(lake, segments, ts)
+    jobs.load_silver_segments(lake, UTILITY1, segments, ts)
     lake.flush_log("silver utility1 circuits, all months")
     return lake.read("utility1", UTILITY1.silver_circuits_table)
 
 
 def _silver(spark, landing_dir, utility: str, table: str, ts, lake) -> DataFrame:
     lake = _lake(spark, lake)
-    spec = UTILITIES[utility]
-    if table == "der" and utility == "utility1":
-        jobs.load_silver_u1_der(lake, jobs.final_bronze(spark, landing_dir, spec.installed, ts),
-                                jobs.final_bronze(spark, landing_dir, spec.planned, ts), ts)
-    elif table == "der":
-        lake.upsert(utility, spec.silver_der_table, jobs.final_silver(spark, landing_dir, spec, ts, tables=("der",))["der"],
-                    jobs.U2_DER_KEYS, check_unique=False)
-    else:
-        lake.upsert(utility, spec.silver_circuits_table, jobs.final_silver(spark, landing_dir, spec, ts, tables=("circuits",))["circuits"],
-                    ["circuit_id"], check_unique=False)
+    jobs.build_silver_from_history(spark, lake, landing_dir, [utility], ts, tables=(table,))
     lake.flush_log(f"silver {utility} {table}")
+    spec = UTILITIES[utility]
     return lake.read(utility, spec.silver_der_table if table == "der" else spec.silver_circuits_table)
 
 

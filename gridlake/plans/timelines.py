@@ -120,7 +120,7 @@ def circuit_der_headroom_history(spark: SparkSession, landing_dir: str) -> DataF
 def delivered_circuits(spark: SparkSession, landing_dir: str, utility: str) -> DataFrame:
     """The published circuit ids that each delivered month of a utility's circuit feed holds."""
     feed = read_feed(spark, landing_dir, UTILITIES[utility].circuits.name)
-    if utility == "utility1":
+    if UTILITIES[utility].circuit_model == "segments":
         circuit_id = composite_circuit_id("Circuits_Phase3_CIRCUIT", "NYHCPV_csv_NSECTION")
     else:
         circuit_id = F.col(UTILITIES[utility].circuits.key)

@@ -8,9 +8,9 @@ writes the pipeline needs:
   where a load replaces exactly one month (static ``INSERT OVERWRITE ...
   PARTITION``), after checking that every row belongs to that month.
 * ``upsert``: a current-state table keyed by one or more columns.  Each load
-  writes a new immutable version (the relational merge of
-  ``gridlake.operators.upsert``) and then repoints a view at it, so readers
-  switch atomically and a failed load leaves the previous version in place.
+  merges its batch (``gridlake.operators.upsert``) into the hash buckets that it
+  touches and leaves a new version (``gridlake.sources.versions``), to which
+  readers switch in one step.
 * ``publish``: the same versioned write for a whole-table replacement.
 
 Storage must be a folder every executor sees.  ``storage_root`` takes it from
@@ -20,21 +20,29 @@ the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import json
-import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions import month_from_period, year_from_period
-from gridlake.operators.upsert import IS_NEW, DuplicateKeyError, duplicate_keys, marked_merge
+from gridlake.operators.upsert import (
+    GONE,
+    IS_NEW,
+    WAS_STORED,
+    DuplicateKeyError,
+    changed_keys,
+    duplicate_keys,
+    marked_merge,
+)
 from gridlake.schemas import to_ddl
+from gridlake.sources.versions import Version, Versions, bucket_count, bucket_of
 from gridlake.specs import MONTH_COL, PARTITION_COLS, PERIOD_COL, YEAR_COL
 
 
@@ -82,6 +90,8 @@ class LoadReport:
 
 # Reports of the run that the current thread belongs to; unset outside ``Lake.logged``.
 _RUN_REPORTS: ContextVar[list[LoadReport]] = ContextVar("run_reports")
+# The month that the current run loads; versions written meanwhile carry it.
+_PERIOD: ContextVar[str | None] = ContextVar("period")
 
 LOAD_LOG_TABLE = "load_log"
 LOAD_LOG_DDL = (
@@ -90,21 +100,26 @@ LOAD_LOG_DDL = (
 )
 
 
+BUCKET_ROWS = 4_000_000
+
+
 class Lake:
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    """``bucket_rows`` is how many rows of an upserted table share a bucket, the least that a load rewrites."""
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", bucket_rows: int = BUCKET_ROWS):
         self.spark = spark
+        self.bucket_rows = bucket_rows
         self.root = root.rstrip("/")
         self.prefix = prefix
         self._databases: set[str] = set()
         self.pending: list[LoadReport] = []
         self._log_lock = threading.Lock()
-        self._made: list[tuple[str, str, str]] = []  # versions that this object wrote, oldest first
 
     @classmethod
-    def fresh(cls, spark: SparkSession, name: str = "gridlake") -> Lake:
+    def fresh(cls, spark: SparkSession, name: str = "gridlake", bucket_rows: int = BUCKET_ROWS) -> Lake:
         """A new, empty lake under the session's shared storage folder."""
         token = uuid.uuid4().hex[:10]
-        return cls(spark, f"{storage_root(spark)}/{name}-{token}", prefix=f"{name}_{token}_")
+        return cls(spark, f"{storage_root(spark)}/{name}-{token}", f"{name}_{token}_", bucket_rows)
 
     # -- names -------------------------------------------------------------
 
@@ -218,75 +233,113 @@ class Lake:
 
     # -- versioned current-state tables --------------------------------------
 
-    def _versions(self, namespace: str, table: str) -> list[int]:
-        db = self.database(namespace)
-        pattern = re.compile(rf"^{re.escape(table.lower())}__v(\d+)_[0-9a-f]+$")
-        found = []
-        for t in self.spark.catalog.listTables(db, pattern=f"{table.lower()}__v*"):
-            m = pattern.match(t.name)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _write_version(self, namespace: str, table: str, df: DataFrame) -> str:
-        """Writes a version to a folder of its own name, so that no stopped write is ever in its way."""
-        versions = self._versions(namespace, table)
-        version = (versions[-1] + 1) if versions else 1
-        db = self.database(namespace)
-        name = f"{table}__v{version:06d}_{uuid.uuid4().hex[:8]}"
-        vname = f"`{db}`.`{name}`"
-        df.write.format("parquet").saveAsTable(vname)
-        self.spark.sql(f"CREATE OR REPLACE VIEW `{db}`.`{table}` AS SELECT * FROM {vname}")
-        self._made.append((namespace, table, name))
-        return name
+    def versions(self, namespace: str) -> Versions:
+        return Versions(self.spark, self.database(namespace))
 
     def version_name(self, namespace: str, table: str) -> str:
-        """The newest version that this object wrote of a table; it can be read under this name."""
-        return next(name for ns, t, name in reversed(self._made) if (ns, t) == (namespace, table))
+        """The newest version of a table; it stays readable under this name until it expires."""
+        return self.versions(namespace).current(table).name
 
     def expire_versions(self, namespace: str, table: str, keep: int = 1) -> int:
-        """Removes the older versions that this object wrote, but for the newest ``keep``; returns how many."""
-        if keep < 1:
-            raise ValueError("the current version must stay")
-        mine = [v for v in self._made if v[:2] == (namespace, table)][:-keep]
-        for version in mine:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(namespace, version[2])}")
-            self._made.remove(version)
-        return len(mine)
+        """Removes all versions of a table but the newest ``keep``, whoever wrote them; returns how many.
+
+        Also removes what stopped writes left behind, so no write to the table may be under way.
+        """
+        return len(self.versions(namespace).expire(table, keep))
 
     def upsert(
-        self, namespace: str, table: str, batch: DataFrame, keys: list[str], check_unique: bool = True
+        self, namespace: str, table: str, batch: DataFrame, keys: list[str], check_unique: bool = True,
+        order: Sequence[Column] | None = None, unless_equal_but: Sequence[str] | None = None,
+        gone: DataFrame | None = None, sources: dict[str, int] | None = None,
     ) -> LoadReport:
         """Upserts ``batch`` by ``keys`` (NULL-safe); rejects a batch repeating a key.
 
         ``check_unique=False`` skips the duplicate check for batches whose keys
         are unique by construction (a group-by or a one-row-per-key filter).
-        The new state is written as a new version and the table's view is then
-        repointed, so a failure at any point leaves the previous state readable.
+        Only the hash buckets that hold keys of the batch are read and written.
+        Readers switch to the new state at the end, so a failure at any point
+        leaves the previous one readable.
+
+        With ``order``, a stored row that sorts first stays.  With
+        ``unless_equal_but``, so does one that differs in these columns only.
+        Keys in ``gone`` are removed.  ``sources`` is recorded with the version.
         """
         if check_unique:
             most = duplicate_keys(batch, keys).agg(F.max("rows")).first()[0]
             if most:
                 raise DuplicateKeyError(f"batch for {table} repeats a key, {most} times at most")
-        if self.exists(namespace, table):
-            target = self.read(namespace, table)
-            before = target.count()
-            new = marked_merge(target, batch, keys)
+        store = self.versions(namespace)
+        now = store.current(table)
+        if gone is not None:
+            batch = batch.withColumn(GONE, F.lit(False)).unionByName(
+                gone.select(*keys).withColumn(GONE, F.lit(True)), allowMissingColumns=True
+            )
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if gone is not None:
+                stored = stored.withColumn(GONE, F.lit(False))
+            return marked_merge(stored, batch, keys, order, unless_equal_but)
+
+        buckets = bucket_count(now.rows if now else 0, self.bucket_rows)
+        touched = None
+        if now is None:
+            new = batch.withColumns({IS_NEW: F.lit(True), WAS_STORED: F.lit(False)})
+            now = Version(table, 0, "", [], 0)
         else:
-            before = 0
-            new = batch.withColumn(IS_NEW, F.lit(True))
+            new = merged(store.read(now))
+            same_columns = new.drop(GONE, IS_NEW, WAS_STORED).schema.simpleString() == store.read(now).schema.simpleString()
+            if same_columns and now.keys == keys and 1 < now.buckets >= buckets:
+                batch = batch.persist()
+                buckets = now.buckets
+                found = batch.select(bucket_of(keys, buckets)).distinct().collect()  # bucket numbers
+                touched = sorted(r[0] for r in found)
+                new = merged(store.read(now, now.parts_of(touched)))
         # Counted at the root of the written plan, which no optimisation leaves out.
         counts = Observation()
-        counted = new.observe(counts, F.count(F.lit(1)).alias("after"), F.count_if(IS_NEW).alias("new"))
-        self._write_version(namespace, table, counted.drop(IS_NEW))
-        return self._report(LoadReport(table, counts.get["new"], before, counts.get["after"]))
-
-    def publish(self, namespace: str, table: str, df: DataFrame) -> LoadReport:
+        removed = F.col(GONE) if gone is not None else F.lit(False)
+        counted = new.observe(
+            counts, F.count_if(F.col(IS_NEW) & ~removed).alias("new"),
+            F.count_if(F.col(IS_NEW) & ~removed & ~F.col(WAS_STORED)).alias("inserted"),
+            F.count_if(F.col(IS_NEW) & removed & F.col(WAS_STORED)).alias("removed"),
+        )
+        version = replace(now, buckets=buckets, keys=list(keys), period=_PERIOD.get(None), sources=sources or {})
+        version = store.write(version, counted.where(~removed).drop(GONE, IS_NEW, WAS_STORED), touched)
+        if touched is not None:
+            batch.unpersist()
+        rows = now.rows + counts.get["inserted"] - counts.get["removed"]
+        store.publish(replace(version, rows=rows))
+        return self._report(LoadReport(table, counts.get["new"], now.rows, rows))
+
+    def publish(self, namespace: str, table: str, df: DataFrame, sources: dict[str, int] | None = None) -> LoadReport:
         """Replaces a whole table; readers see the old or the new copy, never a half-written one."""
-        before = self.read(namespace, table).count() if self.exists(namespace, table) else 0
-        self._write_version(namespace, table, df)
-        n = self.read(namespace, table).count()
-        return self._report(LoadReport(table, n, before, n))
+        store = self.versions(namespace)
+        now = store.current(table) or Version(table, 0, "", [], 0)
+        counts = Observation()
+        version = replace(now, buckets=1, keys=[], period=_PERIOD.get(None), sources=sources or {})
+        version = store.write(version, df.observe(counts, F.count(F.lit(1)).alias("rows")))
+        rows = counts.get["rows"]
+        store.publish(replace(version, rows=rows))
+        return self._report(LoadReport(table, rows, now.rows, rows))
+
+    def changed_keys(
+        self, namespace: str, table: str, keys: list[str], since: int, apart_from: Sequence[str] = (),
+        until: int | None = None,
+    ) -> DataFrame | None:
+        """Keys whose rows differ between version ``since`` (0: none yet) and ``until`` or now, with the kind of change.
+
+        Reads only the parts that the two versions do not share.  None if one of
+        the versions is no longer there.
+        """
+        store = self.versions(namespace)
+        now = store.current(table) if until is None else store.version(table, until)
+        if since == 0 and now:
+            return changed_keys(None, store.read(now), keys, apart_from)
+        before = store.version(table, since)
+        if before is None or now is None:
+            return None
+        new = store.read(now, sorted(set(now.parts) - set(before.parts)))
+        old = store.read(before, sorted(set(before.parts) - set(now.parts)))
+        return changed_keys(old, new, keys, apart_from)
 
     # -- load log -------------------------------------------------------------------
 
@@ -295,16 +348,19 @@ class Lake:
         return report
 
     @contextmanager
-    def logged(self, job: str) -> Iterator[None]:
+    def logged(self, job: str, period: str | None = None) -> Iterator[None]:
         """Logs the writes made inside under ``job``, also if they end in an error.
 
+        Table versions written inside carry ``period``, the month being loaded.
+
         Runs side by side each keep their own reports; threads started with a
         copy of the context report to the run that started them.
         """
-        token = _RUN_REPORTS.set([])
+        token, month = _RUN_REPORTS.set([]), _PERIOD.set(period)
         try:
             yield
         finally:
+            _PERIOD.reset(month)
             reports = _RUN_REPORTS.get()
             _RUN_REPORTS.reset(token)
             self._append_log(job, reports)

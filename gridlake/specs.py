@@ -221,12 +221,18 @@ RESOURCE_FEEDS = (U1_INSTALLED, U1_PLANNED, U2_INSTALLED, U2_PLANNED)
 
 @dataclass(frozen=True)
 class UtilitySpec:
-    """A utility: its three feeds and the names of its silver tables."""
+    """A utility: its three feeds, the rules for its silver and gold rows, and the names of its silver tables.
+
+    ``circuit_model`` and ``resource_model`` name entries of ``CIRCUIT_MODELS``
+    and ``RESOURCE_MODELS`` in ``gridlake.plans.layers``.
+    """
 
     name: str
     circuits: FeedSpec
     installed: FeedSpec
     planned: FeedSpec
+    circuit_model: str
+    resource_model: str
 
     @property
     def feeds(self) -> tuple[FeedSpec, FeedSpec, FeedSpec]:
@@ -241,8 +247,8 @@ class UtilitySpec:
         return f"silver_{self.name}_der"
 
 
-UTILITY1 = UtilitySpec("utility1", U1_CIRCUITS, U1_INSTALLED, U1_PLANNED)
-UTILITY2 = UtilitySpec("utility2", U2_CIRCUITS, U2_INSTALLED, U2_PLANNED)
+UTILITY1 = UtilitySpec("utility1", U1_CIRCUITS, U1_INSTALLED, U1_PLANNED, "segments", "projects")
+UTILITY2 = UtilitySpec("utility2", U2_CIRCUITS, U2_INSTALLED, U2_PLANNED, "circuits", "resources")
 UTILITIES = {u.name: u for u in (UTILITY1, UTILITY2)}
 
 GOLD_NETWORK_TABLE = "gold_network_details"

@@ -33,11 +33,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlake.operators.conform import rename_columns, stamp_from_period
 from gridlake.operators.dedup import first_per_key, smallest_per_key
-from gridlake.operators.upsert import merge_if_newer
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake
 from gridlake.specs import MONTH_COL, PERIOD_COL, TS_COL, U2_INSTALLED, U2_PLANNED, YEAR_COL, FeedSpec
 
+KEPT_VERSIONS = 2  # of each table that a stream maintains, so that readers can finish on the last one
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -172,9 +173,7 @@ def newest_first(columns: list[str], key: str) -> list[Column]:
 def upsert_newer(lake: Lake, namespace: str, table: str, batch: DataFrame, key: str) -> None:
     """Merges a micro-batch into a current-state table; a row wins only if it sorts first."""
     order = newest_first(batch.columns, key)
-    candidates = first_per_key(batch, [key], order)
-    merged = merge_if_newer(lake.read(namespace, table), candidates, [key], order) if lake.exists(namespace, table) else candidates
-    lake.publish(namespace, table, merged)
+    lake.upsert(namespace, table, first_per_key(batch, [key], order), [key], check_unique=False, order=order)
 
 
 def start_bronze_upsert(
@@ -189,6 +188,7 @@ def start_bronze_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_newer(lake, feed.utility, feed.bronze_table, batch, feed.bronze_key)
+        lake.expire_versions(feed.utility, feed.bronze_table, keep=KEPT_VERSIONS)
 
     return _start(stamped.writeStream.foreachBatch(merge).option("checkpointLocation", paths.checkpoint), keep_running)
 
@@ -338,6 +338,11 @@ class SummaryProgress:
         schema = "stream string, batch_id bigint, table_name string, version string"
         self.lake.publish("gold", SUMMARY_PROGRESS_TABLE, spark.createDataFrame(rows, schema))
 
+    def expire(self) -> None:
+        """Removes old versions, once the newest ones are recorded."""
+        for namespace, table in [*self.TABLES, ("gold", SUMMARY_TABLE), ("gold", SUMMARY_PROGRESS_TABLE)]:
+            self.lake.expire_versions(namespace, table, keep=KEPT_VERSIONS)
+
 
 def start_der_summary(
     spark: SparkSession, installed: StreamPaths, planned: StreamPaths, lake: Lake, ts: str | None = None,
@@ -378,6 +383,7 @@ def start_der_summary(
             lake.publish("gold", SUMMARY_STATE_TABLE, fold_contributions(parts))
             publish_summary(lake, lake.read("gold", SUMMARY_STATE_TABLE))
             progress.record(spark, batch_id)
+            progress.expire()
         finally:
             batch.unpersist()
 

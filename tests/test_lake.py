@@ -164,3 +164,64 @@ def test_csv_files_without_line_breaks_are_split(spark, tmp_path):
         assert whole.exceptAll(split).isEmpty() and split.count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_small_batch_rewrites_only_its_bucket(spark):
+    lake = Lake.fresh(spark, "t", bucket_rows=100)
+    rows = spark.range(1000).selectExpr("id AS k", "'old' AS v")
+    for _ in range(2):  # the second load spreads the rows over buckets
+        lake.upsert("u", "t", rows, ["k"])
+    before = lake.versions("u").current("t")
+    report = lake.upsert("u", "t", spark.createDataFrame([(7, "new")], "k bigint, v string"), ["k"])
+    after = lake.versions("u").current("t")
+    assert (before.buckets, len(set(after.parts) - set(before.parts))) == (16, 1)
+    assert (report.rows_in, report.rows_before, report.rows_after) == (1, 1000, 1000)
+    assert _rows(lake.read("u", "t").where("v = 'new'")) == [(7, "new")] and lake.read("u", "t").count() == 1000
+    changed = lake.changed_keys("u", "t", ["k"], since=before.number)
+    assert _rows(changed) == [(7, "update")]
+
+
+def test_upsert_removes_keys_and_leaves_equal_rows(spark):
+    lake = Lake.fresh(spark, "t", bucket_rows=2)
+    schema = "k int, v double, ts string"
+    for _ in range(2):
+        lake.upsert("u", "t", spark.createDataFrame([(i, float("nan"), "1") for i in range(8)] + [(None, None, "1")], schema), ["k"])
+    start = lake.versions("u").current("t").number
+    batch = spark.createDataFrame([(1, float("nan"), "2"), (2, 0.5, "2"), (9, 0.5, "2"), (None, None, "2")], schema)
+    gone = spark.createDataFrame([(3,), (77,)], "k int")
+    report = lake.upsert("u", "t", batch, ["k"], unless_equal_but=["ts"], gone=gone)
+    assert (report.rows_in, report.rows_before, report.rows_after) == (2, 9, 9)
+    assert _rows(lake.read("u", "t").where("ts = '2'").select("k")) == [(2,), (9,)]
+    assert lake.read("u", "t").where("k = 3").isEmpty()
+    assert _rows(lake.changed_keys("u", "t", ["k"], start, ["ts"])) == [(2, "update"), (3, "delete"), (9, "insert")]
+
+
+def test_columns_that_change_keep_all_rows(spark):
+    lake = Lake.fresh(spark, "t", bucket_rows=2)
+    for _ in range(2):
+        lake.upsert("u", "t", spark.range(9).selectExpr("int(id) AS k", "'a' AS v"), ["k"])
+    lake.upsert("u", "t", spark.createDataFrame([(1, "b", 5)], "k bigint, v string, w int"), ["k"])
+    assert lake.read("u", "t").count() == 9 and _rows(lake.read("u", "t").where("w = 5")) == [(1, "b", 5)]
+
+
+def test_any_session_removes_old_versions_and_leftovers(spark, monkeypatch):
+    from gridlake.sources.versions import Versions
+
+    lake = Lake.fresh(spark, "t", bucket_rows=10)
+    for period, rows in (("2025-01", 40), ("2025-02", 41), ("2025-02", 42), ("2025-03", 43)):
+        with lake.logged("load", period):
+            lake.upsert("u", "t", spark.range(rows).selectExpr("id AS k", "'a' AS v"), ["k"])
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Versions, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            lake.upsert("u", "t", spark.range(50).selectExpr("id AS k", "'b' AS v"), ["k"])
+    other = Lake(spark, lake.root, lake.prefix)
+    store = other.versions("u")
+    assert other.read("u", "t").where("v = 'b'").isEmpty()
+    assert other.expire_versions("u", "t", keep=2) == 2  # February was loaded twice
+    assert [(v.period, v.rows, store.read(v).count()) for v in store.all("t")] == [("2025-02", 42, 42), ("2025-03", 43, 43)]
+    stored = {r[0] for v in store.all("t") for r in spark.sql(f"SHOW PARTITIONS `{store.database}`.`{v.data}`").collect()}
+    assert {p.partition("=")[2] for p in stored} <= {p for v in store.all("t") for p in v.parts}
+    assert other.expire_versions("u", "t", keep=5) == 0
+    with pytest.raises(ValueError):
+        other.expire_versions("u", "t", keep=0)

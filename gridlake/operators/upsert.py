@@ -34,12 +34,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def marked_merge(
     target: DataFrame, source: DataFrame, keys: Sequence[str],
-    order: Sequence[Column] | None = None, unless_equal_but: Sequence[str] | None = None,
+    order: Sequence[Column] | None = None, unless_equal_but: Sequence[str] | None = None, whole: bool = False,
 ) -> DataFrame:
     """The rows of ``merge_by_key`` with ``IS_NEW`` (it is the source's row) and ``WAS_STORED`` (its key was there).
 
     With ``order``, the row of a key that sorts first stays, wherever it comes from.
     With ``unless_equal_but``, a stored row stays if the new one differs in these columns only.
+    If the source is the ``whole`` new state, stored keys that it lacks are left out.
     """
     columns = target.columns + [c for c in source.columns if c not in target.columns]
     lacking = [c for c in target.columns if c not in source.columns]
@@ -61,6 +62,8 @@ def marked_merge(
             beside[side] = F.first(F.when(mine, compared), ignorenulls=True).over(same_key)
         same = F.col("__new_row").isNotNull() & F.col("__new_row").eqNullSafe(F.col("__old_row"))
         stays = F.when(same, ~F.col(IS_NEW)).otherwise(stays)
+    if whole:
+        stays = stays & F.col("__any_new")
     kept = rows.withColumns(beside).where(stays)
     return kept.withColumns(
         {c: F.when(F.col(IS_NEW), F.col("__stored")[c]).otherwise(F.col(c)) for c in lacking}

@@ -51,8 +51,8 @@ def withdraw_from_silver(lake: Lake, utility: UtilitySpec, ts: str) -> None:
     rule = layers.CIRCUIT_MODELS[utility.circuit_model]
     if circuits.bronze_mode == "period":
         rows = rule(lake.read(ns, circuits.bronze_table), ts)
-        stored = lake.read(ns, utility.silver_circuits_table)
-        _replace_state(lake, ns, utility.silver_circuits_table, rows, list(jobs.CIRCUIT_KEYS), stored)
+        lake.upsert(ns, utility.silver_circuits_table, rows, list(jobs.CIRCUIT_KEYS), check_unique=False,
+                    unless_equal_but=[TS_COL], whole=True)
     else:
         jobs.update_silver(lake, utility, utility.silver_circuits_table, [circuits], jobs.CIRCUIT_KEYS, lambda c: rule(c, ts))
     jobs.load_silver_der(lake, utility, ts)

@@ -175,23 +175,20 @@ def update_silver(
 
     Each silver version records the bronze versions it was made from.  The next
     load takes up everything since then, so a load that failed is made good by the
-    next one.  Rows that come out as they are stored stay untouched, and keys that
-    bronze no longer holds are removed.  ``build`` makes silver rows from rows of
-    the bronze tables, in the order of ``feeds``.
+    next one.  Where these versions have no rows in common with the bronze tables of
+    now, all silver rows are worked out.  Either way, rows that come out as they are
+    stored stay untouched, and keys that bronze no longer holds are removed.  ``build``
+    makes silver rows from rows of the bronze tables, in the order of ``feeds``.
     """
     ns, store = utility.name, lake.versions(utility.name)
     stored = store.current(table)
     sources = {f.bronze_table: store.current(f.bronze_table).number for f in feeds}
     bronze = [lake.read(ns, f.bronze_table) for f in feeds]
-    if stored is None:
-        return lake.upsert(ns, table, build(*bronze), list(keys), check_unique=False, sources=sources)
-    if not stored.sources:  # built in another way
-        return lake.publish(ns, table, build(*bronze), sources=sources)
-    changes = [
-        lake.changed_keys(ns, f.bronze_table, [f.bronze_key], stored.sources[f.bronze_table], [specs.TS_COL]) for f in feeds
-    ]
-    if any(c is None for c in changes):  # the bronze version of the last load has expired
-        return lake.publish(ns, table, build(*bronze), sources=sources)
+    since = stored.sources if stored else {}
+    if not all(lake.shares_rows(ns, f.bronze_table, since.get(f.bronze_table)) for f in feeds):
+        return lake.upsert(ns, table, build(*bronze), list(keys), check_unique=False, unless_equal_but=[specs.TS_COL],
+                           whole=True, sources=sources)
+    changes = [lake.changed_keys(ns, f.bronze_table, [f.bronze_key], since[f.bronze_table], [specs.TS_COL]) for f in feeds]
     schema = lake.read(ns, table).select(*keys).schema
 
     def silver_keys(rows: DataFrame) -> DataFrame:

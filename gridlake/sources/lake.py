@@ -250,7 +250,7 @@ class Lake:
     def upsert(
         self, namespace: str, table: str, batch: DataFrame, keys: list[str], check_unique: bool = True,
         order: Sequence[Column] | None = None, unless_equal_but: Sequence[str] | None = None,
-        gone: DataFrame | None = None, sources: dict[str, int] | None = None,
+        gone: DataFrame | None = None, whole: bool = False, sources: dict[str, int] | None = None,
     ) -> LoadReport:
         """Upserts ``batch`` by ``keys`` (NULL-safe); rejects a batch repeating a key.
 
@@ -262,7 +262,8 @@ class Lake:
 
         With ``order``, a stored row that sorts first stays.  With
         ``unless_equal_but``, so does one that differs in these columns only.
-        Keys in ``gone`` are removed.  ``sources`` is recorded with the version.
+        Keys in ``gone`` are removed; if the batch is the ``whole`` new state, so are all keys that it lacks.
+        ``sources`` is recorded with the version.
         """
         if check_unique:
             most = duplicate_keys(batch, keys).agg(F.max("rows")).first()[0]
@@ -278,7 +279,7 @@ class Lake:
         def merged(stored: DataFrame) -> DataFrame:
             if gone is not None:
                 stored = stored.withColumn(GONE, F.lit(False))
-            return marked_merge(stored, batch, keys, order, unless_equal_but)
+            return marked_merge(stored, batch, keys, order, unless_equal_but, whole)
 
         buckets = bucket_count(now.rows if now else 0, self.bucket_rows)
         touched = None
@@ -288,7 +289,7 @@ class Lake:
         else:
             new = merged(store.read(now))
             same_columns = new.drop(GONE, IS_NEW, WAS_STORED).schema.simpleString() == store.read(now).schema.simpleString()
-            if same_columns and now.keys == keys and 1 < now.buckets >= buckets:
+            if not whole and same_columns and now.keys == keys and 1 < now.buckets >= buckets:
                 batch = batch.persist()
                 buckets = now.buckets
                 found = batch.select(bucket_of(keys, buckets)).distinct().collect()  # bucket numbers
@@ -298,15 +299,16 @@ class Lake:
         counts = Observation()
         removed = F.col(GONE) if gone is not None else F.lit(False)
         counted = new.observe(
-            counts, F.count_if(F.col(IS_NEW) & ~removed).alias("new"),
+            counts, F.count_if(~removed).alias("all"), F.count_if(F.col(IS_NEW) & ~removed).alias("new"),
             F.count_if(F.col(IS_NEW) & ~removed & ~F.col(WAS_STORED)).alias("inserted"),
             F.count_if(F.col(IS_NEW) & removed & F.col(WAS_STORED)).alias("removed"),
         )
         version = replace(now, buckets=buckets, keys=list(keys), period=_PERIOD.get(None), sources=sources or {})
         version = store.write(version, counted.where(~removed).drop(GONE, IS_NEW, WAS_STORED), touched)
+        rows = counts.get["all"]
         if touched is not None:
             batch.unpersist()
-        rows = now.rows + counts.get["inserted"] - counts.get["removed"]
+            rows = now.rows + counts.get["inserted"] - counts.get["removed"]
         store.publish(replace(version, rows=rows))
         return self._report(LoadReport(table, counts.get["new"], now.rows, rows))
 
@@ -321,6 +323,12 @@ class Lake:
         store.publish(replace(version, rows=rows))
         return self._report(LoadReport(table, rows, now.rows, rows))
 
+    def shares_rows(self, namespace: str, table: str, since: int | None) -> bool:
+        """Whether version ``since`` is still there and has parts in common with the newest one."""
+        store = self.versions(namespace)
+        before = store.version(table, since) if since else None
+        return before is not None and not set(before.parts).isdisjoint(store.current(table).parts)
+
     def changed_keys(
         self, namespace: str, table: str, keys: list[str], since: int, apart_from: Sequence[str] = (),
         until: int | None = None,

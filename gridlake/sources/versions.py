@@ -73,8 +73,8 @@ class Versions:
         return f"`{self.database}`.`{table}`"
 
     def _record(self, view: str) -> Version | None:
-        found = self.spark.sql(f"SHOW TBLPROPERTIES {self._name(view)}").where(F.col("key") == RECORD).first()
-        return Version(**json.loads(found["value"])) if found else None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(view)}").collect())
+        return Version(**json.loads(properties[RECORD])) if RECORD in properties else None
 
     def current(self, table: str) -> Version | None:
         return self._record(table) if self.spark.catalog.tableExists(self._name(table)) else None

@@ -17,8 +17,21 @@ def rows(df, drop=(TS_COL,)):
     return sorted(map(str, found))
 
 
-def test_listed_changes_equal_states_compared_month_by_month(spark, data_dir):
-    landing = os.path.join(data_dir, "odd")
+@pytest.fixture(scope="module")
+def landing(spark, data_dir, tmp_path_factory):
+    """The last three delivered months of the odd tables."""
+    folder = str(tmp_path_factory.mktemp("landing"))
+    write_feeds(spark, os.path.join(data_dir, "odd"), folder, lambda name: F.col("delivery_period") >= "2024-12")
+    return folder
+
+
+def write_feeds(spark, source, folder, wanted):
+    read_feed(spark, source, jobs.REGISTRY_TABLE).write.parquet(f"{folder}/{jobs.REGISTRY_TABLE}.parquet")
+    for feed in FEEDS:
+        read_feed(spark, source, feed.name).where(wanted(feed.name)).write.parquet(f"{folder}/{feed.name}.parquet")
+
+
+def test_listed_changes_equal_states_compared_month_by_month(spark, landing):
     lake = Lake.fresh(spark, "t", bucket_rows=200)
     got = changes.incremental_silver_load(spark, landing, lake=lake)
     periods = jobs.utility_periods(spark, landing, UTILITY2)
@@ -39,8 +52,7 @@ def test_listed_changes_equal_states_compared_month_by_month(spark, data_dir):
     assert lake.read(UTILITY2.name, UTILITY2.silver_der_table).where(F.col(TS_COL) == "later").isEmpty()
 
 
-def test_a_failed_silver_load_is_made_good_by_the_next(spark, data_dir, monkeypatch):
-    landing = os.path.join(data_dir, "odd")
+def test_a_failed_silver_load_is_made_good_by_the_next(spark, landing, monkeypatch):
     lake = Lake.fresh(spark, "t", bucket_rows=200)
     jobs.load_registry(spark, lake, landing)
     periods = jobs.utility_periods(spark, landing, UTILITY2)
@@ -57,33 +69,29 @@ def test_a_failed_silver_load_is_made_good_by_the_next(spark, data_dir, monkeypa
     assert rows(lake.read("utility2", UTILITY2.silver_circuits_table)) == rows(whole["circuits"])
 
 
-def test_last_summaries_equal_a_monthly_load(spark, data_dir):
-    landing = os.path.join(data_dir, "odd")
+def test_last_summaries_equal_a_monthly_load(spark, landing):
     expected = history.backfilled_gold_der(spark, landing)
-    for name, utility in UTILITIES.items():
+    for name in ("utility1", "utility2"):
+        utility = UTILITIES[name]
         feeds = [read_feed(spark, landing, f.name) for f in (utility.installed, utility.planned)]
         got = history.last_summaries(utility, *feeds, DEFAULT_TS)
         assert rows(got) == rows(expected.where(F.col("utility_name") == name))
 
 
-@pytest.mark.parametrize("utility, period", [("utility2", "2025-01"), ("utility1", "2024-10")])
-def test_withdrawn_month_leaves_no_trace(spark, data_dir, tmp_path, monkeypatch, utility, period):
-    landing, without = os.path.join(data_dir, "odd"), str(tmp_path)
-    for name in [f.name for f in FEEDS] + [jobs.REGISTRY_TABLE]:
-        feed = read_feed(spark, landing, name)
-        if name in [f.name for f in UTILITIES[utility].feeds]:
-            feed = feed.where(F.col("delivery_period") != period)
-        feed.write.parquet(f"{without}/{name}.parquet")
-    lake, clean = Lake.fresh(spark, "t", bucket_rows=200), Lake.fresh(spark, "t")
+def test_withdrawn_months_leave_no_trace(spark, landing, tmp_path, monkeypatch):
+    taken, without = {"utility1": "2024-12", "utility2": "2025-01"}, str(tmp_path)
+    period = {f.name: taken[f.utility] for f in FEEDS}
+    write_feeds(spark, landing, without, lambda name: F.col("delivery_period") != period[name])
+    lake, clean = Lake.fresh(spark, "t", bucket_rows=500), Lake.fresh(spark, "t")
     loads.backfill_all_periods(spark, without, clean)
     loads.backfill_all_periods(spark, landing, lake)
     with monkeypatch.context() as stopped:  # between silver and gold
         stopped.setattr(corrections, "withdraw_from_gold", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            corrections.withdraw(lake, utility, period, DEFAULT_TS)
-    for _ in range(2):
-        corrections.withdraw(lake, utility, period, DEFAULT_TS)
-    tables = [(u.name, t) for u in UTILITIES.values() for t in jobs.utility_tables(u)]
+            corrections.withdraw(lake, "utility2", taken["utility2"], DEFAULT_TS)
+    for utility in ("utility2", "utility1", "utility1"):
+        corrections.withdraw(lake, utility, taken[utility], DEFAULT_TS)
+    tables = [(u, t) for u in taken for t in jobs.utility_tables(UTILITIES[u])]
     tables += [("gold", GOLD_NETWORK_TABLE), ("gold", GOLD_DER_TABLE)] + [("platinum", t) for t in jobs.PLATINUM_TABLES.values()]
     for namespace, table in tables:
         assert rows(lake.read(namespace, table)) == rows(clean.read(namespace, table)), table

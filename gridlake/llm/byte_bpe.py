@@ -51,17 +51,28 @@ def byte_characters() -> list[str]:
 
 
 class Remembered(dict):
-    """Results of ``make`` for texts seen before, for up to ``limit`` texts at a time."""
+    """Results of ``make`` for short texts seen before.
+
+    Their characters and results, and ``OVERHEAD`` for each, come to ``limit`` at most.
+    """
+
+    LONGEST = 48  # characters; longer texts seldom come again
+    OVERHEAD = 8
 
     def __init__(self, make: Callable[[str], tuple[int, ...]], limit: int):
         super().__init__()
         self.make = make
         self.limit = limit
+        self.held = 0
 
     def __missing__(self, text: str) -> tuple[int, ...]:
-        if len(self) >= self.limit:
-            self.clear()
-        made = self[text] = self.make(text)
+        made = self.make(text)
+        if len(text) <= self.LONGEST:
+            self.held += len(text) + len(made) + self.OVERHEAD
+            if self.held > self.limit:
+                self.clear()
+                self.held = len(text) + len(made) + self.OVERHEAD
+            self[text] = made
         return made
 
 
@@ -96,7 +107,7 @@ class ByteBpe:
     Each line of that file has a token in Base64 and its rank, which is its id.
     """
 
-    def __init__(self, vocabulary: bytes, remembered: int = 200_000):
+    def __init__(self, vocabulary: bytes, remembered: int = 3_000_000):
         ranks = read_ranks(vocabulary)
         self.characters = dict(enumerate(byte_characters()))
         names = {token: self._spelled(token) for token in ranks}

@@ -181,3 +181,15 @@ def test_language_model_filter_grows_with_its_entries():
     keys = np.random.default_rng(5).integers(0, 2**63, 200_000).astype(np.uint64)
     sizes = [len(bloom_language_model.filter_part(keys[:n], np.ones(n, np.int64))) for n in (2_000, 200_000)]
     assert sizes[1] == 100 * sizes[0]
+
+
+def test_remembered_runs_stay_within_their_limit():
+    coder = byte_bpe.ByteBpe(byte_bpe.read_vocabulary(), remembered=20_000)
+    made = random.Random(9)
+    for _ in range(300):  # made-up Chinese paragraphs without white space, and short words
+        paragraph = "".join(chr(made.randrange(0x4E00, 0x9FFF)) for _ in range(300))
+        text = f"{paragraph} {made.randrange(10**6)}"
+        assert coder.decode(coder.encode(text)) == text
+    for memory in (coder.runs, coder.pieces):
+        assert sum(len(k) + len(v) for k, v in memory.items()) <= memory.limit
+        assert max(map(len, memory)) <= memory.LONGEST

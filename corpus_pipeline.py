@@ -7,6 +7,7 @@ between.  All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridlake.llm import byte_bpe, line_dedup, mixing, near_duplicates, quality_classifier
 from gridlake.llm.common import read_table, stored
@@ -33,9 +34,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the character each token starts in."""
-    return byte_bpe.encode_texts(docs, byte_bpe.read_vocabulary())
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token ids of each document, the character each token starts in, and the digest of the text that the ids decode to."""
+    vocabulary = byte_bpe.read_vocabulary()
+    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, vocabulary), vocabulary)
+    return decoded.select("doc_id", "ids", "starts", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -43,7 +46,7 @@ STAGES = [
     ("line dedup", drop_shared_lines),
     ("near duplicates", drop_near_duplicates),
     ("source mix", mix_sources),
-    ("byte-level BPE", encode),
+    ("byte-level BPE", encode_and_decode),
 ]
 
 

@@ -34,6 +34,8 @@ from gridlake.specs import (
     FeedSpec,
 )
 
+LARGE_RATING = 1e15  # ratings from here on are summed as doubles
+
 
 def _keyed_deliveries(df: DataFrame, key: str) -> DataFrame:
     """One row per non-NULL key and delivered month: the smallest by the other columns."""
@@ -137,7 +139,8 @@ def cumulative_installed_capacity(spark: SparkSession, landing_dir: str) -> Data
     Each key's rating is turned into changes (its first value, then the
     difference to its previous delivery), which are summed per month and
     accumulated over months.  Work grows with the rows, not with keys × months.
-    Sums use exact decimals so that adding and removing a value cancels exactly.
+    Sums use exact decimals so that adding and removing a value cancels exactly;
+    ratings too large for them are summed apart.
     """
     frames = []
     for utility, feed, rating in (
@@ -145,19 +148,27 @@ def cumulative_installed_capacity(spark: SparkSession, landing_dir: str) -> Data
         ("utility2", U2_INSTALLED, F.col("DER_NAMEPLATE_RATING")),
     ):
         rows = _keyed_deliveries(read_feed(spark, landing_dir, feed.name), feed.key).select(
-            feed.key, PERIOD_COL, rating.cast("decimal(38,10)").alias("rating")
+            feed.key, PERIOD_COL, rating.alias("rating")
         )
+        exact = F.when(F.abs("rating") < LARGE_RATING, F.col("rating")).cast("decimal(38,10)")
+        rows = rows.withColumns({"exact": exact, "large": F.when(F.abs("rating") >= LARGE_RATING, F.col("rating"))})
         w = Window.partitionBy(feed.key).orderBy(PERIOD_COL)
         prev = F.lag("rating").over(w)
         first = F.lag(PERIOD_COL).over(w).isNull()
+
+        def change(c: str) -> Column:
+            return F.coalesce(F.col(c), F.lit(0)) - F.coalesce(F.lag(c).over(w), F.lit(0))
+
         changes = rows.select(
             PERIOD_COL,
             F.when(first, 1).otherwise(0).alias("d_keys"),
-            (F.coalesce(F.col("rating"), F.lit(0)) - F.when(first, 0).otherwise(F.coalesce(prev, F.lit(0)))).alias("d_kw"),
+            change("exact").alias("d_kw"),
+            change("large").alias("d_large"),
             (F.when(F.col("rating").isNotNull(), 1).otherwise(0) - F.when(first | prev.isNull(), 0).otherwise(1)).alias("d_rated"),
         )
         per_period = changes.groupBy(PERIOD_COL).agg(
-            F.sum("d_keys").alias("d_keys"), F.sum("d_kw").alias("d_kw"), F.sum("d_rated").alias("d_rated")
+            F.sum("d_keys").alias("d_keys"), F.sum("d_kw").alias("d_kw"), F.sum("d_large").alias("d_large"),
+            F.sum("d_rated").alias("d_rated"),
         )
         run = Window.orderBy(PERIOD_COL).rowsBetween(Window.unboundedPreceding, 0)
         frames.append(
@@ -165,7 +176,9 @@ def cumulative_installed_capacity(spark: SparkSession, landing_dir: str) -> Data
                 F.lit(utility).alias("utility_name"),
                 PERIOD_COL,
                 F.sum("d_keys").over(run).cast("bigint").alias("resources"),
-                F.when(F.sum("d_rated").over(run) > 0, F.sum("d_kw").over(run).cast("double")).alias("total_kw"),
+                F.when(
+                    F.sum("d_rated").over(run) > 0, F.sum("d_kw").over(run).cast("double") + F.sum("d_large").over(run)
+                ).alias("total_kw"),
             )
         )
     return stack(frames)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions import composite_circuit_id, is_plain_decimal, is_slash_date_prefix
+from gridlake.operators.candidate_keys import candidate_keys
 from gridlake.operators.conform import rename_columns, stack
 from gridlake.operators.dedup import current_state, dedup_rows
 from gridlake.operators.quality import distinct_row_count, feed_key_stats, schema_report
@@ -242,3 +243,16 @@ def approx_distinct_keys(spark: SparkSession, landing_dir: str, rsd: float = 0.0
         )
     return stack(frames)
 
+
+def candidate_key_search(
+    spark: SparkSession, landing_dir: str, min_percent: float = 95, max_columns: int = 3
+) -> DataFrame:
+    """Per feed, the smallest sets of columns that identify a delivered row, to choose keys from.
+
+    ``min_percent`` below 100 allows for faulty deliveries.  The time of receipt is left out.
+    """
+    found = []
+    for feed in FEEDS:
+        keys, total = candidate_keys(read_feed(spark, landing_dir, feed.name).drop(RECEIVED_COL), min_percent, max_columns)
+        found += [(feed.name, ",".join(columns), n, total) for columns, n in keys.items()]
+    return spark.createDataFrame(found, "table_name string, column_set string, distinct_values bigint, distinct_rows bigint")

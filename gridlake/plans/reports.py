@@ -19,7 +19,7 @@ from gridlake.plans import jobs, layers, loads
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake
 from gridlake.sources.landing import read_feed
-from gridlake.specs import DEFAULT_TS, FEEDS, KEYED_FEEDS, PERIOD_COL, RECEIVED_COL, UTILITY1
+from gridlake.specs import DEFAULT_TS, FEEDS, KEYED_FEEDS, PERIOD_COL, RECEIVED_COL, UTILITY1, FeedSpec
 
 REFERENCE_TIME = "2025-03-01 00:00:00"
 
@@ -251,8 +251,9 @@ def candidate_key_search(
 
     ``min_percent`` below 100 allows for faulty deliveries.  The time of receipt is left out.
     """
-    found = []
-    for feed in FEEDS:
+    def search(feed: FeedSpec) -> list[tuple]:
         keys, total = candidate_keys(read_feed(spark, landing_dir, feed.name).drop(RECEIVED_COL), min_percent, max_columns)
-        found += [(feed.name, ",".join(columns), n, total) for columns, n in keys.items()]
+        return [(feed.name, ",".join(columns), n, total) for columns, n in keys.items()]
+
+    found = sum(jobs.side_by_side([lambda f=feed: search(f) for feed in FEEDS]), [])
     return spark.createDataFrame(found, "table_name string, column_set string, distinct_values bigint, distinct_rows bigint")

@@ -9,8 +9,6 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYTHONPATH")) if p)
 
-from gridlake.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
@@ -20,6 +18,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from gridlake.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="gridlake-tests-")
     session = build_session(
         "gridlake-tests",

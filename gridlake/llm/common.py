@@ -76,11 +76,13 @@ _BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
 _GAPS = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 TEXT_END = b"\xff"  # never in UTF-8
 GROUP_BYTES = 2_000_000
+BLOCK_BITS = 20
+HASH_BLOCK = 1 << BLOCK_BITS  # bytes whose running sums are held at once
 
 
 @lru_cache(maxsize=2)
-def _powers(base: int, size: int) -> np.ndarray:
-    out = np.full(size, base, np.uint64)
+def _powers(base: int) -> np.ndarray:
+    out = np.full(HASH_BLOCK, base, np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -91,18 +93,30 @@ def word_hashes(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.
     ``lower`` treats A-Z as a-z.
     Before the first text and after each one stands the hash of an end mark;
     the second array holds the indexes of these marks.  A word's hash is a
-    polynomial of its bytes, taken from running sums over all texts at once.
+    polynomial of its bytes, taken from running sums over all texts.  The sums
+    are made block by block and kept only at the edges of words, so a very long
+    text or word needs no more than a few times its own size.
     """
     mark = b"\n" + TEXT_END + b"\n"
     joined = mark.join([b"", *texts, b""])
     data = np.frombuffer(joined.lower() if lower else joined, np.uint8)
-    size = 1 << max(21, len(data).bit_length())
-    gaps = np.concatenate(([True], _GAPS[data], [True]))
-    edges = np.flatnonzero(gaps[1:] != gaps[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[data] * _powers(_STEP, size)[: len(data)])))
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(pow(_STEP, -1, 2**64), size)[starts])
-    return hashes, np.flatnonzero(data[starts] == TEXT_END[0])
+    gaps = _GAPS[data]
+    edges = np.flatnonzero(gaps[1:] != gaps[:-1]) + 1
+    sums = np.empty(len(edges), np.uint64)
+    inverse = pow(_STEP, -1, 2**64)
+    unshift = np.empty(len(data) // HASH_BLOCK + 1, np.uint64)
+    total = 0
+    for i, first in enumerate(range(0, len(data), HASH_BLOCK)):
+        block = data[first : first + HASH_BLOCK]
+        shift = pow(_STEP, first, 2**64)
+        unshift[i] = pow(inverse, first, 2**64)
+        running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTES[block] * _powers(_STEP)[: len(block)])))
+        low, high = np.searchsorted(edges, (first, first + HASH_BLOCK))
+        sums[low:high] = running[edges[low:high] - first] * np.uint64(shift) + np.uint64(total)
+        total = (total + int(running[-1]) * shift) % 2**64
+    starts = edges[::2]
+    hashes = (sums[1::2] - sums[::2]) * _powers(inverse)[starts & (HASH_BLOCK - 1)] * unshift[starts >> BLOCK_BITS]
+    return mixed(hashes), np.flatnonzero(data[starts] == TEXT_END[0])
 
 
 def text_parts(batches: Iterator[pa.RecordBatch], at: int = 1) -> Iterator[pa.RecordBatch]:

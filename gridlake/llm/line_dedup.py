@@ -35,26 +35,42 @@ def line_hash(line: Column) -> Column:
     return F.when(F.length(line) >= MIN_CHARACTERS, F.get(hashes, F.lit(0)))
 
 
+def text_key() -> list[Column]:
+    """Names a row by its id and text; rows alike in both lose the same lines."""
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("print")]
+
+
 def shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``id`` and ``dropped``, the hashes of the lines that each document loses.
+    """``id``, ``print`` and ``dropped``, the positions of the lines that each text loses.
 
     Each document counts once for a line, however often it repeats it; ids are
     spread before they are counted, so a line of a third of all documents is no
     larger task than others.
     """
-    hashes = F.filter(F.transform(lines(), line_hash), lambda h: h.isNotNull())
+    hashed = docs.select(*text_key(), F.transform(lines(), line_hash).alias("lines"))  # so that no line's row holds the text
     held = stored(
-        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"),
-                    F.explode(F.array_distinct(hashes)).alias("line")),
+        hashed.select("id", "print", F.posexplode("lines").alias("position", "line")).where(F.col("line").isNotNull()),
         "line-hashes",
     )
     common = stored(
-        held.distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
+        held.select("id", "line").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
         .where(F.col("n") >= min_documents).select("line", "keeper"),
         "common-lines",
     )
     lost = held.join(common, "line").where(F.col("id") != F.col("keeper"))
-    return stored(lost.groupBy("id").agg(F.collect_set("line").alias("dropped")), "dropped-lines")
+    return stored(lost.groupBy("id", "print").agg(F.collect_set("position").alias("dropped")), "dropped-lines")
+
+
+def remaining_lines(text: str) -> Column:
+    """The lines of a text whose positions are not in ``dropped``, in time proportional to their number.
+
+    The outer ``transform`` binds the lines, so the text is split once.
+    """
+    def at_kept_positions(split: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(split) - 1)
+        return F.transform(F.array_except(every, F.col("dropped")), lambda i: F.get(split, i))
+
+    return F.get(F.transform(F.array(lines(text)), at_kept_positions), F.lit(0))
 
 
 def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -65,15 +81,13 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     nothing stays as it is; a null text becomes an empty one.
     """
     dropped = shared_lines(docs, min_documents)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"),
-                       F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"))
-    joined = rows.join(dropped.hint("merge"), "id", "left")  # what is dropped grows with the corpus
-    hashed = F.transform(lines(), lambda x: F.struct(x.alias("line"), line_hash(x).alias("hash")))
-    stays = F.filter(hashed, lambda x: x["hash"].isNull() | ~F.array_contains("dropped", x["hash"]))
-    kept = F.when(F.col("dropped").isNull(), lines()).otherwise(F.transform(stays, lambda x: x["line"]))
-    split = joined.select("row", F.size(lines()).cast("long").alias("n_lines"), kept.alias("kept"))
-    return split.select("row", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
-                        F.array_join("kept", "\n").alias("kept"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *text_key())
+    joined = rows.join(dropped.hint("merge"), ["id", "print"], "left")  # what is dropped grows with the corpus
+    kept = F.when(F.col("dropped").isNull(), F.coalesce("row.text", F.lit(""))).otherwise(
+        F.array_join(remaining_lines("row.text"), "\n")
+    )
+    return joined.select("row", F.size(lines("row.text")).cast("long").alias("n_lines"),
+                         F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"), kept.alias("kept"))
 
 
 def without_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -1,7 +1,10 @@
 """Operators that compare or gather documents, against brute force on small rows made for the tests."""
 
+import hashlib
+import os
 import random
 from collections import Counter
+from string import ascii_uppercase
 
 import numpy as np
 from odd_rows import ODD_ROWS
@@ -75,6 +78,42 @@ def test_shared_lines_stay_in_the_largest_id_only(spark, documents):
     assert line_dedup.drop_shared_lines(documents([])).count() == 0
 
 
+def plain_line_dedup(rows):
+    """Expected (id, lines, dropped lines, digest) of each (id, text)."""
+    blank = " \t\n\v\f\r"
+    lower = str.maketrans(ascii_uppercase, ascii_uppercase.lower())
+    keys = [[line.strip(blank).translate(lower) for line in (text or "").split("\n")] for _, text in rows]
+    holders = {}
+    for (i, _), found in zip(rows, keys):
+        for key in found:
+            if len(key) >= 40:
+                holders.setdefault(key, set()).add(i)
+    out = []
+    for (i, text), found in zip(rows, keys):
+        kept = [line for line, key in zip((text or "").split("\n"), found)
+                if len(holders.get(key, ())) < 5 or i == max(holders[key])]
+        digest = hashlib.sha256("\n".join(kept).encode()).hexdigest()
+        out.append((i, len(found), len(found) - len(kept), digest))
+    return sorted(out)
+
+
+def test_line_dedup_of_all_documents_equals_brute_force(spark, data_dir):
+    for size in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, size)
+        docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+        found = sorted(map(tuple, line_dedup.deduplicated_lines(spark, folder).collect()))
+        assert found == plain_line_dedup([tuple(r) for r in docs])
+
+
+def test_texts_of_very_many_shared_lines_lose_them_all(spark, documents):
+    shared = [f"line {i} that every one of the long texts has, in the same place" for i in range(50_000)]
+    rows = [(i, "\n".join([f"start {i}", *shared, "", f"end {i}"]), "a") for i in range(5)]
+    rows.append((0, "\n".join(["other part of the first", shared[7], shared[7]]), "a"))
+    kept = line_dedup.drop_shared_lines(documents(rows)).select("row.doc_id", "n_dropped", "kept").collect()
+    assert sorted((r.doc_id, r.n_dropped) for r in kept) == [(0, 2), (0, 50_000), (1, 50_000), (2, 50_000), (3, 50_000), (4, 0)]
+    assert {r.kept for r in kept if r.doc_id < 4} == {f"start {i}\n\nend {i}" for i in range(4)} | {"other part of the first"}
+
+
 def test_near_duplicate_groups_equal_brute_force(spark, documents):
     made = random.Random(6)
     rows, base = list(ODD_ROWS), [f"w{made.randrange(10**6)}" for _ in range(60)]

@@ -18,6 +18,7 @@ from gridlake.llm import (
     bloom_language_model,
     boosted_trees,
     byte_bpe,
+    common,
     line_field,
     line_quality,
     quality_classifier,
@@ -32,6 +33,15 @@ def sorted_rows(df):
     return sorted(map(tuple, df.collect()), key=str)
 
 
+def test_a_word_has_one_hash_wherever_it_stands():
+    size = common.HASH_BLOCK
+    for shift in range(-6, 7):  # the word "straddle" lies across the edge between two blocks, or close to it
+        hashes, ends = common.word_hashes([b"Straddle x", b"a " * ((size - 20 + shift) // 2) + b" straddle", b"y" * 3 * size + b" x"])
+        first, second, third, last = ends
+        assert hashes[first + 1] == hashes[third - 1] and hashes[first + 2] == hashes[last - 1]
+        assert (third - second, last - third) == ((size - 20 + shift) // 2 + 2, 3)
+
+
 def test_word_pieces_match_greedy_search(spark, documents):
     lines = word_pieces.read_vocabulary()
     vocabulary = {base64.b64decode(line.split()[0]) for line in lines.splitlines()}

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlake.functions import composite_circuit_id, is_plain_decimal, is_slash_date_prefix
+from gridlake.functions import composite_circuit_id, is_plain_decimal, is_slash_date_prefix, parse_decimal
 from gridlake.operators.candidate_keys import candidate_keys
 from gridlake.operators.conform import rename_columns, stack
 from gridlake.operators.dedup import current_state, dedup_rows
+from gridlake.operators.drift import column_drift
 from gridlake.operators.quality import distinct_row_count, feed_key_stats, schema_report
 from gridlake.plans import jobs, layers, loads
 from gridlake.schemas import landing_schema
@@ -257,3 +258,18 @@ def candidate_key_search(
 
     found = sum(jobs.side_by_side([lambda f=feed: search(f) for feed in FEEDS]), [])
     return spark.createDataFrame(found, "table_name string, column_set string, distinct_values bigint, distinct_rows bigint")
+
+
+def delivery_drift_report(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How far each delivered column's values shifted since the month before, for every feed.
+
+    A changed unit, code or default shows as a drift close to 1 before the
+    month is published.  Numbers that arrive as text count as numbers, or as
+    NULL where they fail to convert.  Delivering every row twice changes nothing.
+    """
+    reports = []
+    for feed in FEEDS:
+        numbers = [c for c, kind in CONVERSION_CHECKS.get(feed.name, ()) if kind == "number"]
+        rows = read_feed(spark, landing_dir, feed.name).drop(RECEIVED_COL).withColumns({c: parse_decimal(c) for c in numbers})
+        reports.append(column_drift(rows, PERIOD_COL).select(F.lit(feed.name).alias("table_name"), "*"))
+    return stack(reports)

@@ -9,9 +9,11 @@ Documents with equal sets are one class from the start, so copies are never
 paired.  Within a band's bucket, all members are first compared with the one
 that shares most buckets with others, which connects most groups.  In buckets
 that still hold several components, blocks of members are then compared inside
-a task, which returns only the links that connect components.  A pair goes
-through a similarity estimate corrected for chance collisions, and a link is
-confirmed on the full sets.
+a task, which returns only the links that connect components.  Large buckets
+are thinned out first: two members that consist largely of rare shingles can
+only be similar if they share one of these, so they meet by that shingle and not
+in blocks.  A pair goes through a similarity estimate corrected for chance
+collisions, and a link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ BANDS = REGISTERS // BAND_ROWS
 BORROWS = 128
 MARGIN = 0.2  # five standard errors of the estimate
 BLOCK = 256  # members of a bucket that are compared with as many others in one task
+RARE = 3  # sets that a rare shingle is in, at most; ``rare_shingles`` can name no more
 
 
 def shingle_sets(texts: list[bytes], words: int) -> Iterator[np.ndarray]:
@@ -179,6 +182,80 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def confirmed(pairs: DataFrame, marks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that are links, first by their registers, then by their full sets."""
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
+    shared = F.size(F.array_intersect("sa", "sb"))
+    return (
+        _estimated(pairs, marks, percent).join(a, "a").join(b, "b")
+        .select("a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb") - shared).alias("all"))
+        .where(F.col("shared") * 100 >= F.col("all") * percent).select("a", "b")
+    )
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """``holders``, the ids of the sets that a shingle is in, for each shingle in at most ``RARE`` of them.
+
+    Smallest, largest and combined id name up to three holders, so that a
+    shingle of every set is still summed up before the shuffle.
+    """
+    found = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.bit_xor("doc_id").alias("all"),
+    ).where(F.col("n") <= RARE)
+    third = F.col("all").bitwiseXOR(F.col("a")).bitwiseXOR(F.col("b"))
+    return found.select(
+        F.when(F.col("n") == 1, F.array("a")).when(F.col("n") == 2, F.array("a", "b")).otherwise(F.array("a", third, "b")).alias("holders")
+    )
+
+
+def rare_pairs(rare: DataFrame, component: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components (``doc_id``, ``component``) that share a rare shingle."""
+    pairs = (
+        rare.where(F.size("holders") > 1).select("holders", F.explode("holders").alias("a"))
+        .select("a", F.explode("holders").alias("b")).where(F.col("a") < F.col("b")).distinct()
+    )
+    a, b = (component.select(F.col("doc_id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").where(F.col("ca") != F.col("cb")).select("a", "b")
+
+
+def set_apart(sets: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Ids of sets with so many rare shingles that no two of them are linked unless they share one.
+
+    Sets with r and s rare shingles, none shared, and at most m others in
+    common have a similarity of at most m / (m + r + s).  That is too little if
+    r and s both exceed half of m * (100 - percent) / percent.  An id with
+    several sets is never among them.
+    """
+    held = rare.select(F.explode("holders").alias("doc_id")).groupBy("doc_id").agg(F.count(F.lit(1)).alias("rare"))
+    size = sets.groupBy("doc_id").agg(F.count(F.lit(1)).alias("sets"), F.sum(F.size("shingles")).alias("size"))
+    return size.where("sets = 1").join(held, "doc_id").where(
+        F.col("rare") * 2 * percent > (F.col("size") - F.col("rare")) * (100 - percent)
+    ).select("doc_id")
+
+
+def in_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """One row per member of a bucket and pair of blocks (``low``, ``high``) in which it is compared.
+
+    In buckets of more than ``BLOCK`` members, those set apart meet only the
+    others; a bucket without others needs no comparison.
+    """
+    flagged = members.join(apart.withColumn("apart", F.lit(True)), "doc_id", "left").withColumn(
+        "apart", F.coalesce("apart", F.lit(False)) & (F.col("size") > BLOCK))
+    blocks = flagged.groupBy("band", "hash").agg(
+        F.ceil(F.count_if(~F.col("apart")) / BLOCK).cast("int").alias("near"),
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("far"),
+    ).where("near > 0")
+    spread = F.xxhash64("doc_id")
+    block = F.when(F.col("apart"), F.col("near") + F.pmod(spread, F.greatest("far", F.lit(1)))).otherwise(F.pmod(spread, "near"))
+    last = F.col("near") - 1 + F.when(F.col("apart"), 0).otherwise(F.col("far"))
+    return (
+        flagged.join(blocks, ["band", "hash"]).withColumn("block", block.cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select("doc_id", "band", "hash", "component", "block", F.least("block", "other").alias("low"),
+                F.greatest("block", "other").alias("high"))
+    )
+
+
 def link_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of the classes that are linked with others.
 
@@ -207,32 +284,24 @@ def link_classes(docs: DataFrame, classes: DataFrame, words: int, percent: int)
         members.join(leaders, ["band", "hash"]).where(F.col("doc_id") != F.col("leader"))
         .select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).distinct(), "pairs",
     )
-    a, b = (sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    shared = F.size(F.array_intersect("sa", "sb"))
-    links = stored(
-        _estimated(pairs, marks, percent).join(a, "a").join(b, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("sa") + F.size("sb") - shared).alias("all"))
-        .where(F.col("shared") * 100 >= F.col("all") * percent).select("a", "b"), "links",
-    )
+    links = stored(confirmed(pairs, marks, sets, percent), "links")
     labels = components(links)
 
     state = stored(members.join(labels, members["doc_id"] == labels["id"], "left").select(
         members["*"], F.coalesce("component", "doc_id").alias("component")), "members")
-    mixed_buckets = stored(
-        state.groupBy("band", "hash").agg(
-            F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("size")
-        ).where((F.col("least") != F.col("most")) & (F.col("size") > 2))
-        .select("band", "hash", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks")), "mixed-buckets",
-    )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    halves = (
-        state.join(mixed_buckets, ["band", "hash"]).withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("doc_id", "band", "hash", "component", "block", F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"))
-    )
+    mixed_buckets = state.groupBy("band", "hash").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count(F.lit(1)).alias("size")
+    ).where((F.col("least") != F.col("most")) & (F.col("size") > 2)).select("band", "hash", "size")
+    state = stored(state.join(mixed_buckets, ["band", "hash"]), "mixed-members")
+
+    crowd = stored(state.where(F.col("size") > BLOCK).select("doc_id", "component").distinct(), "crowd")
+    crowd_sets = sets.join(crowd, "doc_id", "left_semi")
+    rare = stored(rare_shingles(crowd_sets), "rare-shingles")
+    met = stored(rare_pairs(rare, crowd), "rare-pairs")
+    links = links.unionAll(stored(confirmed(met, marks, sets, percent), "links"))
+    apart = stored(set_apart(crowd_sets, rare, percent), "set-apart")
     more = (
-        halves.join(marks.select("doc_id", "registers", "bands"), "doc_id").join(sets, "doc_id")
+        in_blocks(state, apart).join(marks.select("doc_id", "registers", "bands"), "doc_id").join(sets, "doc_id")
         .groupBy("band", "hash", "low", "high").applyInArrow(lambda rows: _links_within(rows, percent), "a long, b long")
     )
     return components(links.unionAll(stored(more, "links")))

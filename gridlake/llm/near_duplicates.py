@@ -241,10 +241,10 @@ def in_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
     """
     flagged = members.join(apart.withColumn("apart", F.lit(True)), "doc_id", "left").withColumn(
         "apart", F.coalesce("apart", F.lit(False)) & (F.col("size") > BLOCK))
-    blocks = flagged.groupBy("band", "hash").agg(
+    blocks = stored(flagged.groupBy("band", "hash").agg(
         F.ceil(F.count_if(~F.col("apart")) / BLOCK).cast("int").alias("near"),
         F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("far"),
-    ).where("near > 0")
+    ).where("near > 0"), "bucket-blocks")
     spread = F.xxhash64("doc_id")
     block = F.when(F.col("apart"), F.col("near") + F.pmod(spread, F.greatest("far", F.lit(1)))).otherwise(F.pmod(spread, "near"))
     last = F.col("near") - 1 + F.when(F.col("apart"), 0).otherwise(F.col("far"))

@@ -1,12 +1,16 @@
-"""Keeping stored tables small: removing versions that nobody needs any more."""
+"""Keeping stored tables small: removing versions that nobody needs any more, and merging small files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridlake.operators.conform import stack
 from gridlake.plans import loads
+from gridlake.plans.jobs import side_by_side
 from gridlake.sources.lake import Lake
-from gridlake.specs import GOLD_DER_TABLE, GOLD_NETWORK_TABLE, PLATINUM_TABLES, UTILITIES
+from gridlake.sources.months import compact_months
+from gridlake.specs import GOLD_DER_TABLE, GOLD_NETWORK_TABLE, MONTH_COL, PLATINUM_TABLES, UTILITIES, YEAR_COL
 
 
 def versioned_tables(lake: Lake) -> list[tuple[str, str]]:
@@ -38,3 +42,13 @@ def expire_table_versions(spark: SparkSession, landing_dir: str, keep: int = 2,
     lake = lake or Lake.fresh(spark)
     loads.backfill_all_periods(spark, landing_dir, lake)
     return expire_versions(lake, keep)
+
+
+def compact_raw_months(lake: Lake, target_mb: int = 128) -> DataFrame:
+    """Merges the small files of all raw tables; returns the rows and files of each stored month."""
+    tables = [(u.name, f.raw_table) for u in UTILITIES.values() for f in u.feeds if lake.exists(u.name, f.raw_table)]
+    found = side_by_side([lambda n=n, t=t: compact_months(lake, n, t, target_mb * 2**20) for n, t in tables])
+    return stack([
+        months.select(F.lit(table).alias("table_name"), YEAR_COL, MONTH_COL, "rows", "files")
+        for (_, table), months in zip(tables, found)
+    ])

@@ -5,8 +5,8 @@ per utility, plus ``gold``, ``platinum`` and ``registry``).  It offers the
 writes the pipeline needs:
 
 * ``replace_period``: a table partitioned by ``year_of_data``/``month_of_data``
-  where a load replaces exactly one month (static ``INSERT OVERWRITE ...
-  PARTITION``), after checking that every row belongs to that month.
+  where a load replaces exactly one month, after checking that every row belongs
+  to it.  Readers switch to the new rows in one step (``gridlake.sources.months``).
 * ``upsert``: a current-state table keyed by one or more columns.  Each load
   merges its batch (``gridlake.operators.upsert``) into the hash buckets that it
   touches and leaves a new version (``gridlake.sources.versions``), to which
@@ -42,6 +42,7 @@ from gridlake.operators.upsert import (
     marked_merge,
 )
 from gridlake.schemas import to_ddl
+from gridlake.sources.months import remove_replaced, switch_month
 from gridlake.sources.versions import Version, Versions, bucket_count, bucket_of
 from gridlake.specs import MONTH_COL, PARTITION_COLS, PERIOD_COL, YEAR_COL
 
@@ -184,9 +185,9 @@ class Lake:
 
         Every row's ``period_col`` must name that month, else nothing is written.
         An empty batch leaves the month empty.  The first load creates the table.
-        ``validate=False`` skips the month check (and the row count) for batches
-        selected by their month already; the static overwrite still empties the
-        month when the batch is empty.
+        A load that stops leaves the month as it was.  ``validate=False`` skips
+        the month check (and the row count) for batches selected by their month
+        already; an empty batch still empties the month.
         """
         year, month = str(year), str(month)
         rows = -1
@@ -215,18 +216,23 @@ class Lake:
         if rows == 0:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
         else:
-            view = f"gridlake_batch_{uuid.uuid4().hex}"
-            batch.select(*data_cols).createOrReplaceTempView(view)
-            try:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                    f"SELECT {', '.join(f'`{c}`' for c in data_cols)} FROM {view}"
-                )
-            finally:
-                self.spark.catalog.dropTempView(view)
+            if (year, month) in self.partitions(namespace, table):
+                switch_month(self, namespace, table, year, month, batch.select(*data_cols))
+                remove_replaced(self, namespace, table)
+            else:
+                self._add_period(name, spec, batch.select(*data_cols))
             rows = self.read_period(namespace, table, year, month).count()
         return self._report(LoadReport(f"{table}/{year}-{month}", rows, -1, rows))
 
+    def _add_period(self, name: str, spec: str, rows: DataFrame) -> None:
+        """Writes a month that is not stored yet; the catalog lists it once all rows are written."""
+        view = f"gridlake_batch_{uuid.uuid4().hex}"
+        rows.createOrReplaceTempView(view)
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) SELECT * FROM {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
     def drop_period(self, namespace: str, table: str, year: str, month: str) -> None:
         spec = f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"
         self.spark.sql(f"ALTER TABLE {self.name(namespace, table)} DROP IF EXISTS PARTITION ({spec})")

@@ -1,6 +1,6 @@
-"""Compacting the months of a partitioned table into few files, while it can be read.
+"""Replacing and compacting the months of a partitioned table while it can be read.
 
-A month's rows are written anew as a partition of a table beside the stored one.
+A month's new rows are written as a partition of a table beside the stored one.
 The catalog then points the month at that folder, in one step, so whoever starts
 to read sees the old files or the new ones.  The table beside it also lists the
 folders that months leave behind.  ``remove_replaced`` drops each of its partitions
@@ -11,14 +11,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.schemas import to_ddl
-from gridlake.sources.lake import Lake
 from gridlake.specs import MONTH_COL, PARTITION_COLS, YEAR_COL
 
+if TYPE_CHECKING:
+    from gridlake.sources.lake import Lake
+
 FOLDER = "__folder"
 
 
@@ -43,19 +46,21 @@ def _month(year: str, month: str) -> str:
     return f"{YEAR_COL}='{year}', {MONTH_COL}='{month}'"
 
 
-def _rewrite(lake: Lake, namespace: str, table: str, year: str, month: str, files: int) -> None:
+def switch_month(lake: Lake, namespace: str, table: str, year: str, month: str, rows: DataFrame) -> None:
+    """Gives a stored month the given rows, which hold the table's columns in order but for year and month.
+
+    Readers see the old rows until all new ones are written.  The old files stay until ``remove_replaced``.
+    """
     name, beside = lake.name(namespace, table), lake.name(namespace, f"{table}__folders")
-    rows = lake.read_period(namespace, table, year, month).drop(*PARTITION_COLS)
-    lake.spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {beside} ({to_ddl(rows.schema)}, `{FOLDER}` string) USING parquet PARTITIONED BY (`{FOLDER}`)"
-    )
+    columns = to_ddl(lake.read(namespace, table).drop(*PARTITION_COLS).schema)
+    lake.spark.sql(f"CREATE TABLE IF NOT EXISTS {beside} ({columns}, `{FOLDER}` string) USING parquet PARTITIONED BY (`{FOLDER}`)")
     new = f"`{FOLDER}`='{uuid.uuid4().hex}'"
-    view = f"gridlake_month_{uuid.uuid4().hex}"
-    rows.repartition(files).createOrReplaceTempView(view)
+    view, session = f"gridlake_month_{uuid.uuid4().hex}", rows.sparkSession
+    rows.createOrReplaceTempView(view)
     try:
-        lake.spark.sql(f"INSERT INTO {beside} PARTITION ({new}) SELECT * FROM {view}")
+        session.sql(f"INSERT INTO {beside} PARTITION ({new}) SELECT * FROM {view}")
     finally:
-        lake.spark.catalog.dropTempView(view)
+        session.catalog.dropTempView(view)
     old = _location(lake, name, _month(year, month))
     listed = {_location(lake, beside, f"`{FOLDER}`='{f}'") for f in _folders(lake, beside)}
     if old not in listed:
@@ -71,7 +76,7 @@ def _folders(lake: Lake, beside: str) -> list[str]:
 def remove_replaced(lake: Lake, namespace: str, table: str) -> int:
     """Removes the folders of replaced months and of stopped runs; returns how many.
 
-    No compaction of the table may be under way, nor a query that began before the last one ended.
+    No load or compaction of the table may be under way, nor a query that began before the last one ended.
     """
     if not lake.exists(namespace, f"{table}__folders"):
         return 0
@@ -100,7 +105,8 @@ def compact_months(lake: Lake, namespace: str, table: str, target_bytes: int, re
         for m in split:
             # Fewer files each time, since rows may take less room once they lie together.
             files = max(1, min(m["files"] - 1, m["bytes"] // target_bytes))
-            _rewrite(lake, namespace, table, m[YEAR_COL], m[MONTH_COL], files)
+            rows = lake.read_period(namespace, table, m[YEAR_COL], m[MONTH_COL]).drop(*PARTITION_COLS)
+            switch_month(lake, namespace, table, m[YEAR_COL], m[MONTH_COL], rows.repartition(files))
     if remove:
         remove_replaced(lake, namespace, table)
     return found

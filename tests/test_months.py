@@ -1,10 +1,11 @@
-"""Merging the small files of stored months, also after a stop halfway."""
+"""Replacing stored months and merging their small files, also after a stop halfway."""
 
 from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridlake.sources import months
 from gridlake.sources.lake import Lake
@@ -78,3 +79,14 @@ def test_a_month_can_be_loaded_and_dropped_after_it_was_merged(lake):
     assert set(files(lake)) == {"2"}
     assert months.remove_replaced(lake, "u", "t") == 1
     assert set(files(lake)) == {"2"}
+
+
+def test_a_stopped_load_leaves_the_month_as_it_was(lake):
+    before = content(lake)
+    rows = lake.spark.createDataFrame([(i, "new", "2025", "1") for i in range(50)], lake.read("u", "t").schema)
+    failing = rows.withColumn("note", F.when(F.col("id") == 49, F.raise_error("stopped")).otherwise(F.col("note")))
+    with pytest.raises(Exception, match="stopped"):
+        lake.replace_period("u", "t", failing, "2025", "1", validate=False)
+    assert content(lake) == before
+    lake.replace_period("u", "t", rows, "2025", "1", validate=False)
+    assert files(lake)["1"][0] == 50 and files(lake)["2"] == (200, 1)

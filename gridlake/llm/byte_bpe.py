@@ -33,6 +33,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from gridlake.llm.common import read_table, text_parts, utf8_values
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+ENCODED = "doc_id long, ids array<int>, starts array<int>"
 
 # Characters with Unicode's White_Space property, as the split pattern's \s has them.
 SPACE = r"\t-\r \x85\xa0  -     　"
@@ -168,6 +169,28 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return f.read()
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
+    coder = _coder(vocabulary)
+    for part in text_parts(batches):
+        texts = utf8_values(part.column(1))
+        ids = [coder.encode(t.decode()) for t in texts]
+        starts = [coder.starts(t, i) for t, i in zip(texts, ids)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
+            ["doc_id", "ids", "starts"],
+        )
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
+    tokens = token_table(vocabulary)
+    for batch in batches:
+        ids = batch.column("ids")
+        every = ids.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)).tolist()
+        texts = [b"".join(map(tokens.__getitem__, every[a:b].tolist())) for a, b in zip([0, *ends], ends)]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "text"])
+
+
 def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """``doc_id``, ``ids`` and ``starts`` (the character each token starts in) for each row.
 
@@ -175,38 +198,28 @@ def encode_texts(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     encoded each; other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _coder(shared.value)
-        for part in text_parts(batches):
-            texts = utf8_values(part.column(1))
-            ids = [coder.encode(t.decode()) for t in texts]
-            starts = [coder.starts(t, i) for t, i in zip(texts, ids)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
-                ["doc_id", "ids", "starts"],
-            )
-
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>")
+    return rows.mapInArrow(lambda batches: _encoded(batches, shared.value), ENCODED)
 
 
 def decode_ids(encoded: DataFrame, vocabulary: bytes) -> DataFrame:
     """Rows of ``encode_texts`` with their ``text`` (binary UTF-8); null ids give an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    schema = StructType([*encoded.schema, StructField("text", BinaryType())])
+    return encoded.mapInArrow(lambda batches: _decoded(batches, shared.value), schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_table(shared.value)
-        for batch in batches:
-            ids = batch.column("ids")
-            every = ids.flatten().to_numpy(zero_copy_only=False)
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)).tolist()
-            texts = [b"".join(map(tokens.__getitem__, every[a:b].tolist())) for a, b in zip([0, *ends], ends)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "text"]
-            )
-
-    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", BinaryType())]))
+
+def encode_and_decode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """The rows of ``decode_ids`` over those of ``encode_texts``.
+
+    One Python worker does both for a part of the rows, which takes half the
+    workers, and memory, of one step after the other.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    return rows.mapInArrow(
+        lambda batches: _decoded(_encoded(batches, shared.value), shared.value), f"{ENCODED}, text binary"
+    )
 
 
 def encoding_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:

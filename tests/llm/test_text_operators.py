@@ -86,6 +86,14 @@ def test_bpe_digests_are_those_of_the_decoded_rows(spark, documents, monkeypatch
     assert {r.decoded_sha256 for r in rows} == {hashlib.sha256(b"other").hexdigest()}
 
 
+def test_bpe_encodes_and_decodes_in_one_worker(documents, capsys):
+    content = byte_bpe.read_vocabulary()
+    both = byte_bpe.encode_and_decode(documents(ODD_ROWS), content)
+    assert sorted_rows(both) == sorted_rows(byte_bpe.decode_ids(byte_bpe.encode_texts(documents(ODD_ROWS), content), content))
+    both.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_bpe_starts_point_at_characters():
     coder = byte_bpe.ByteBpe(byte_bpe.read_vocabulary())
     text = "na\xefve 漢字 end"

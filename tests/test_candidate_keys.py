@@ -32,6 +32,16 @@ def test_an_empty_table_has_no_keys(spark):
     assert candidate_keys(spark.createDataFrame([], "a int, b int")) == ({}, 0)
 
 
+def test_only_digests_are_shuffled_and_nothing_is_kept(spark, monkeypatch):
+    rows = spark.createDataFrame([(i // 2, i % 2, None if i % 3 else "x" * 50) for i in range(60)], "a int, b int, note string")
+    frame, shuffled = type(rows), []
+    repartition = frame.repartition
+    monkeypatch.setattr(frame, "repartition", lambda df, *args: shuffled.append(df.schema) or repartition(df, *args))
+    monkeypatch.setattr(frame, "persist", lambda *args: pytest.fail("whole rows are kept"))
+    assert candidate_keys(rows.union(rows), 100) == ({("a", "b"): 60}, 60)
+    assert {f.dataType.simpleString() for schema in shuffled for f in schema} == {"int", "bigint"}
+
+
 def test_capacity_holds_ratings_of_any_size(spark, data_dir, tmp_path):
     for feed in FEEDS:
         if feed in (U1_INSTALLED, U2_INSTALLED):

@@ -104,9 +104,10 @@ def compact_months(lake: Lake, namespace: str, table: str, target_bytes: int, re
             break
         for m in split:
             # Fewer files each time, since rows may take less room once they lie together.
+            # Each task writes the rows of the files it reads, so none are shuffled.
             files = max(1, min(m["files"] - 1, m["bytes"] // target_bytes))
             rows = lake.read_period(namespace, table, m[YEAR_COL], m[MONTH_COL]).drop(*PARTITION_COLS)
-            switch_month(lake, namespace, table, m[YEAR_COL], m[MONTH_COL], rows.repartition(files))
+            switch_month(lake, namespace, table, m[YEAR_COL], m[MONTH_COL], rows.coalesce(files))
     if remove:
         remove_replaced(lake, namespace, table)
     return found

@@ -90,3 +90,16 @@ def test_a_stopped_load_leaves_the_month_as_it_was(lake):
     assert content(lake) == before
     lake.replace_period("u", "t", rows, "2025", "1", validate=False)
     assert files(lake)["1"][0] == 50 and files(lake)["2"] == (200, 1)
+
+
+def test_merging_shuffles_no_rows(lake, monkeypatch, capsys):
+    switch = months.switch_month
+
+    def explained(*args):
+        args[-1].explain()
+        switch(*args)
+
+    monkeypatch.setattr(months, "switch_month", explained)
+    months.compact_months(lake, "u", "t", TARGET)
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Exchange" not in plan

@@ -9,42 +9,58 @@ reaches the driver, which then gives each name to one column.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from gridlake.operators.value_counts import DAY, VALUE, value_counts
 
 WEIGHTS = {"exact": 0.5, "coarse": 0.3, "empty": 0.2}
 
 
-def _coarse(c: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StringType):
-        return F.regexp_replace(F.regexp_replace(c, r"\p{L}", "a"), r"\p{N}", "9")
-    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        return F.year(c).cast("string")
-    number = c.cast("double")
+def _number() -> Column:
+    """A floating-point number with its sign, also that of zero."""
+    return F.when(F.col("whole").isNotNull(), -F.col("number")).otherwise(F.col("number"))
+
+
+def _coarse(kind: Column) -> Column:
+    """The shape of a text, the year of a date, or the sign and magnitude of a number."""
+    shape = F.regexp_replace(F.regexp_replace("text", r"\p{L}", "a"), r"\p{N}", "9")
+    days = F.when(kind == "date", F.col("whole")).otherwise((F.col("whole") - F.pmod("whole", F.lit(DAY))) / DAY)
+    number = F.coalesce(_number(), F.col("whole").cast("double"))
     magnitude = F.when(number != 0, F.floor(F.log2(F.abs(number)) * 4))
-    return F.concat_ws(" ", F.signum(number).cast("string"), magnitude.cast("string"))
+    return (
+        F.when(F.col("text").isNotNull(), shape)
+        .when(kind.isin("date", "timestamp", "timestamp_ntz"), F.year(F.date_from_unix_date(days.cast("int"))).cast("string"))
+        .otherwise(F.concat_ws(" ", F.signum(number).cast("string"), magnitude.cast("string")))
+    )
 
 
 def value_shares(df: DataFrame) -> DataFrame:
     """``column``, ``type``, ``measure``, ``value`` and the share of the column's rows that have it.
 
     For the measures ``exact`` and ``coarse`` shares are of filled rows; for
-    ``empty`` they are of all rows, which are either NULL or not.
+    ``empty`` they are of all rows, which are either NULL or not.  Rows are counted by
+    their values first, so each different value is described once.
     """
-    described = []
-    for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
-        values = {"exact": c.cast("string"), "coarse": _coarse(c, f.dataType), "empty": c.isNull().cast("string")}
-        described += [
-            F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("type"), F.lit(m).alias("measure"),
-                     F.xxhash64(v).alias("value"), (F.lit(True) if m == "empty" else c.isNotNull()).alias("counted"))
-            for m, v in values.items()
-        ]
-    key = ["column", "type", "measure"]
-    counts = df.select(F.inline(F.array(*described))).where("counted").groupBy(*key, "value").agg(F.count(F.lit(1)).alias("n"))
+    filled = reduce(or_, (F.col(v).isNotNull() for v in VALUE))
+    types = F.create_map(*(F.lit(x) for f in df.schema.fields for x in (f.name, f.dataType.simpleString())))
+    exact = F.coalesce("text", _number().cast("string"), F.col("whole").cast("string"))
+    values = {"exact": exact, "coarse": _coarse(types[F.col("column_name")]), "empty": filled}
+    measured = F.array(*(
+        F.struct(F.lit(m).alias("measure"), F.xxhash64(v).alias("value"), (filled | F.lit(m == "empty")).alias("counted"))
+        for m, v in values.items()
+    ))
+    key = ["column", "measure"]
+    counts = value_counts(df, signed_zeros=True).select(F.col("column_name").alias("column"), "n", F.inline(measured)).where("counted").groupBy(
+        *key, "value").agg(F.sum("n").alias("n"))
     totals = counts.groupBy(*key).agg(F.sum("n").alias("total"))  # a few rows per column
-    return counts.join(F.broadcast(totals), key).select(*key, "value", (F.col("n") / F.col("total")).alias("share"))
+    kind = F.coalesce(types[F.col("column")], F.lit(""))  # never NULL, so both uses of ``counts`` are one plan
+    return counts.join(F.broadcast(totals), key).select(
+        "column", kind.alias("type"), "measure", "value", (F.col("n") / F.col("total")).alias("share")
+    )
 
 
 def column_likeness(unknown: DataFrame, known: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 import math
 import random
 
-from gridlake.operators.name_matching import suggest_names
+from gridlake.operators.name_matching import suggest_names, value_shares
 
 SCHEMA = {"site": "string", "code": "string", "rating": "double", "cost": "double", "requests": "long", "agreed": "date"}
 
@@ -39,3 +39,10 @@ def test_a_column_like_no_other_has_no_name(spark):
     unknown = spark.createDataFrame([(True, 5), (None, 7)], "flag boolean, n long")
     assert sorted(map(tuple, suggest_names(unknown, known).select("unknown_column", "standard_name").collect())) == [("flag", None), ("n", "requests")]
     assert suggest_names(unknown.limit(0), known).where("standard_name is null and confidence = 0").count() == 2
+
+
+def test_values_are_described_after_they_are_counted(spark, capsys):
+    known = table(spark, deliveries(1, 50), list(SCHEMA), range(6))
+    value_shares(known).explain()
+    plan = capsys.readouterr().out  # from the last step up to the first
+    assert 0 < plan.rindex("regexp_replace") < plan.rindex("HashAggregate")

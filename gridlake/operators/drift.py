@@ -8,48 +8,23 @@ partitioning of the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-RANGES = 64  # of a column's ordered values, each with its own running sum
-VALUE = ("text", "whole", "number")
-DAY = 86_400_000_000
-
-
-def _microseconds(c: Column) -> Column:
-    """A timestamp without time zone as microseconds, in no zone."""
-    seconds = F.hour(c) * 3600 + F.minute(c) * 60 + F.extract(F.lit("SECOND"), c)
-    return F.unix_date(c.cast("date")).cast("long") * DAY + (seconds * 1_000_000).cast("long")
+from gridlake.operators.value_counts import VALUE, value_counts
 
-
-def _value(field: T.StructField) -> Column:
-    """A column's value as one of text, whole number or floating-point number."""
-    c = F.col(f"`{field.name}`")
-    kind = field.dataType
-    if isinstance(kind, T.StringType):
-        found = {"text": c}
-    elif isinstance(kind, T.DateType):
-        found = {"whole": F.unix_date(c)}
-    elif isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        found = {"whole": _microseconds(c)}
-    elif isinstance(kind, (T.IntegralType, T.BooleanType)):
-        found = {"whole": c}
-    else:
-        found = {"number": c}
-    types = dict(zip(VALUE, ("string", "long", "double")))
-    return F.struct(F.lit(field.name).alias("column_name"), *(found.get(v, F.lit(None)).cast(types[v]).alias(v) for v in VALUE))
+RANGES = 64  # of a column's ordered values, each with its own running sum
+TEXT, ORDERED = 1, 2  # kinds of values
 
 
 def value_counts_beside_previous(df: DataFrame, period: str) -> DataFrame:
     """Per column, period with an earlier one, and value: its rows in that period (``now``) and in the one before.
 
+    ``kind`` is ``TEXT`` or ``ORDERED``, or NULL for a NULL.  As a result of the grouping it can be
+    filtered by without counting the rows again for each kind.
     The table of periods has one row for each and is broadcast.
     """
-    values = F.inline(F.array(*(_value(f) for f in df.schema.fields if f.name != period)))
-    counts = df.select(F.col(period).alias("period"), values).groupBy("period", "column_name", *VALUE).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    counts = value_counts(df, [period]).withColumnRenamed(period, "period")
     in_order = Window.orderBy("period")
     periods = df.select(F.col(period).alias("period")).distinct().select(
         "period", F.lag("period").over(in_order).isNotNull().alias("compared"), F.lead("period").over(in_order).alias("next")
@@ -62,7 +37,10 @@ def value_counts_beside_previous(df: DataFrame, period: str) -> DataFrame:
     return (
         counts.join(F.broadcast(periods), "period").select("column_name", *VALUE, F.inline(sides))
         .where(F.col("period").isNotNull())
-        .groupBy("column_name", "period", *VALUE).agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        .groupBy("column_name", "period", *VALUE).agg(
+            F.sum("now").alias("now"), F.sum("before").alias("before"),
+            F.max(F.when(F.col("text").isNotNull(), TEXT).when(F.coalesce("whole", "number").isNotNull(), ORDERED)).alias("kind"),
+        )
     )
 
 
@@ -81,7 +59,7 @@ def column_drift(df: DataFrame, period: str) -> DataFrame:
     """
     counts = value_counts_beside_previous(df, period)
     group = ["column_name", "period"]
-    filled = F.col("text").isNotNull() | F.col("whole").isNotNull() | F.col("number").isNotNull()
+    filled = F.col("kind").isNotNull()
     place = F.coalesce("number", F.col("whole").cast("double"))
     totals = counts.groupBy(*group).agg(
         F.sum("now").alias("rows"), F.sum("before").alias("rows_before"),
@@ -91,11 +69,11 @@ def column_drift(df: DataFrame, period: str) -> DataFrame:
     )
     wide = {c: F.col(c).cast("decimal(19,0)") for c in ("now", "before", "filled", "filled_before")}
     gaps = counts.where(filled).join(F.broadcast(totals), group).select(  # one row per column and period
-        *group, *VALUE, (wide["now"] * wide["filled_before"] - wide["before"] * wide["filled"]).alias("gap"),
+        *group, *VALUE, "kind", (wide["now"] * wide["filled_before"] - wide["before"] * wide["filled"]).alias("gap"),
         F.size(F.filter("bounds", lambda b: b < place)).alias("range"),
     )
-    text = gaps.where(F.col("text").isNotNull()).groupBy(*group).agg((F.sum(F.abs("gap")).cast("double") / 2).alias("gap"))
-    ordered = gaps.where(F.col("text").isNull())
+    text = gaps.where(F.col("kind") == TEXT).groupBy(*group).agg((F.sum(F.abs("gap")).cast("double") / 2).alias("gap"))
+    ordered = gaps.where(F.col("kind") == ORDERED)
     below = Window.partitionBy(*group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ordered.groupBy(*group, "range").agg(F.sum("gap").alias("whole_range")).select(
         *group, "range", F.coalesce(F.sum("whole_range").over(below), F.lit(0)).alias("start")

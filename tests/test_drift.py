@@ -76,3 +76,10 @@ def test_changed_units_and_codes_show(spark, copies):
 def test_nothing_to_compare(spark):
     assert column_drift(spark.createDataFrame(MADE_UP[:2], SCHEMA), "period").count() == 0
     assert column_drift(spark.createDataFrame([], SCHEMA), "period").count() == 0
+
+
+def test_values_are_not_counted_again_for_each_kind(spark, capsys):
+    column_drift(spark.createDataFrame(MADE_UP, SCHEMA), "period").explain()
+    plan = capsys.readouterr().out
+    assert "Generate inline" in plan
+    assert not re.search(r"Filter .*is(not)?null\(text", plan)

@@ -7,8 +7,8 @@ restart neither loses nor repeats rows:
 * ``stream_raw_ingest`` appends to a Parquet file sink partitioned by the
   month each row was delivered for; the sink's commit log makes it
   exactly-once.
-* ``stream_circuit_segments`` drops rows already written, keeping seen rows
-  as streaming state, so that a row counts however late it comes.
+* ``stream_circuit_segments`` drops rows already written, keeping digests of
+  seen rows as streaming state, so that a row counts however late it comes.
 * ``stream_bronze_upsert`` merges each micro-batch into a current-state table
   keeping, per key, the row of the latest month.  That merge is idempotent
   and order-independent, so replayed or late batches cannot roll a key back.
@@ -33,6 +33,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridlake.operators.conform import rename_columns, stamp_from_period
 from gridlake.operators.dedup import first_per_key, smallest_per_key
+from gridlake.operators.upsert import row_digests
 from gridlake.schemas import landing_schema
 from gridlake.sources.lake import Lake
 from gridlake.specs import MONTH_COL, PERIOD_COL, TS_COL, U2_INSTALLED, U2_PLANNED, YEAR_COL, FeedSpec
@@ -146,11 +147,13 @@ def start_circuit_segments(
 ) -> StreamingQuery:
     """Appends utility 1 segments to bronze, skipping rows equal to one already written.
 
-    Seen rows are kept as streaming state, keyed by all landing columns (which
+    Seen rows are kept as streaming state, as digests of all landing columns (which
     include the month).  Nothing expires, so every row counts whatever its delay.
     """
     renamed = rename_columns(_read(spark, paths.source, feed.name, max_files), feed.renames)
-    return _append_by_month(_stamped(renamed.dropDuplicates(renamed.columns)), paths, sink, keep_running)
+    digests = row_digests(renamed.columns)
+    unseen = renamed.withColumns(digests).dropDuplicates(list(digests)).drop(*digests)
+    return _append_by_month(_stamped(unseen), paths, sink, keep_running)
 
 
 def stream_circuit_segments(

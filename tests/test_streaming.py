@@ -75,6 +75,8 @@ def test_segment_stream_restart_keeps_one_row_per_distinct_row(spark, data_dir):
     sink = os.path.join(root, "bronze")
     _write_files(feed.where(F.col("delivery_period") <= "2024-10"), source, 0)
     jobs.stream_circuit_segments(spark, paths, sink, U1_CIRCUITS, max_files=1)
+    state = spark.read.format("statestore").load(paths.checkpoint)
+    assert state.select("key.*").dtypes == [("h1", "bigint"), ("h2", "bigint")]  # digests, not whole rows
     # The whole feed arrives again after the restart: months already seen add nothing.
     _write_files(feed, source, 100)
     got = jobs.stream_circuit_segments(spark, paths, sink, U1_CIRCUITS, max_files=2)

@@ -9,7 +9,8 @@ bytes fall into several tokens is whole again once all bytes are joined.
 The library's model is asked only once for each distinct run of text: a run of
 non-space characters with the space before it, or a run of white space, always
 begins and ends a match of the split pattern, so its tokens do not depend on
-its neighbours.
+its neighbours.  Ids are kept and joined as packed 32-bit integers, which Arrow
+takes as they are.
 """
 
 from __future__ import annotations
@@ -17,9 +18,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,19 +55,19 @@ def byte_characters() -> list[str]:
 class Remembered(dict):
     """Results of ``make`` for short texts seen before.
 
-    Their characters and results, and ``OVERHEAD`` for each, come to ``limit`` at most.
+    Their characters and the bytes of results, and ``OVERHEAD`` for each, come to ``limit`` at most.
     """
 
     LONGEST = 48  # characters; longer texts seldom come again
     OVERHEAD = 8
 
-    def __init__(self, make: Callable[[str], tuple[int, ...]], limit: int):
+    def __init__(self, make: Callable[[str], bytes], limit: int):
         super().__init__()
         self.make = make
         self.limit = limit
         self.held = 0
 
-    def __missing__(self, text: str) -> tuple[int, ...]:
+    def __missing__(self, text: str) -> bytes:
         made = self.make(text)
         if len(text) <= self.LONGEST:
             self.held += len(text) + len(made) + self.OVERHEAD
@@ -108,7 +109,7 @@ class ByteBpe:
     Each line of that file has a token in Base64 and its rank, which is its id.
     """
 
-    def __init__(self, vocabulary: bytes, remembered: int = 3_000_000):
+    def __init__(self, vocabulary: bytes, remembered: int = 6_000_000):
         ranks = read_ranks(vocabulary)
         self.characters = dict(enumerate(byte_characters()))
         names = {token: self._spelled(token) for token in ranks}
@@ -125,35 +126,35 @@ class ByteBpe:
     def _spelled(self, token: bytes) -> str:
         return token.decode("latin-1").translate(self.characters)
 
-    def _encode_piece(self, spelled: str) -> tuple[int, ...]:
-        return tuple([token.id for token in self.model.tokenize(spelled)])
+    def _encode_piece(self, spelled: str) -> bytes:
+        return array("i", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
-    def _encode_run(self, run: str) -> tuple[int, ...]:
+    def _encode_run(self, run: str) -> bytes:
         letters = run.lstrip(" ")
         if letters.isalpha():  # one match
             return self._encode_piece(self._spelled(run.encode()))
         if letters[:-1].isalpha() and letters[-1] in ".,;:!?":  # two matches
             return self.pieces[self._spelled(run[:-1].encode())] + self.pieces[letters[-1]]
         matches = self.splitter.pre_tokenize_str(run)
-        return tuple(chain.from_iterable(self.pieces[spelled] for spelled, _ in matches))
+        return b"".join([self.pieces[spelled] for spelled, _ in matches])
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; strings of special tokens are ordinary text."""
-        return list(chain.from_iterable(map(self.runs.__getitem__, RUN.findall(text))))
+        return np.frombuffer(b"".join(map(self.runs.__getitem__, RUN.findall(text))), np.int32)
 
-    def starts(self, text: bytes, ids: list[int]) -> np.ndarray:
+    def starts(self, text: bytes, ids: np.ndarray) -> np.ndarray:
         """Index of the character in which each token starts."""
-        if not ids:
+        if not len(ids):
             return np.zeros(0, np.int32)
         first_bytes = (np.frombuffer(text, np.uint8) & 0xC0) != 0x80
         character = np.cumsum(first_bytes, dtype=np.int32) - 1
         ends = np.cumsum(self.token_lengths[ids])
         return character[np.concatenate(([0], ends[:-1]))]
 
-    def decode_bytes(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids))
+    def decode_bytes(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that are no whole character become U+FFFD."""
         return self.decode_bytes(ids).decode("utf-8", errors="replace")
 
@@ -169,16 +170,19 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> bytes:
         return f.read()
 
 
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    """One list of 32-bit integers for each array."""
+    ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *values]))
+
+
 def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
     coder = _coder(vocabulary)
     for part in text_parts(batches):
         texts = utf8_values(part.column(1))
         ids = [coder.encode(t.decode()) for t in texts]
         starts = [coder.starts(t, i) for t, i in zip(texts, ids)]
-        yield pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(starts, pa.list_(pa.int32()))],
-            ["doc_id", "ids", "starts"],
-        )
+        yield pa.RecordBatch.from_arrays([part.column(0), _lists(ids), _lists(starts)], ["doc_id", "ids", "starts"])
 
 
 def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: bytes) -> Iterator[pa.RecordBatch]:
@@ -224,7 +228,8 @@ def encode_and_decode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
 
 def encoding_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Counts and SHA-256 digests of each text's ids and of the bytes decoded from them; a null text counts as empty."""
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    ids = encode_texts(docs, vocabulary).select("doc_id", "ids")
+    return decode_ids(ids, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),

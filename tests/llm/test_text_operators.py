@@ -104,6 +104,13 @@ def test_bpe_starts_point_at_characters():
     assert coder.decode(ids) == text
 
 
+def test_bpe_keeps_ids_packed():
+    coder = byte_bpe.ByteBpe(byte_bpe.read_vocabulary())
+    ids = coder.encode("two words")
+    assert ids.dtype == np.int32 and ids.tobytes() == b"".join(coder.runs[run] for run in ("two", " words"))
+    assert coder.encode("").tolist() == []
+
+
 def test_line_field_decodes_the_best_labels():
     made = random.Random(5)
     for _ in range(50):
